@@ -71,7 +71,11 @@ def in_window(ts: ColumnOrName, start: dt.date, end: dt.date) -> Column:
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
     c = _col(ts)
-    return (c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz"))
+    # Literals are built from text: a Python datetime would pass through the
+    # session time zone on its way to a wall-clock value.
+    lo_lit = F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")
+    hi_lit = F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")
+    return (c >= lo_lit) & (c < hi_lit)
 
 
 def date_range_filter(df: DataFrame, ts_col: str = "order_datetime",
