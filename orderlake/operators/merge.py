@@ -26,6 +26,7 @@ from orderlake.functions.dates import in_window, order_date
 from orderlake.operators.joins import broadcast_if_small
 from orderlake.operators.quality import with_batch_validity
 from orderlake.operators.sequence import number_rows
+from orderlake.session import checkpoint_root
 from orderlake.schemas import ORDER_COLUMNS, ORDER_VALUE_COLUMNS, ORDERS, UPDATE_COLUMNS
 
 
@@ -90,6 +91,7 @@ def invalid_rows(batch: Batch) -> DataFrame:
 def _updates(batch: Batch) -> DataFrame:
     valid = valid_rows(batch)
     return valid.select("order_id", *[F.col(c).alias(f"_u_{c}") for c in UPDATE_COLUMNS],
+                        F.col("window_start").alias("_u_ws"), F.col("window_end").alias("_u_we"),
                         F.lit(True).alias("_u_hit"))
 
 
@@ -101,7 +103,9 @@ def update_window_rows(window_rows: DataFrame, batch: Batch) -> DataFrame:
     they are broadcast when a bounded count proves them small.
     """
     joined = window_rows.join(broadcast_if_small(_updates(batch)), "order_id", "left")
-    hit = F.coalesce(F.col("_u_hit"), F.lit(False))
+    # A batch row matches stored rows dated inside the window it states.
+    day = order_date("order_datetime")
+    hit = F.coalesce(F.col("_u_hit") & (day >= F.col("_u_ws")) & (day <= F.col("_u_we")), F.lit(False))
     cols = [F.when(hit, F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c) if c in UPDATE_COLUMNS else F.col(c)
             for c in ORDER_COLUMNS]
     extra = [c for c in window_rows.columns if c not in ORDER_COLUMNS]
@@ -117,10 +121,15 @@ def update_matched(orders: DataFrame, batch: Batch) -> DataFrame:
 
 
 def inserts(batch: Batch, window_rows: DataFrame, start_after: int) -> DataFrame:
-    """Valid batch rows without a stored match, with new ids after
-    ``start_after`` in order of ``order_datetime``, then ``order_id``."""
-    keys = broadcast_if_small(window_rows.select("order_id").distinct())
-    fresh = valid_rows(batch).join(keys, "order_id", "left_anti").select(*ORDER_VALUE_COLUMNS)
+    """Valid batch rows without a stored row of the same key dated in the
+    row's window, with new ids after ``start_after`` in order of
+    ``order_datetime``, then ``order_id``."""
+    stored = broadcast_if_small(window_rows.select(
+        F.col("order_id").alias("_s_key"), order_date("order_datetime").alias("_s_day")).distinct())
+    valid = valid_rows(batch)
+    match = ((F.col("_s_key") == F.col("order_id")) & (F.col("_s_day") >= F.col("window_start"))
+             & (F.col("_s_day") <= F.col("window_end")))
+    fresh = valid.join(stored, match, "left_anti").select(*ORDER_VALUE_COLUMNS)
     numbered = number_rows(fresh, [], ["order_datetime", "order_id"], "_n")
     return numbered.select((F.lit(start_after) + F.col("_n")).cast("long").alias("id"), *ORDER_VALUE_COLUMNS)
 
@@ -153,40 +162,72 @@ _INT_COLUMNS = ("id", "customer_id", "campaign_id", "product_id", "quantity", "_
 
 
 def _value(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else v
+    return None if v is None or v is pd.NaT or (isinstance(v, float) and pd.isna(v)) else v
 
 
-def fold_key(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay the batches naming one key over that key's stored rows.
+def _fold_one(rows_in: list) -> list[dict]:
+    """Replay one key: stored rows first, then its batch rows in batch order.
 
-    Rows of kind ``s`` are stored orders (with a copy count ``mult``), rows
-    of kind ``b`` are valid batch rows with their batch id and window. Each
-    batch, in increasing id, updates every current row dated in its window,
-    or inserts a new row when there is none.
+    Each batch row updates every current row dated in its window, or, when
+    there is none, inserts a new row.
     """
-    rows = []
-    for r in pdf[pdf["kind"] == "s"].itertuples(index=False):
-        row = {c: _value(getattr(r, c)) for c in ORDER_COLUMNS}
-        row.update(_mult=int(r.mult), _ins_batch=None, _ins_ts=None,
-                   _old_day=pd.Timestamp(r.order_datetime).date(), _changed=False)
-        rows.append(row)
-    for b in pdf[pdf["kind"] == "b"].sort_values("batch_id").itertuples(index=False):
-        lo, hi = b.window_start, b.window_end
+    rows: list[dict] = []
+    for r in rows_in:
+        if r.phase == 0:
+            row = {c: _value(getattr(r, c)) for c in ORDER_COLUMNS}
+            row.update(_mult=int(r.mult), _ins_batch=None, _ins_ts=None,
+                       _old_day=pd.Timestamp(r.order_datetime).date(), _changed=False)
+            rows.append(row)
+            continue
+        lo, hi = r.window_start, r.window_end
         hits = [row for row in rows if lo <= pd.Timestamp(row["order_datetime"]).date() <= hi]
         if hits:
             for row in hits:
                 for c in UPDATE_COLUMNS:
-                    row[c] = _value(getattr(b, c))
+                    row[c] = _value(getattr(r, c))
                 row["_changed"] = True
         else:
-            row = {c: _value(getattr(b, c)) for c in ORDER_VALUE_COLUMNS}
-            row.update(id=None, _mult=1, _ins_batch=int(b.batch_id), _ins_ts=b.order_datetime,
+            row = {c: _value(getattr(r, c)) for c in ORDER_VALUE_COLUMNS}
+            row.update(id=None, _mult=1, _ins_batch=int(r.batch_id), _ins_ts=r.order_datetime,
                        _old_day=None, _changed=True)
             rows.append(row)
-    out = pd.DataFrame(rows, columns=_FOLD_COLUMNS)
+    return rows
+
+
+def _fold_frame(pdf: pd.DataFrame) -> pd.DataFrame:
+    out: list[dict] = []
+    key, group = object(), []
+    for r in pdf.itertuples(index=False):
+        if r.order_id != key:
+            out.extend(_fold_one(group))
+            key, group = r.order_id, []
+        group.append(r)
+    out.extend(_fold_one(group))
+    frame = pd.DataFrame(out, columns=_FOLD_COLUMNS)
     for c in _INT_COLUMNS:
-        out[c] = out[c].astype("Int64")
-    return out
+        frame[c] = frame[c].astype("Int64")
+    return frame
+
+
+def fold_partitions(batches):
+    """Replay every key of a partition whose rows arrive clustered by key.
+
+    Arrow batches may split a key's rows; the last key of each batch is held
+    back and joined to the next one.
+    """
+    carry = None
+    for pdf in batches:
+        if carry is not None:
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        last = pdf["order_id"].iloc[-1]
+        tail = (pdf["order_id"] == last).to_numpy()
+        carry = pdf[tail]
+        if (~tail).any():
+            yield _fold_frame(pdf[~tail])
+    if carry is not None and not carry.empty:
+        yield _fold_frame(carry)
 
 
 def replay_batches(orders: DataFrame, batches: DataFrame, start_after: int | None = None) -> DataFrame:
@@ -212,13 +253,21 @@ def replay_batches(orders: DataFrame, batches: DataFrame, start_after: int | Non
 
     collapsed = touched.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("mult"))
     stored_side = collapsed.select(
-        F.lit("s").alias("kind"), *ORDER_COLUMNS, "mult",
+        F.lit(0).alias("phase"), *ORDER_COLUMNS, "mult",
         F.lit(None).cast("long").alias("batch_id"), F.lit(None).cast("date").alias("window_start"),
         F.lit(None).cast("date").alias("window_end"))
     batch_side = valid.select(
-        F.lit("b").alias("kind"), F.lit(None).cast("long").alias("id"), *ORDER_VALUE_COLUMNS,
+        F.lit(1).alias("phase"), F.lit(None).cast("long").alias("id"), *ORDER_VALUE_COLUMNS,
         F.lit(1).cast("long").alias("mult"), "batch_id", "window_start", "window_end")
-    folded = stored_side.unionByName(batch_side).groupBy("order_id").applyInPandas(fold_key, _FOLD_SCHEMA)
+    # Rows are clustered by key (stored rows first, then batches in order) and
+    # each partition replays its keys in one pass over Arrow batches.
+    clustered = (stored_side.unionByName(batch_side).repartition("order_id")
+                 .sortWithinPartitions("order_id", "phase", "batch_id"))
+    folded = clustered.mapInPandas(fold_partitions, _FOLD_SCHEMA)
+    # The replayed keys are read several times below (ids, offsets, output):
+    # a reliable checkpoint runs the replay once and cuts the lineage.
+    checkpoint_root(orders.sparkSession)
+    folded = folded.checkpoint()
 
     kept = (folded.where(F.col("_ins_batch").isNull())
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_mult"))))

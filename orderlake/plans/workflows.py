@@ -66,7 +66,7 @@ upd AS (
          CASE WHEN v.order_id IS NULL THEN o.net_price ELSE v.net_price END AS net_price
   FROM shop_orders o
   LEFT JOIN v ON o.order_id = v.order_id
-   AND CAST(o.order_datetime AS DATE) BETWEEN (SELECT s FROM w) AND (SELECT e FROM w)
+   AND CAST(o.order_datetime AS DATE) BETWEEN v.window_start AND v.window_end
 )"""
 
 UPDATE_MATCHED_SQL = _VALID_FIRST_BATCH_SQL + "\nSELECT * FROM upd\n"
@@ -77,7 +77,8 @@ UNION ALL
 SELECT (SELECT max(id) FROM shop_orders) + row_number() OVER (ORDER BY v.order_datetime, v.order_id) AS id,
        v.order_id, v.order_datetime, v.customer_id, v.campaign_id, v.product_id, v.quantity,
        v.gross_price, v.discount, v.net_price
-FROM v WHERE v.order_id NOT IN (SELECT order_id FROM k)
+FROM v WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = v.order_id
+                         AND CAST(o.order_datetime AS DATE) BETWEEN v.window_start AND v.window_end)
 """
 
 
