@@ -18,6 +18,7 @@ from orderlake.functions.dates import date_range_filter, order_date, parse_windo
 from orderlake.operators import enrich as E
 from orderlake.operators import marts as M
 from orderlake.operators import merge as G
+from orderlake.operators.joins import broadcast_if_small
 from orderlake.operators.quality import with_batch_validity
 from orderlake.schemas import (CAMPAIGNS, CUSTOMERS, ENRICHED, MART_NAMES, MART_SERVING_TYPES, ORDER_COLUMNS,
                                ORDERS, PRODUCTS, RAW_ORDERS, SERVING_DECIMAL)
@@ -339,12 +340,11 @@ def replay_into_store(spark: SparkSession, lake: Lake, batches: DataFrame) -> Da
     """Apply every batch not yet committed to the order store, in batch order.
 
     Committed batch ids are recorded in ``ledger/batches`` after each commit,
-    so a rerun after a stop resumes with the first uncommitted batch and never
+    so a rerun after a stop resumes with the uncommitted batches and never
     applies a batch twice. Invalid rows of each batch are quarantined.
     """
     done = read_dataset(spark, lake.ledger("batches"), T.StructType([T.StructField("batch_id", T.LongType())]))
-    last = done.agg(F.max("batch_id")).first()[0]
-    pending = batches if last is None else batches.where(F.col("batch_id") > F.lit(last))
+    pending = batches.join(broadcast_if_small(done.distinct()), "batch_id", "left_anti")
     if pending.limit(1).count() == 0:
         return read_order_store(spark, lake).select(*ORDER_COLUMNS)
     flagged = with_batch_validity(pending)
