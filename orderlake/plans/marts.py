@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators import approx as A
 from orderlake.operators import enrich as E
 from orderlake.operators import marts as M
 from orderlake.sources.tables import SourceTables
@@ -191,3 +192,20 @@ def serving_schema_cast(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer mart in the types its SQL table serves."""
     return M.serving_customer_mart(customer_purchase_behavior(spark, source_dir))
 
+
+
+def approx_distinct_customers_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers ordering on each day."""
+    return A.distinct_customers_per_day(_sources(spark, source_dir).orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of net order value per category."""
+    s = _sources(spark, source_dir)
+    return A.order_value_quantiles(s.orders, s.customers, s.campaigns, s.products)
+
+
+def approx_sales_by_product_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product mart estimated from a 10% sample of orders."""
+    s = _sources(spark, source_dir)
+    return A.sampled_sales_by_product(s.orders, s.customers, s.campaigns, s.products, 0.1, 42)
