@@ -23,6 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.functions.dates import parse_window
+from orderlake.session import checkpoint_root
 
 WALL_CLOCK = {"preferTimestampNTZ": "true"}
 
@@ -129,7 +130,10 @@ def jdbc_upsert(spark: SparkSession, batch_valid_rows: DataFrame, url: str, tabl
     rows are written to ``staging`` and applied with one set-based statement,
     new keys are appended. Running it again applies the same values again.
     """
-    stored = jdbc_date_range(spark, url, table, ts_col, start, end, properties).select(key).distinct()
+    # The stored keys are fixed before anything is written: re-reading them
+    # after the update would see rows that moved within the window.
+    checkpoint_root(spark)
+    stored = jdbc_date_range(spark, url, table, ts_col, start, end, properties).select(key).distinct().checkpoint()
     matched = batch_valid_rows.join(stored, key, "left_semi")
     fresh = batch_valid_rows.join(stored, key, "left_anti")
     matched.select(key, *update_cols).write.jdbc(url, staging, mode="overwrite",
