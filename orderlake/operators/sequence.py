@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import order_date
 from orderlake.operators.joins import broadcast_if_small
+from orderlake.session import checkpoint_root
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -35,12 +36,18 @@ def number_rows(df: DataFrame, group_cols: list[str], order_cols: list[Column |
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     keyed = df.withColumn("_tb", F.rand(1234))
     sort_key = [F.col(c) for c in group_cols] + order_exprs + [F.col("_tb")]
-    tagged = (keyed.repartitionByRange(*sort_key)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (keyed.repartitionByRange(parts, *sort_key)
               .sortWithinPartitions(*sort_key)
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_pid", F.shiftright(F.col("_mid"), _POS_BITS))
               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
               .drop("_mid", "_tb"))
+    # The positions are read twice (counts and numbering). Two evaluations of
+    # the range shuffle may sample different split points, so the tagged rows
+    # are written once to the shared checkpoint folder and both reads use them.
+    checkpoint_root(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
 
     runs = tagged.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))

@@ -347,8 +347,11 @@ def replay_into_store(spark: SparkSession, lake: Lake, batches: DataFrame) -> Da
     pending = batches.join(broadcast_if_small(done.distinct()), "batch_id", "left_anti")
     if pending.limit(1).count() == 0:
         return read_order_store(spark, lake).select(*ORDER_COLUMNS)
-    flagged = with_batch_validity(pending)
-    partition_overwrite(flagged.where(~F.col("valid")).drop("valid"), lake.quarantine("batch_rows"), "batch_id")
+    span = pending.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
+    # One quarantine folder per replayed range of batches: a rerun of the same
+    # range replaces it instead of adding copies.
+    with_batch_validity(pending).where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(
+        lake.path("quarantine", "batch_rows_replayed", f"batches={span.lo}-{span.hi}"))
 
     store = read_order_store(spark, lake)
     replayed = stage(G.replay_batches(store.select(*ORDER_COLUMNS), pending), lake.staging("replay"))
