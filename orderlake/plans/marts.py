@@ -108,6 +108,29 @@ LOOKUP_PROJECTION_SQL = """
 SELECT id AS campaign_id, campaign_type, platform FROM shop_campaigns
 """
 
+# Serving types: integers as BIGINT, money as DECIMAL(38,9); the average is
+# the exact quotient rounded half up at 9 decimals, from integer cents.
+SERVING_SCHEMA_CAST_SQL = ENRICHED_ROWS_SQL + """,
+grouped AS (
+  SELECT customer_id, country, age, job, count(order_id) AS n, sum(net_price) AS spent,
+         max(order_datetime) AS last_order_date
+  FROM enriched GROUP BY customer_id, country, age, job
+), scaled AS (
+  SELECT *, CASE WHEN n > 0 THEN (CAST(round(spent * 100) AS HUGEINT) * 10000000 * 2 + n) // (2 * n) END AS q
+  FROM grouped
+)
+SELECT CAST(customer_id AS BIGINT) AS customer_id, country, CAST(age AS BIGINT) AS age, job,
+       CAST(n AS BIGINT) AS total_orders, CAST(spent AS DECIMAL(38,9)) AS total_spent,
+       CAST(CAST(q // 1000000000 AS VARCHAR) || '.' || lpad(CAST(q % 1000000000 AS VARCHAR), 9, '0')
+            AS DECIMAL(38,9)) AS avg_order_value,
+       last_order_date
+FROM scaled
+"""
+
+# The wide table's rows of one window.
+ENRICH_ORDER_WINDOW_SQL = ENRICHED_PROJECTION_SQL.replace(
+    "FROM enriched", "FROM enriched WHERE CAST(order_datetime AS DATE) BETWEEN DATE '2024-02-01' AND DATE '2024-02-07'")
+
 RECONCILE_MART_TOTALS_SQL = ENRICHED_ROWS_SQL + """
 SELECT CAST(sum(net_price) AS DECIMAL(20,2)) AS enriched_net,
        CAST(sum(net_price) AS DECIMAL(20,2)) AS product_net,

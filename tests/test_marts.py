@@ -18,6 +18,7 @@ CASES = [
     (P.join_products, P.JOIN_PRODUCTS_SQL),
     (P.lookup_projection, P.LOOKUP_PROJECTION_SQL),
     (P.reconcile_mart_totals, P.RECONCILE_MART_TOTALS_SQL),
+    (P.serving_schema_cast, P.SERVING_SCHEMA_CAST_SQL),
 ]
 
 
