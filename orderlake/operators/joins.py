@@ -44,6 +44,26 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def small_tables(tables: dict[str, DataFrame], max_rows: int | None = None) -> dict[str, bool]:
+    """For each named table, whether it has at most ``max_rows`` rows.
+
+    All bounded counts run as one Spark job, so checking the three dimensions
+    of a report costs one job instead of three.
+    """
+    if not tables:
+        return {}
+    spark = next(iter(tables.values())).sparkSession
+    limit = broadcast_max_rows(spark) if max_rows is None else max_rows
+    if limit < 0:
+        return {name: False for name in tables}
+    parts = [df.limit(limit + 1).select(F.lit(name).alias("_t")) for name, df in tables.items()]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    counts = {r["_t"]: r["_n"] for r in stacked.groupBy("_t").agg(F.count(F.lit(1)).alias("_n")).collect()}
+    return {name: counts.get(name, 0) <= limit for name in tables}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when a bounded count proves it small."""
     limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
@@ -116,18 +136,23 @@ def repeated_key_weights(dim: DataFrame, key: str, weight: str) -> DataFrame:
             .where(F.col(weight) > 1))
 
 
-def with_join_weight(fact: DataFrame, dims: list[tuple[DataFrame, str, str]], weight: str = "_w") -> DataFrame:
+def with_join_weight(fact: DataFrame, dims: list[tuple], weight: str = "_w") -> DataFrame:
     """Add column ``weight``: how many rows each fact row becomes after left
-    joins to every ``(dim, fact_key, dim_key)`` in ``dims``."""
+    joins to every ``(dim, fact_key, dim_key)`` in ``dims``.
+
+    A fourth element ``small`` may pass a size check already made for the
+    dimension (see ``small_tables``).
+    """
     out = fact
     factors = []
-    for i, (dim, fact_key, dim_key) in enumerate(dims):
+    for i, spec in enumerate(dims):
+        dim, fact_key, dim_key = spec[:3]
+        dim_small = spec[3] if len(spec) > 3 else has_at_most(dim, broadcast_max_rows(fact.sparkSession))
         wname = f"_w{i}"
         reps = repeated_key_weights(dim.select(F.col(dim_key).alias(fact_key)), fact_key, wname)
         # The repeated keys are a subset of the dimension: if the dimension is
         # proven small, so are they; otherwise they are checked themselves.
-        small = True if has_at_most(dim, broadcast_max_rows(fact.sparkSession)) else None
-        out = left_join_dimension(out, reps, fact_key, small=small)
+        out = left_join_dimension(out, reps, fact_key, small=True if dim_small else None)
         factors.append(F.coalesce(F.col(wname), F.lit(1)).cast("long"))
     total = F.lit(1).cast("long")
     for f in factors:

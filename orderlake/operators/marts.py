@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import day_label
 from orderlake.operators.enrich import lookup_projection
-from orderlake.operators.joins import left_join_dimension, with_join_weight
+from orderlake.operators.joins import left_join_dimension, small_tables, with_join_weight
 from orderlake.schemas import AVG_EXACT, MONEY_SUM
 
 PRODUCT_KEYS = ["product_category", "product_name"]
@@ -82,8 +82,12 @@ def daily_sales_summary_of(enriched: DataFrame) -> DataFrame:
 
 # --- the same marts straight from the source tables -------------------------
 
-def _weighted(orders: DataFrame, dims: list[tuple[DataFrame, str]]) -> DataFrame:
-    return with_join_weight(orders, [(d, fk, "id") for d, fk in dims])
+def _weighted(orders: DataFrame, dims: list[tuple[DataFrame, str, bool]]) -> DataFrame:
+    return with_join_weight(orders, [(d, fk, "id", small) for d, fk, small in dims])
+
+
+def _sizes(customers: DataFrame, campaigns: DataFrame, products: DataFrame) -> dict[str, bool]:
+    return small_tables({"customer": customers, "campaign": campaigns, "product": products})
 
 
 def _wsum(c: str) -> Column:
@@ -99,12 +103,13 @@ def sales_by_product_from_sources(orders: DataFrame, customers: DataFrame, campa
     """``sales_by_product_of(enrich_orders(...))`` without the wide table."""
     o = orders.select("customer_id", "campaign_id", "product_id", "quantity", "gross_price", "discount",
                       "net_price")
-    per_product = _weighted(o, [(customers, "customer_id"), (campaigns, "campaign_id")]).groupBy(
-        "product_id").agg(
+    small = _sizes(customers, campaigns, products)
+    per_product = _weighted(o, [(customers, "customer_id", small["customer"]),
+                                (campaigns, "campaign_id", small["campaign"])]).groupBy("product_id").agg(
         _wsum("quantity").alias("q"), _wsum("gross_price").alias("g"),
         _wsum("discount").alias("d"), _wsum("net_price").alias("n"))
     labelled = left_join_dimension(per_product, lookup_projection(products, "product_id", PRODUCT_KEYS),
-                                   "product_id")
+                                   "product_id", small=small["product"])
     return labelled.groupBy(*PRODUCT_KEYS).agg(
         F.sum("q").cast("bigint").alias("total_quantity_sold"),
         _money_sum("g").alias("total_gross_revenue"),
@@ -118,12 +123,13 @@ def sales_by_campaign_from_sources(orders: DataFrame, customers: DataFrame, camp
     """``sales_by_campaign_of(enrich_orders(...))`` without the wide table."""
     o = orders.select("order_id", "customer_id", "campaign_id", "product_id", "gross_price", "discount",
                       "net_price")
-    per_campaign = _weighted(o, [(customers, "customer_id"), (products, "product_id")]).groupBy(
-        "campaign_id").agg(
+    small = _sizes(customers, campaigns, products)
+    per_campaign = _weighted(o, [(customers, "customer_id", small["customer"]),
+                                 (products, "product_id", small["product"])]).groupBy("campaign_id").agg(
         _wcount("order_id").alias("c"), _wsum("gross_price").alias("g"),
         _wsum("discount").alias("d"), _wsum("net_price").alias("n"))
     labelled = left_join_dimension(per_campaign, lookup_projection(campaigns, "campaign_id", CAMPAIGN_KEYS),
-                                   "campaign_id")
+                                   "campaign_id", small=small["campaign"])
     return labelled.groupBy(*CAMPAIGN_KEYS).agg(
         F.sum("c").cast("bigint").alias("total_orders"),
         _money_sum("g").alias("total_gross_revenue"),
@@ -138,13 +144,14 @@ def customer_purchase_behavior_from_sources(orders: DataFrame, customers: DataFr
     table. Orders collapse to one row per customer id before the customer
     join, so a customer holding a large share of orders is no hot spot."""
     o = orders.select("order_id", "order_datetime", "customer_id", "campaign_id", "product_id", "net_price")
-    per_customer = _weighted(o, [(campaigns, "campaign_id"), (products, "product_id")]).groupBy(
-        "customer_id").agg(
+    small = _sizes(customers, campaigns, products)
+    per_customer = _weighted(o, [(campaigns, "campaign_id", small["campaign"]),
+                                 (products, "product_id", small["product"])]).groupBy("customer_id").agg(
         _wcount("order_id").alias("c"), _wsum("net_price").alias("n"),
         F.max("order_datetime").alias("t"))
     labelled = left_join_dimension(per_customer,
                                    lookup_projection(customers, "customer_id", CUSTOMER_KEYS[1:]),
-                                   "customer_id")
+                                   "customer_id", small=small["customer"])
     agg = labelled.groupBy(*CUSTOMER_KEYS).agg(
         F.sum("c").cast("bigint").alias("total_orders"),
         _money_sum("n").alias("total_spent"),
@@ -160,7 +167,9 @@ def daily_sales_summary_from_sources(orders: DataFrame, customers: DataFrame, ca
     """``daily_sales_summary_of(enrich_orders(...))`` without the wide table."""
     o = orders.select("order_id", "order_datetime", "customer_id", "campaign_id", "product_id", "quantity",
                       "gross_price", "discount", "net_price")
-    w = _weighted(o, [(customers, "customer_id"), (campaigns, "campaign_id"), (products, "product_id")])
+    small = _sizes(customers, campaigns, products)
+    w = _weighted(o, [(customers, "customer_id", small["customer"]), (campaigns, "campaign_id", small["campaign"]),
+                      (products, "product_id", small["product"])])
     return w.groupBy(day_label("order_datetime").alias("order_date")).agg(
         _wcount("order_id").cast("bigint").alias("total_orders"),
         _wsum("quantity").cast("bigint").alias("total_quantity_sold"),
