@@ -31,9 +31,30 @@ DIMENSION_SCHEMAS = {"customer": CUSTOMERS, "campaign": CAMPAIGNS, "product": PR
 # --- the operational order table ---------------------------------------------
 
 def load_order_store(orders: DataFrame, lake: Lake) -> None:
-    """Load an order table into the lake's order store, one folder per day."""
+    """Load an order table into the lake's order store, one folder per day,
+    and record its largest id."""
     partition_overwrite(orders.select(*ORDER_COLUMNS).withColumn("order_date", order_date("order_datetime")),
                         lake.source_orders)
+    spark = orders.sparkSession
+    record_max_id(spark, lake, read_order_store(spark, lake).agg(F.max("id")).first()[0] or 0)
+
+
+_MAX_ID = T.StructType([T.StructField("max_id", T.LongType())])
+
+
+def record_max_id(spark: SparkSession, lake: Lake, value: int) -> None:
+    """Record the order store's largest id next to it, after a commit."""
+    spark.createDataFrame([(int(value),)], _MAX_ID).coalesce(1).write.mode("overwrite").parquet(
+        lake.ledger("max_id"))
+
+
+def stored_max_id(spark: SparkSession, lake: Lake) -> int:
+    """The order store's largest id: the recorded value when there is one,
+    so an upsert need not scan every id of the store; else a scan."""
+    recorded = read_dataset(spark, lake.ledger("max_id"), _MAX_ID).first()
+    if recorded is not None and recorded["max_id"] is not None:
+        return int(recorded["max_id"])
+    return read_order_store(spark, lake).agg(F.max("id")).first()[0] or 0
 
 
 def read_order_store(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -59,7 +80,7 @@ def upsert_order_store(spark: SparkSession, lake: Lake, batch: G.Batch) -> Upser
     nothing.
     """
     store = read_order_store(spark, lake)
-    start_after = store.agg(F.max("id")).first()[0] or 0
+    start_after = stored_max_id(spark, lake)
     invalid = G.invalid_rows(batch)
     partition_overwrite(invalid, lake.quarantine("batch_rows"), "batch_id")
 
@@ -79,6 +100,9 @@ def upsert_order_store(spark: SparkSession, lake: Lake, batch: G.Batch) -> Upser
         emptied = [d for d in days if d not in present]
         if emptied:
             truncate_partitions(spark, lake.source_orders, ORDERS, "order_date", emptied)
+        top = staged.agg(F.max("id")).first()[0]
+        if top is not None and top > start_after:
+            record_max_id(spark, lake, top)
     return UpsertResult(read_order_store(spark, lake), days, invalid)
 
 
@@ -354,17 +378,25 @@ def replay_into_store(spark: SparkSession, lake: Lake, batches: DataFrame) -> Da
         lake.path("quarantine", "batch_rows_replayed", f"batches={span.lo}-{span.hi}"))
 
     store = read_order_store(spark, lake)
-    replayed = stage(G.replay_batches(store.select(*ORDER_COLUMNS), pending), lake.staging("replay"))
-    changed = replayed.where("_changed")
-    days = sorted({r.d for r in changed.select(F.col("_old_day").alias("d")).where(F.col("d").isNotNull())
-                  .unionByName(changed.select(order_date("order_datetime").alias("d"))).distinct().collect()})
-    content = replayed.withColumn("order_date", order_date("order_datetime")).where(
-        F.col("order_date").isin(days)).select(*RAW_ORDERS.fieldNames())
-    partition_overwrite(content, lake.source_orders)
-    present = {r.order_date for r in content.select("order_date").distinct().collect()}
-    emptied = [d for d in days if d not in present]
-    if emptied:
-        truncate_partitions(spark, lake.source_orders, ORDERS, "order_date", emptied)
+    start_after = stored_max_id(spark, lake)
+    # The replayed keys are checkpointed inside replay_batches; only the rows
+    # that changed are staged here, and only the days they touch are read back.
+    replayed = G.replay_batches(store.select(*ORDER_COLUMNS), pending, start_after).withColumn(
+        "order_date", order_date("order_datetime"))
+    changed = stage(replayed.where("_changed"), lake.staging("replay-changed"))
+    days = sorted({d for r in changed.select("_old_day", "order_date").distinct().collect()
+                   for d in (r._old_day, r.order_date) if d is not None})
+    if days:
+        content = stage(replayed.where(F.col("order_date").isin(days)).select(*RAW_ORDERS.fieldNames()),
+                        lake.staging("replay-days"))
+        partition_overwrite(content, lake.source_orders)
+        present = {r.order_date for r in content.select("order_date").distinct().collect()}
+        emptied = [d for d in days if d not in present]
+        if emptied:
+            truncate_partitions(spark, lake.source_orders, ORDERS, "order_date", emptied)
+    top = changed.agg(F.max("id")).first()[0]
+    if top is not None and top > start_after:
+        record_max_id(spark, lake, top)
     ids = pending.select("batch_id").distinct()
     ids.coalesce(1).write.mode("append").parquet(lake.ledger("batches"))
     return read_order_store(spark, lake).select(*ORDER_COLUMNS)
