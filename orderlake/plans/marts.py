@@ -8,7 +8,6 @@ SQL over the source tables; the test suite runs them on DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.operators import approx as A
 from orderlake.operators import enrich as E
