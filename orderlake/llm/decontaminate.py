@@ -34,7 +34,7 @@ def _document_words(docs: DataFrame) -> DataFrame:
     """One row per word of each document, next to the word list it comes from."""
     lists = docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"),
                         alphanumeric_words(F.col("text")).alias("words"))
-    return lists.select("doc_id", "text_hash", "words", F.posexplode("words").alias("place", "word")) \
+    return lists.select("doc_id", "text_hash", "words", F.posexplode_outer("words").alias("place", "word")) \
         .withColumn("word", F.lower("word"))
 
 

@@ -106,11 +106,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the largest share and ``score`` that share. Texts that are null or have no letters
     give ``und``, 0 and an empty map. Only the text is looked at, and all of it.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shares = [shared.value.mixture(t.as_py() or "") for t in batch.column(1)]
+            shares = [model.mixture(t.as_py() or "") for t in batch.column(1)]
             best = [max(s, key=s.get) if s else UNDETERMINED for s in shares]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(best, pa.string()),

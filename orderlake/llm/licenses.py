@@ -2,15 +2,16 @@
 
 Texts and notices are cut into windows of a few word shingles. Each window has
 ``BANDS`` min-hashes, each a band of one row. A document window is a candidate if
-one of them equals that of a notice's window. A single shared shingle out of
-``SHINGLES`` collides in some band with probability 1 - (1 - 1/4)^24, over 99.8%,
-and every shingle lies in two document windows. Exact shingle containment around
-the candidate place then decides.
+one of them equals that of a notice's window. A shared shingle lies in two windows, and
+goes unnoticed only if in every band it is above both neighbours: with probability
+(1/3)^8, less than 0.02%, for a notice of one shingle, and far less for longer ones.
+Exact shingle containment around the candidate place then decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from orderlake.llm.text import alphanumeric_words
 
 WORDS_PER_SHINGLE = 5
-SHINGLES = 4
-BANDS = 24
+SHINGLES = 2
+BANDS = 8
 MAX_NOTICE_WORDS = 50_000
 
 # Wording of common license notices.
@@ -37,21 +38,17 @@ NOTICES = {
 }
 
 
-def _shingle(words: Column, at: Column) -> Column:
-    """Hash of the shingle that starts at word ``at`` (from 0); null beyond the last."""
-    inside = at + WORDS_PER_SHINGLE <= F.size(words)
-    return F.when(inside, F.xxhash64(*[F.get(words, at + i) for i in range(WORDS_PER_SHINGLE)]))
+# XOR with a constant reorders hashes, so the least one under each constant is a min-hash.
+SALTS = [(0x9E3779B97F4A7C15 * (k + 1)) % 2**63 for k in range(BANDS)]
 
 
-def _min_hashes(windows: DataFrame) -> DataFrame:
-    """Add the bands of the window at ``start`` as columns ``band_0`` and on."""
-    held = windows.select("*", *[_shingle(F.col("words"), F.col("start") + i).alias(f"shingle_{i}")
-                                 for i in range(SHINGLES)])
-    # XOR with a constant reorders the hashes, so each constant gives one min-hash.
-    salts = [(0x9E3779B97F4A7C15 * (k + 1)) % 2**63 for k in range(BANDS)]
-    return held.select("*", *[
-        F.least(*[F.col(f"shingle_{i}").bitwiseXOR(F.lit(salt)) for i in range(SHINGLES)]).alias(f"band_{k}")
-        for k, salt in enumerate(salts)]).drop(*[f"shingle_{i}" for i in range(SHINGLES)])
+def _shingle_hashes(words: Column) -> Column:
+    """The hash of each word shingle in order; the last places hash fewer words and match nothing."""
+    return F.transform(words, lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, WORDS_PER_SHINGLE)]))
+
+
+def _band(hashes: list[Column], salt: int) -> Column:
+    return F.least(*[h.bitwiseXOR(F.lit(salt)) for h in hashes])
 
 
 def _shingle_texts(words: Column) -> Column:
@@ -78,27 +75,30 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, min_con
         .select("license", F.transform(alphanumeric_words(F.col("text")), F.lower).alias("words"))
     if short := [r.license for r in listed.where(F.size("words") < WORDS_PER_SHINGLE).collect()]:
         raise ValueError(f"notices of fewer than {WORDS_PER_SHINGLE} words: {short}")
-    last = F.greatest(F.size("words") - WORDS_PER_SHINGLE - SHINGLES + 1, F.lit(0))
-    cut = _min_hashes(listed.select("license", "words", F.explode(F.sequence(F.lit(0), last)).alias("start")))
-    bands = F.explode(F.array(*[F.struct(F.lit(k).alias("band"), F.col(f"band_{k}").alias("value"))
-                                for k in range(BANDS)]))
-    index = cut.select("license", F.col("words").alias("notice"), F.col("start").alias("offset"), bands.alias("b")) \
-        .select("license", "notice", "offset", "b.*")
+    window = [F.get("hashes", F.col("offset")), F.get("hashes", F.col("offset") + 1)]
+    last = F.greatest(F.size("words") - WORDS_PER_SHINGLE - 1, F.lit(0))
+    index = listed.select("license", "words", F.slice(_shingle_hashes(F.col("words")), 1, F.size("words") - WORDS_PER_SHINGLE + 1).alias("hashes"),
+                          F.explode(F.sequence(F.lit(0), last)).alias("offset")) \
+        .select("license", F.col("words").alias("notice"), "offset", F.posexplode(F.array(*[_band(window, s) for s in SALTS])).alias("band", "value"))
     values = {}
     for r in index.select("band", "value").distinct().collect():
         values.setdefault(r.band, []).append(r.value)
 
-    words = docs.select("doc_id", F.split(F.lower(F.array_join(alphanumeric_words(F.col("text")), " ")), " ").alias("words")) \
-        .where(F.size("words") >= WORDS_PER_SHINGLE)
-    step = SHINGLES // 2
-    windows = words.select("doc_id", "words", F.explode(
-        F.sequence(F.lit(0), F.size("words") - WORDS_PER_SHINGLE, F.lit(step))).alias("start"))
-    any_band = " OR ".join(f"band_{k} IN ({', '.join(f'{v}L' for v in found)})" for k, found in sorted(values.items()))
-    candidates = _min_hashes(windows).where(any_band).select("doc_id", "words", "start", bands.alias("b")) \
-        .join(F.broadcast(index), (F.col("b.band") == index.band) & (F.col("b.value") == index.value))
+    words = docs.select("doc_id", alphanumeric_words(F.lower("text")).alias("words"))
+    hashed = words.select("doc_id", "words", _shingle_hashes(F.col("words")).alias("hashes"))
+
+    def known(first: Column, second: Column) -> Column:
+        return reduce(Column.__or__, [_band([first, second], SALTS[k]).isin(found) for k, found in sorted(values.items())])
+
+    starts = F.array_compact(F.transform("hashes", lambda h, i: F.when(known(h, F.get("hashes", i + 1)), i)))
+    places = hashed.select("doc_id", "words", "hashes", F.explode_outer(starts).alias("start")).where("start IS NOT NULL")
+    window = [F.get("hashes", F.col("start")), F.get("hashes", F.col("start") + 1)]
+    candidates = places.select("doc_id", "words", "start", F.posexplode(F.array(*[_band(window, s) for s in SALTS])).alias("band", "value")) \
+        .join(F.broadcast(index), ["band", "value"]) \
+        .select("doc_id", "words", "license", "notice", (F.col("start") - F.col("offset")).alias("begin"))
 
     # The notice may begin anywhere within a window's length of the aligned place.
-    begin = F.greatest(F.col("start") - F.col("offset") - SHINGLES, F.lit(0))
+    begin = F.greatest(F.col("begin") - SHINGLES, F.lit(0))
     region = F.slice("words", begin + 1, F.size("notice") + 2 * SHINGLES)
     wanted = _shingle_texts(F.col("notice"))
     common = F.array_intersect(_shingle_texts(F.col("region")), wanted)

@@ -122,13 +122,15 @@ def main_text(page: str | None) -> str:
     lines, in_article = page_lines(page or "")
     lengths = [0 if links and not in_article else len(text) for text, links in lines] + [0] * WINDOW
     blocks = [sum(lengths[i:i + WINDOW]) for i in range(len(lines))] + [0]
-    surge = min(SURGE, max(blocks) / 2)
-    kept, inside = [], False
-    for i, (text, _) in enumerate(lines):
-        # A surge needs text right after it; a dive is where the window has run empty.
-        inside = blocks[i] > 0 and (inside or blocks[i] > surge and lengths[i] > 0)
-        if inside and lengths[i]:
-            kept.append(text)
+    surge, kept, at = min(SURGE, max(blocks) / 2), [], 0
+    while at < len(lines):
+        # Windows rise from empty at the surge point and have run empty at the dive point.
+        end = at
+        while blocks[end]:
+            end += 1
+        if max(blocks[at:end], default=0) > surge:
+            kept += [text for (text, _), length in zip(lines[at:end], lengths[at:end]) if length]
+        at = end + 1
     return "\n\n".join(kept)
 
 

@@ -206,12 +206,11 @@ def find_personal_data(docs: DataFrame, field: RandomField) -> DataFrame:
     ``kind:start:end`` joined by commas, in code points with the end excluded. Null and empty
     texts have none. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(field)
     numbers = [f"n_{kind}" for kind in KINDS]
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = [shared.value.spans(t.as_py() or "") for t in batch.column(1)]
+            both = [field.spans(t.as_py() or "") for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0)]
                 + [pa.array([sum(s[0] == kind for s in base) for base, _ in both], pa.int64()) for kind in range(len(KINDS))]
@@ -230,13 +229,12 @@ def redact(docs: DataFrame, field: RandomField) -> DataFrame:
     Overlapping spans are replaced together, under the kind of the first. Null texts stay null;
     all columns keep their names, types and order.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(field)
     place = docs.columns.index("text")
 
     def clean(text: str | None) -> str | None:
         if not text:
             return text
-        base, added = shared.value.spans(text)
+        base, added = field.spans(text)
         parts, at = [], 0
         for start, end, kind in sorted((s, e, k) for k, s, e in base + added):
             if start >= at:

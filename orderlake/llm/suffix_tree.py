@@ -265,7 +265,6 @@ def score_texts(docs: DataFrame, tree: Tree) -> DataFrame:
     training; ``base_score`` is the add-one unigram's log10 probability and ``score`` the tree's, over the same
     symbols. A null or empty text is its end mark. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
     buckets = int(tree.total // TOKENS_PER_BUCKET) + 1
     names = ["words", "repeats", "node", "of", "n"]
     log_all = np.log10(tree.total + tree.distinct + 1)
@@ -273,8 +272,7 @@ def score_texts(docs: DataFrame, tree: Tree) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, part = shared.value, TaskContext.get().partitionId()
-        chains = tree.chains()
+        part, chains = TaskContext.get().partitionId(), tree.chains()
         for number, batch in enumerate(batches):
             words, of = tokens(batch.column(1))
             count, node, known = batch.num_rows, _contexts(tree, words, of), _find(tree.frequent, words)
@@ -301,7 +299,7 @@ def score_texts(docs: DataFrame, tree: Tree) -> DataFrame:
                 ["bucket", "batch", *names, "place", "doc_id", "held_out", *sums])
 
     def scored(group: pd.DataFrame) -> pd.DataFrame:
-        tree, columns = shared.value, ["batch", "place", "doc_id", "held_out", *sums]
+        columns = ["batch", "place", "doc_id", "held_out", *sums]
         texts, entries = group.loc[group.words.isna(), columns], group[group.words.notna()]
         if not len(entries):
             return texts
