@@ -2,8 +2,8 @@
 
 Every window of ``width`` words picks the few words in it with the smallest hash as its anchor,
 so equal windows have equal anchors. Runs of windows with one anchor form a piece of text,
-and pieces are dealt to shards by anchor: equal windows meet in one shard, and most text, whose
-anchors occur in one document only, is dropped there at once. Each shard indexes its pieces,
+and pieces are dealt to shards by anchor: equal windows meet in one shard. Most anchors occur in
+one document only; these are found first, and their text never moves. Each shard indexes its pieces,
 streams them through backward search, and reports for each window in which document it occurs
 first. Documents then drop the words of windows that an earlier document has.
 
@@ -32,25 +32,23 @@ LAST = 2**63 - 1
 
 
 class Block:
-    """The distinct pieces of some documents and where they occur."""
+    """Some documents and their runs of windows: the ``anchor`` of each, its ``doc``, and its words from ``begin`` to ``end``."""
 
     def __init__(self, texts: pa.ChunkedArray, width: int) -> None:
         hashes: dict[bytes, int] = {}
-        self.joined, self.starts, values = [], [], []
-        for text in texts:
+        self.joined, self.starts, lengths = [], [], []
+        runs = [[np.empty(0, np.uint64)], *([np.empty(0, np.int64)] for _ in range(3))]
+        for doc, text in enumerate(texts):
             words = (text.as_py() or "").encode("utf-8", "surrogatepass").split()
             for word in words:
                 if word not in hashes:
                     hashes[word] = xxhash.xxh3_64_intdigest(word)
-            values.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
             self.joined.append(b" ".join(words))
             self.starts.append(np.append(0, np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)))
-        self.lengths = np.array([len(v) for v in values], np.int64)
-        numbers: dict[bytes, int] = {}
-        anchors, pieces, docs, places = [], [], [], []
-        for doc, v in enumerate(values):
-            if len(v) < width:
+            lengths.append(len(words))
+            if len(words) < width:
                 continue
+            v = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
             few = v[:len(v) - ANCHOR_WORDS + 1].copy()
             for i in range(1, ANCHOR_WORDS):
                 few = few * np.uint64(0x9E3779B97F4A7C15) + v[i:len(v) - ANCHOR_WORDS + 1 + i]
@@ -60,25 +58,35 @@ class Block:
             picks += np.arange(len(picks))
             begins = np.flatnonzero(np.append(True, picks[1:] != picks[:-1]))
             ends = np.append(begins[1:], len(picks)) + width - 1
-            joined, starts = self.joined[doc], self.starts[doc]
-            for a, b, anchor in zip(starts[begins].tolist(), (starts[ends] - 1).tolist(), few[picks[begins]].tolist()):
-                piece = joined[a:b]
-                if (number := numbers.setdefault(piece, len(numbers))) == len(anchors):
-                    anchors.append(anchor)
-                pieces.append(number)
-            docs.append(np.full(len(begins), doc))
-            places.append(begins)
-        self.texts, self.anchors = list(numbers), np.array(anchors, np.uint64)
-        self.pieces = np.array(pieces, np.int64)
-        self.docs, self.places = (np.concatenate([*x, np.empty(0, np.int64)]) for x in (docs, places))
+            for run, values in zip(runs, (few[picks[begins]], np.full(len(begins), doc), begins, ends)):
+                run.append(values)
+        self.lengths = np.array(lengths, np.int64)
+        self.anchor, self.doc, self.begin, self.end = map(np.concatenate, runs)
+
+    def pieces(self, anchors: np.ndarray) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+        """The runs with one of ``anchors``, their texts, and hashes of these."""
+        at = np.flatnonzero(np.isin(self.anchor, anchors))
+        texts = []
+        for doc, begin, end in zip(self.doc[at].tolist(), self.begin[at].tolist(), self.end[at].tolist()):
+            starts = self.starts[doc]
+            texts.append(self.joined[doc][starts[begin]:starts[end] - 1])
+        return at, texts, np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64, len(texts))
 
 
 def _ids(column: pa.ChunkedArray) -> np.ndarray:
     return column.fill_null(LAST).to_numpy()
 
 
-def _numbers(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in column])
+def _numbers(column: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    return np.concatenate([np.empty(0, kind), *(np.frombuffer(x.as_py(), kind) for x in column)])
+
+
+def _by_group(groups: np.ndarray, names: list[str], *columns: np.ndarray) -> pa.Table:
+    """One row per group, with its values of each column packed together."""
+    order = np.argsort(groups, kind="stable")
+    unique, begins = np.unique(groups[order], return_index=True)
+    packed = [pa.array([x.tobytes() for x in np.split(c[order], begins[1:])][:len(unique)], pa.binary()) for c in columns]
+    return pa.table([pa.array(unique.astype(np.int64)), *packed], names=names)
 
 
 def first_documents(anchors: np.ndarray, first: np.ndarray, last: np.ndarray, pieces: list[bytes],
@@ -124,52 +132,65 @@ def remove_repeats(docs: DataFrame, width: int = 13) -> DataFrame:
     blocked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                           F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
     columns = ["anchors", "first", "last", "piece"]
+    shard_of = lambda anchors: (anchors % np.uint64(shards)).astype(np.int64)
+    own = lambda table: table["block"][0].as_py()
 
-    def dealt(table: pa.Table) -> pa.Table:
+    def anchored(table: pa.Table) -> pa.Table:
+        block, ids = Block(table["text"], width), _ids(table["doc_id"])
+        order = np.lexsort((ids[block.doc], block.anchor))
+        anchors, docs = block.anchor[order], ids[block.doc[order]]
+        starts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])[:len(anchors)])
+        ends = np.append(starts[1:], len(anchors)) - 1 if len(starts) else starts
+        unique = anchors[starts]
+        found = _by_group(shard_of(unique), ["shard", "anchors", "several"], unique, docs[starts] < docs[ends])
+        return found.add_column(1, "block", pa.array([own(table)] * len(found), pa.int64()))
+
+    def shared(table: pa.Table) -> pa.Table:
+        anchors, several = _numbers(table["anchors"], np.uint64), _numbers(table["several"], np.bool_)
+        _, group, count = np.unique(anchors, return_inverse=True, return_counts=True)
+        keep = (count[group] > 1) | several
+        block = np.repeat(table["block"].to_numpy(), [len(x.as_py()) // 8 for x in table["anchors"]])
+        return _by_group(block[keep], ["block", "anchors"], anchors[keep])
+
+    def dealt(table: pa.Table, keep: pa.Table) -> pa.Table:
         block, ids = Block(table["text"], width), _ids(table["doc_id"])
-        first, last = np.full(len(block.texts), LAST), np.full(len(block.texts), -LAST - 1)
-        np.minimum.at(first, block.pieces, ids[block.docs])
-        np.maximum.at(last, block.pieces, ids[block.docs])
-        shard = (block.anchors % np.uint64(shards)).astype(np.int64)
-        order = np.argsort(shard, kind="stable")
-        bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-        packer, rows = zstandard.ZstdCompressor(3), []
-        for s in range(shards):
-            if len(at := order[bounds[s]:bounds[s + 1]]):
-                held = (block.anchors[at], first[at], last[at], at)
-                rows.append([s, table["block"][0].as_py(), *(x.tobytes() for x in held),
-                             packer.compress(b"\n".join([block.texts[i] for i in at]))])
-        types = [pa.int64(), pa.int64(), *[pa.binary()] * 5]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 7, types)],
-                        names=["shard", "block", *columns, "texts"])
+        at, texts, hashes = block.pieces(_numbers(keep["anchors"], np.uint64))
+        unique, example, number = np.unique(hashes, return_index=True, return_inverse=True)
+        first, last = np.full(len(unique), LAST), np.full(len(unique), -LAST - 1)
+        np.minimum.at(first, number, ids[block.doc[at]])
+        np.maximum.at(last, number, ids[block.doc[at]])
+        anchors = block.anchor[at[example]]
+        found = _by_group(shard_of(anchors), ["shard", *columns, "example"], anchors, first, last, unique, example)
+        packer = zstandard.ZstdCompressor(3)
+        packed = [packer.compress(b"\n".join([texts[i] for i in np.frombuffer(x.as_py(), np.int64)])) for x in found["example"]]
+        return found.drop(["example"]).append_column("texts", pa.array(packed, pa.binary())) \
+            .add_column(1, "block", pa.array([own(table)] * len(found), pa.int64()))
 
     def searched(table: pa.Table) -> pa.Table:
-        anchors, first, last, piece = (_numbers(table[c]) for c in columns)
+        (anchors, piece), (first, last) = ([_numbers(table[c], kind) for c in names] for names, kind in
+                                           ((("anchors", "piece"), np.uint64), (("first", "last"), np.int64)))
         unpacker = zstandard.ZstdDecompressor()
         texts = [t for x in table["texts"] for t in unpacker.decompress(x.as_py()).split(b"\n")]
         block = np.repeat(table["block"].to_numpy(), [len(x.as_py()) // 8 for x in table["piece"]])
         found = list(first_documents(anchors, first, last, texts, width))
-        at, offset, document = (np.concatenate([*x, np.empty(0, np.int64)]) for x in (zip(*found) if found else ((), (), ())))
-        order = np.argsort(block[at], kind="stable")
-        at, offset, document = at[order], offset[order], document[order]
-        owners, begins = np.unique(block[at], return_index=True)
-        cut = lambda x: pa.array([part.tobytes() for part in np.split(x, begins[1:])][:len(owners)], pa.binary())
-        return pa.table([pa.array(owners), cut(piece[at]), cut(offset), cut(document)], names=["block", "piece", "offset", "document"])
+        at, offset, document = (np.concatenate([np.empty(0, np.int64), *x]) for x in (zip(*found) if found else ((), (), ())))
+        return _by_group(block[at], ["block", "anchors", "piece", "offset", "document"], anchors[at], piece[at], offset, document)
 
     def cleaned(table: pa.Table, repeats: pa.Table) -> pa.Table:
         block, ids = Block(table["text"], width), _ids(table["doc_id"])
         begins = np.append(0, np.cumsum(block.lengths + 1))
         change = np.zeros(begins[-1] + 1, np.int64)
         if len(repeats):
-            piece, offset, document = (_numbers(repeats[c]) for c in ("piece", "offset", "document"))
+            at, _, hashes = block.pieces(_numbers(repeats["anchors"], np.uint64))
+            piece, offset, document = _numbers(repeats["piece"], np.uint64), *(_numbers(repeats[c]) for c in ("offset", "document"))
             order = np.argsort(piece, kind="stable")
             piece, offset, document = piece[order], offset[order], document[order]
-            low, high = np.searchsorted(piece, block.pieces), np.searchsorted(piece, block.pieces, "right")
-            times = high - low
-            use = np.repeat(np.arange(len(times)), times)
-            at = np.arange(len(use)) - np.repeat(np.cumsum(times) - times, times) + low[use]
-            repeated = document[at] < ids[block.docs[use]]
-            start = (begins[block.docs[use]] + block.places[use] + offset[at])[repeated]
+            low = np.searchsorted(piece, hashes)
+            times = np.searchsorted(piece, hashes, "right") - low
+            run = np.repeat(at, times)
+            use = np.arange(len(run)) - np.repeat(np.cumsum(times) - times - low, times)
+            repeated = document[use] < ids[block.doc[run]]
+            start = (begins[block.doc[run]] + block.begin[run] + offset[use])[repeated]
             np.add.at(change, start, 1)
             np.add.at(change, start + width, -1)
         removed = np.cumsum(change) > 0
@@ -184,10 +205,11 @@ def remove_repeats(docs: DataFrame, width: int = 13) -> DataFrame:
         return pa.table([table["doc_id"], pa.array(block.lengths), pa.array(counts, pa.int64()), pa.array(kept, pa.string())],
                         names=["doc_id", "n_words", "n_removed", "kept"])
 
-    repeats = (
-        blocked.groupBy("block").applyInArrow(
-            dealt, "shard long, block long, anchors binary, first binary, last binary, piece binary, texts binary")
-        .groupBy("shard").applyInArrow(searched, "block long, piece binary, offset binary, document binary")
-    )
-    return blocked.groupBy("block").cogroup(repeats.groupBy("block")) \
+    grouped = blocked.groupBy("block")
+    keep = grouped.applyInArrow(anchored, "shard long, block long, anchors binary, several binary") \
+        .groupBy("shard").applyInArrow(shared, "block long, anchors binary")
+    repeats = grouped.cogroup(keep.groupBy("block")).applyInArrow(
+        dealt, "shard long, block long, anchors binary, first binary, last binary, piece binary, texts binary") \
+        .groupBy("shard").applyInArrow(searched, "block long, anchors binary, piece binary, offset binary, document binary")
+    return grouped.cogroup(repeats.groupBy("block")) \
         .applyInArrow(cleaned, "doc_id long, n_words long, n_removed long, kept string")
