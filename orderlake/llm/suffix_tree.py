@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -31,7 +32,8 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.text import cut_lineage
 
-TOKENS_PER_BUCKET = 5_000_000
+TOKENS_PER_BUCKET = 3_000_000
+BYTES_AT_ONCE = 6_000_000
 
 
 @dataclass
@@ -93,6 +95,16 @@ class _Hashes(dict):
         return value
 
 
+def _parts(batches: Iterator[pa.RecordBatch], text: int = 0) -> Iterator[pa.RecordBatch]:
+    """The batches in runs of rows that hold about ``BYTES_AT_ONCE`` of text, or one longer text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        runs = np.cumsum(sizes, dtype=np.int64) // BYTES_AT_ONCE
+        starts = np.flatnonzero(np.append(True, runs[1:] != runs[:-1])[:len(runs)])
+        for start, end in zip(starts, np.append(starts[1:], len(runs))):
+            yield batch.slice(start, end - start)
+
+
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all tokens of the texts, end marks included, and the text that each belongs to."""
     hashes, values, lengths = _Hashes(), [], []
@@ -169,7 +181,7 @@ def grow_tree(docs: DataFrame, max_depth: int = 2, min_share: float = 5e-4, back
     with itself left out. No documents give a tree that knows only the unseen symbol.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             words, n = np.unique(tokens(batch.column(0))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
@@ -191,7 +203,7 @@ def grow_tree(docs: DataFrame, max_depth: int = 2, min_share: float = 5e-4, back
     for depth in range(2, max_depth + 1):
         def longer(batches: Iterator[pa.RecordBatch], tree: Tree = tree, depth: int = depth) -> Iterator[pa.RecordBatch]:
             first = 1 + sum(map(len, tree.edges[:-1]))
-            for batch in batches:
+            for batch in _parts(batches):
                 words, of = tokens(batch.column(0))
                 node, known = _contexts(tree, words, of), _find(tree.frequent, words)
                 ok = np.flatnonzero((node[depth:] >= first) & (of[depth:] == of[:-depth]) & (known[:-depth] >= 0)) + depth
@@ -212,7 +224,7 @@ def grow_tree(docs: DataFrame, max_depth: int = 2, min_share: float = 5e-4, back
     names = ["words", "repeats", "node", "n"]
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             words, of = tokens(batch.column(0))
             unique, word = np.unique(words, return_inverse=True)
             codes, n = np.unique(word * len(tree.parents) + _contexts(tree, words, of), return_counts=True)
@@ -273,7 +285,7 @@ def score_texts(docs: DataFrame, tree: Tree) -> DataFrame:
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, chains = TaskContext.get().partitionId(), tree.chains()
-        for number, batch in enumerate(batches):
+        for number, batch in enumerate(_parts(batches, 1)):
             words, of = tokens(batch.column(1))
             count, node, known = batch.num_rows, _contexts(tree, words, of), _find(tree.frequent, words)
             often, rare = np.flatnonzero(known >= 0), np.flatnonzero(known < 0)
