@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.text import cut_lineage
 
-TOKENS_PER_BUCKET = 3_000_000
-BYTES_AT_ONCE = 6_000_000
+TOKENS_PER_BUCKET = 2_000_000
+BYTES_AT_ONCE = 3_000_000
 
 
 @dataclass
@@ -319,9 +319,13 @@ def score_texts(docs: DataFrame, tree: Tree) -> DataFrame:
         batch = np.repeat(entries.batch.to_numpy(), [len(x) // 4 for x in entries.of])
         unique, word = np.unique(words, return_inverse=True)
         p, counts, _ = _probabilities(tree, tree.chains(), word, len(unique), node, np.where(of >= 0, n, 0))
-        parts = pd.DataFrame({"batch": batch, "place": np.where(of < 0, -1 - of, of), "n_tokens": 0.0,
-                              "n_known": (counts > 0) * 1.0, "base_score": np.log10(counts + 1.0) - log_all,
-                              "score": np.log10(p)}).groupby(["batch", "place"], as_index=False).sum()
+        batches, batch = np.unique(batch, return_inverse=True)
+        places = np.where(of < 0, -1 - of, of)
+        size = int(places.max()) + 1
+        keys, at = np.unique(batch * size + places, return_inverse=True)
+        parts = pd.DataFrame({"batch": batches[keys // size], "place": keys % size, "n_tokens": 0.0,
+                              "n_known": np.bincount(at, counts > 0), "score": np.bincount(at, np.log10(p)),
+                              "base_score": np.bincount(at, np.log10(counts + 1.0) - log_all)})
         return pd.concat([texts, parts.reindex(columns=columns)])
 
     numbers = ", ".join(f"{c} double" for c in sums)
