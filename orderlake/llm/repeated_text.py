@@ -14,7 +14,9 @@ as there are blocks.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -31,18 +33,21 @@ BYTES_PER_SHARD = 8_000_000
 LAST = 2**63 - 1
 
 
+class _Hashes(dict):
+    def __missing__(self, word: bytes) -> int:
+        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        return value
+
+
 class Block:
     """Some documents and their runs of windows: the ``anchor`` of each, its ``doc``, and its words from ``begin`` to ``end``."""
 
     def __init__(self, texts: pa.ChunkedArray, width: int) -> None:
-        hashes: dict[bytes, int] = {}
+        hashes = _Hashes()
         self.joined, self.starts, lengths = [], [], []
         runs = [[np.empty(0, np.uint64)], *([np.empty(0, np.int64)] for _ in range(3))]
         for doc, text in enumerate(texts):
             words = (text.as_py() or "").encode("utf-8", "surrogatepass").split()
-            for word in words:
-                if word not in hashes:
-                    hashes[word] = xxhash.xxh3_64_intdigest(word)
             self.joined.append(b" ".join(words))
             self.starts.append(np.append(0, np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)))
             lengths.append(len(words))
@@ -102,12 +107,12 @@ def first_documents(anchors: np.ndarray, first: np.ndarray, last: np.ndarray, pi
     shared = np.flatnonzero((lowest < highest)[group])
     if not len(shared):
         return
-    numbers: dict[bytes, int] = {}
+    numbers = defaultdict(count(1).__next__)
     lengths, text = np.empty(len(shared), np.int64), []
     for i, piece in enumerate(shared):
         words = pieces[piece].split(b" ")
         lengths[i] = len(words)
-        text += [numbers.setdefault(w, len(numbers) + 1) for w in words]
+        text += map(numbers.__getitem__, words)
         text.append(0)
     text = np.array(text, np.int64)
     ends = np.cumsum(lengths + 1) - 1
@@ -147,8 +152,8 @@ def remove_repeats(docs: DataFrame, width: int = 13) -> DataFrame:
 
     def shared(table: pa.Table) -> pa.Table:
         anchors, several = _numbers(table["anchors"], np.uint64), _numbers(table["several"], np.bool_)
-        _, group, count = np.unique(anchors, return_inverse=True, return_counts=True)
-        keep = (count[group] > 1) | several
+        _, group, blocks_with = np.unique(anchors, return_inverse=True, return_counts=True)
+        keep = (blocks_with[group] > 1) | several
         block = np.repeat(table["block"].to_numpy(), [len(x.as_py()) // 8 for x in table["anchors"]])
         return _by_group(block[keep], ["block", "anchors"], anchors[keep])
 
@@ -172,8 +177,19 @@ def remove_repeats(docs: DataFrame, width: int = 13) -> DataFrame:
         unpacker = zstandard.ZstdDecompressor()
         texts = [t for x in table["texts"] for t in unpacker.decompress(x.as_py()).split(b"\n")]
         block = np.repeat(table["block"].to_numpy(), [len(x.as_py()) // 8 for x in table["piece"]])
-        found = list(first_documents(anchors, first, last, texts, width))
+        # Several blocks may have sent the same piece, which is indexed and searched once.
+        unique, example, number = np.unique(piece, return_index=True, return_inverse=True)
+        lowest, highest = np.full(len(unique), LAST), np.full(len(unique), -LAST - 1)
+        np.minimum.at(lowest, number, first)
+        np.maximum.at(highest, number, last)
+        found = list(first_documents(anchors[example], lowest, highest, [texts[i] for i in example], width))
         at, offset, document = (np.concatenate([np.empty(0, np.int64), *x]) for x in (zip(*found) if found else ((), (), ())))
+        senders, times = np.argsort(number, kind="stable"), np.bincount(number, minlength=len(unique))
+        begins, repeats = (np.cumsum(times) - times)[at], times[at]
+        offset, document = np.repeat(offset, repeats), np.repeat(document, repeats)
+        at = senders[np.arange(len(offset)) - np.repeat(np.cumsum(repeats) - repeats - begins, repeats)]
+        use = document < last[at]
+        at, offset, document = at[use], offset[use], document[use]
         return _by_group(block[at], ["block", "anchors", "piece", "offset", "document"], anchors[at], piece[at], offset, document)
 
     def cleaned(table: pa.Table, repeats: pa.Table) -> pa.Table:

@@ -15,6 +15,7 @@ import pytest
 import xxhash
 
 from orderlake.llm import personal_data as P
+from orderlake.llm import repeated_text
 from orderlake.llm.components import connected_components
 from orderlake.llm.decontaminate import contaminated_documents
 from orderlake.llm.fm_index import MatchIndex
@@ -67,7 +68,10 @@ def fold(text):
     return "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
 
 
-def test_removes_windows_of_earlier_documents(odd_docs, odd_texts):
+@pytest.mark.parametrize("size", [8_000_000, 20_000])
+def test_removes_windows_of_earlier_documents(odd_docs, odd_texts, monkeypatch, size):
+    monkeypatch.setattr(repeated_text, "BYTES_PER_BLOCK", size)
+    monkeypatch.setattr(repeated_text, "BYTES_PER_SHARD", size)
     words = [(i if i is not None else 2**63 - 1, SPACES.findall(t or "")) for i, t in odd_texts]
     first = {}
     for i, w in words:
