@@ -53,7 +53,7 @@ def sampled_sales_by_product(orders: DataFrame, customers: DataFrame, campaigns:
     Each order is kept with probability ``fraction``; sums over the sample,
     divided by ``fraction``, are unbiased estimates of the full sums. The
     standard error of the net revenue estimate, sqrt((1 - f) * sum(x^2)) / f
-    over the sampled values x, tells a dashboard how far to trust each row.
+    over the sampled orders' contributions x, tells a dashboard how far to trust each row.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must lie in (0, 1]")
@@ -64,8 +64,8 @@ def sampled_sales_by_product(orders: DataFrame, customers: DataFrame, campaigns:
     per_product = weighted.groupBy("product_id").agg(
         F.sum(F.col("quantity") * w).alias("q"), F.sum(F.col("gross_price") * w).alias("g"),
         F.sum(F.col("discount") * w).alias("d"), F.sum(F.col("net_price") * w).alias("n"),
-        F.sum(F.pow(F.col("net_price").cast("double"), 2) * w).alias("n2"),
-        F.sum(w).alias("k"))
+        F.sum(F.pow(F.col("net_price").cast("double") * w, 2)).alias("n2"),
+        F.count("*").alias("k"))
     labelled = left_join_dimension(per_product, lookup_projection(products, "product_id", PRODUCT_KEYS),
                                    "product_id")
     mart = labelled.groupBy(*PRODUCT_KEYS).agg(*[F.sum(c).alias(c) for c in ("q", "g", "d", "n", "n2", "k")])

@@ -195,6 +195,15 @@ def enrich_days(spark: SparkSession, lake: Lake, start: str | dt.date, end: str
     return read_wide(spark, lake).where(F.col("order_date").between(F.lit(s), F.lit(e)))
 
 
+def refresh_raw_days(spark: SparkSession, lake: Lake, days: list[dt.date]) -> None:
+    """Copy the listed days from the order store to ``raw/order``; days without orders are emptied."""
+    fresh = read_order_store(spark, lake).where(F.col("order_date").isin(days)).select(*RAW_ORDERS.fieldNames())
+    partition_overwrite(fresh, lake.raw_orders)
+    present = {r.order_date for r in fresh.select("order_date").distinct().collect()}
+    if emptied := [d for d in days if d not in present]:
+        truncate_partitions(spark, lake.raw_orders, ORDERS, "order_date", emptied)
+
+
 def enrich_listed_days(spark: SparkSession, lake: Lake, days: list[dt.date]) -> None:
     """Re-enrich the listed days; days whose raw rows are gone are emptied."""
     if not days:
@@ -295,13 +304,19 @@ def publish_marts(spark: SparkSession, lake: Lake, database: str = "order_analyt
 
 # --- whole runs -------------------------------------------------------------------
 
-def run_window(spark: SparkSession, lake: Lake, batch: G.Batch, dims: dict[str, DataFrame],
-               database: str = "order_analytic") -> DataFrame:
+def run_window(spark: SparkSession, lake: Lake, batch: G.Batch | None, dims: dict[str, DataFrame],
+               database: str = "order_analytic", start: str | dt.date | None = None,
+               end: str | dt.date | None = None) -> DataFrame:
     """One run: upsert the batch into the order store, extract its window,
     snapshot the dimensions, enrich all raw days, rebuild and publish the
-    marts. Returns the published daily mart with the mart's own types."""
-    upsert_order_store(spark, lake, batch)
-    ingest_orders(spark, read_order_store(spark, lake), lake, batch.start, batch.end)
+    marts. Without a batch, the dates from ``start`` to ``end`` are run again.
+    Returns the published daily mart with the mart's own types."""
+    touched = upsert_order_store(spark, lake, batch).touched_days if batch else []
+    start, end = (batch.start, batch.end) if batch else (start, end)
+    ingest_orders(spark, read_order_store(spark, lake), lake, start, end)
+    if touched:
+        # A day whose last order moved elsewhere must not keep its old rows.
+        refresh_raw_days(spark, lake, touched)
     ingest_dimensions(spark, dims, lake)
     enrich_all(spark, lake)
     build_marts(spark, lake)
@@ -336,12 +351,12 @@ def commit_window(spark: SparkSession, lake: Lake, name: str, start: dt.date, en
 
 
 def backfill(spark: SparkSession, orders: DataFrame, dims: dict[str, DataFrame], lake: Lake,
-             start: dt.date, end: dt.date, days: int = 7) -> DataFrame:
+             start: dt.date, end: dt.date, days: int = 7, redo: bool = False) -> DataFrame:
     """Ingest ``[start, end]`` as consecutive windows, committing each, then
     snapshot, enrich and rebuild the marts once. Windows already committed by
-    an earlier attempt are skipped; any window may be rerun safely. Returns
-    the daily mart."""
-    done = committed_windows(spark, lake, "backfill")
+    an earlier attempt are skipped; ``redo`` runs them again, so that corrected
+    orders arrive. Returns the daily mart."""
+    done = set() if redo else committed_windows(spark, lake, "backfill")
     for s, e in weekly_windows(start, end, days):
         if (s, e) in done:
             continue
@@ -360,15 +375,31 @@ def order_span(orders: DataFrame) -> tuple[dt.date, dt.date]:
     return r.s, r.e
 
 
+BATCH_LEDGER = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("contents", T.StringType())])
+
+
+def _batch_contents(batches: DataFrame) -> DataFrame:
+    """``batch_id, contents``: a digest of each batch's rows, whatever their order."""
+    row = F.xxhash64(*sorted(batches.columns))
+    return batches.groupBy("batch_id").agg(
+        F.concat_ws(":", F.count("*"), F.sum(row.cast("decimal(20,0)"))).alias("contents"))
+
+
 def replay_into_store(spark: SparkSession, lake: Lake, batches: DataFrame) -> DataFrame:
     """Apply every batch not yet committed to the order store, in batch order.
 
     Committed batch ids are recorded in ``ledger/batches`` after each commit,
     so a rerun after a stop resumes with the uncommitted batches and never
-    applies a batch twice. Invalid rows of each batch are quarantined.
+    applies a batch twice. A committed batch that comes with other rows than
+    before, such as a part that arrived late, fails the job before anything is
+    written. Invalid rows of each batch are quarantined.
     """
-    done = read_dataset(spark, lake.ledger("batches"), T.StructType([T.StructField("batch_id", T.LongType())]))
-    pending = batches.join(broadcast_if_small(done.distinct()), "batch_id", "left_anti")
+    done = read_dataset(spark, lake.ledger("batches"), BATCH_LEDGER).distinct()
+    changed = _batch_contents(batches).join(done.withColumnRenamed("contents", "_committed"), "batch_id") \
+        .where(~F.col("contents").eqNullSafe(F.col("_committed"))).select("batch_id").take(5)
+    if changed:
+        raise ValueError(f"batches {sorted(r.batch_id for r in changed)} were committed with other rows")
+    pending = batches.join(done.select("batch_id"), "batch_id", "left_anti")
     if pending.limit(1).count() == 0:
         return read_order_store(spark, lake).select(*ORDER_COLUMNS)
     span = pending.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
@@ -397,6 +428,5 @@ def replay_into_store(spark: SparkSession, lake: Lake, batches: DataFrame) -> Da
     top = changed.agg(F.max("id")).first()[0]
     if top is not None and top > start_after:
         record_max_id(spark, lake, top)
-    ids = pending.select("batch_id").distinct()
-    ids.coalesce(1).write.mode("append").parquet(lake.ledger("batches"))
+    _batch_contents(pending).coalesce(1).write.mode("append").parquet(lake.ledger("batches"))
     return read_order_store(spark, lake).select(*ORDER_COLUMNS)

@@ -232,8 +232,7 @@ def incremental_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame
     result = J.upsert_order_store(spark, lake, G.first_batch(s.batches))
     days = result.touched_days
     if days:
-        fresh = J.read_order_store(spark, lake).where(F.col("order_date").isin(days)).select(*ORDER_COLUMNS)
-        partition_overwrite(fresh.withColumn("order_date", order_date("order_datetime")), lake.raw_orders)
+        J.refresh_raw_days(spark, lake, days)
         J.enrich_listed_days(spark, lake, days)
         return J.refresh_daily_summary(spark, lake, days)
     return J.read_mart(spark, lake, "daily_sales_summary")

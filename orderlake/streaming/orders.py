@@ -57,20 +57,12 @@ def read_streamed_raw(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_dataset(spark, lake.raw_orders, RAW_ORDERS)
 
 
-def daily_sales(stream: DataFrame, lateness: str = "35 days") -> DataFrame:
+def daily_sales(stream: DataFrame) -> DataFrame:
     """Running per-day totals of an order stream, as the daily mart defines them.
 
-    Days are one-day event-time windows of the wall-clock timestamp, so state
-    can be dropped once the watermark passes a day by ``lateness``. Watermarks
-    need an instant, so the wall-clock value is read as a UTC instant: the
-    UTC-aligned day windows then are exactly the wall-clock days.
+    State is one small row per day and is kept, so an order counts however late it arrives.
     """
-    c = F.col("order_datetime")
-    event = F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
-                             F.second(c), F.lit("UTC"))
-    days = (stream.withColumn("_event", event).withWatermark("_event", lateness)
-            .groupBy(F.window("_event", "1 day").alias("w"),
-                     F.date_format(order_date("order_datetime"), "yyyy-MM-dd").alias("order_date")))
+    days = stream.groupBy(F.date_format(order_date("order_datetime"), "yyyy-MM-dd").alias("order_date"))
     agg = days.agg(
         F.count("order_id").alias("total_orders"),
         F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
@@ -81,7 +73,7 @@ def daily_sales(stream: DataFrame, lateness: str = "35 days") -> DataFrame:
 
 
 def start_daily_sales(spark: SparkSession, source: str, mart_path: str, checkpoint: str,
-                      lateness: str = "35 days", max_files_per_trigger: int | None = None,
+                      max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Keep a day-partitioned daily mart current from an order stream.
 
@@ -92,7 +84,7 @@ def start_daily_sales(spark: SparkSession, source: str, mart_path: str, checkpoi
     def merge_days(batch: DataFrame, epoch_id: int) -> None:
         partition_overwrite(batch, mart_path, "order_date")
 
-    writer = (daily_sales(read_order_stream(spark, source, max_files_per_trigger), lateness)
+    writer = (daily_sales(read_order_stream(spark, source, max_files_per_trigger))
               .writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(merge_days))
@@ -128,8 +120,9 @@ def start_batch_apply(spark: SparkSession, source: str, lake: Lake, checkpoint:
     """Apply arriving upsert batches to the lake's order store.
 
     Each micro-batch is staged (cutting its lineage), then replayed in batch
-    order by ``replay_into_store``, which skips batch ids its ledger already
-    records and records the new ones after their commit.
+    order by ``replay_into_store``, which skips batches its ledger already
+    records and records the new ones after their commit. A batch must arrive
+    whole in one micro-batch; a later part of it stops the stream with an error.
     """
     def apply(batch: DataFrame, epoch_id: int) -> None:
         rows = stage(batch, lake.staging(f"stream-batches-{epoch_id}"))
