@@ -314,7 +314,7 @@ def score_texts(docs: DataFrame, tree: Tree) -> DataFrame:
         columns = ["batch", "place", "doc_id", "held_out", *sums]
         texts, entries = group.loc[group.words.isna(), columns], group[group.words.notna()]
         if not len(entries):
-            return texts
+            return texts.reindex(columns=[*columns, *packed])
         words, node, of, n = _unpacked(*(entries[c] for c in names))
         batch = np.repeat(entries.batch.to_numpy(), [len(x) // 4 for x in entries.of])
         unique, word = np.unique(words, return_inverse=True)
@@ -323,16 +323,32 @@ def score_texts(docs: DataFrame, tree: Tree) -> DataFrame:
         places = np.where(of < 0, -1 - of, of)
         size = int(places.max()) + 1
         keys, at = np.unique(batch * size + places, return_inverse=True)
-        parts = pd.DataFrame({"batch": batches[keys // size], "place": keys % size, "n_tokens": 0.0,
-                              "n_known": np.bincount(at, counts > 0), "score": np.bincount(at, np.log10(p)),
-                              "base_score": np.bincount(at, np.log10(counts + 1.0) - log_all)})
-        return pd.concat([texts, parts.reindex(columns=columns)])
+        values = [(keys % size).astype(np.int32), np.bincount(at, counts > 0),
+                  np.bincount(at, np.log10(counts + 1.0) - log_all), np.bincount(at, np.log10(p))]
+        bounds = np.searchsorted(keys // size, np.arange(len(batches) + 1))
+        # One row for each batch of texts: a row for each text would repeat it in every bucket.
+        parts = pd.DataFrame([(b, *_packed(*(v[low:high] for v in values)))
+                              for b, low, high in zip(batches, bounds, bounds[1:])], columns=["batch", *packed])
+        return pd.concat([texts, parts]).reindex(columns=[*columns, *packed])
+
+    def added(group: pd.DataFrame) -> pd.DataFrame:
+        texts, parts = group[group.places.isna()].sort_values("place"), group[group.places.notna()]
+        result = texts[["doc_id", "held_out", *sums]].copy()
+        if len(parts):
+            places = np.concatenate([np.frombuffer(x, np.int32) for x in parts.places])
+            for total, part in zip(sums[1:], packed[1:]):
+                values = np.concatenate([np.frombuffer(x, np.float64) for x in parts[part]])
+                result[total] += np.bincount(places, values, len(texts))
+        return result
 
+    packed = ["places", "known_parts", "base_parts", "score_parts"]
     numbers = ", ".join(f"{c} double" for c in sums)
-    parts = docs.select("doc_id", "text", "held_out").mapInArrow(
-        dealt, "bucket long, batch long, " + ", ".join(f"{c} binary" for c in names)
-        + f", place long, doc_id {kind}, held_out boolean, {numbers}") \
-        .groupBy("bucket").applyInPandas(scored, f"batch long, place long, doc_id {kind}, held_out boolean, {numbers}")
-    return parts.groupBy("batch", "place").agg(
-        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"),
-        *[F.sum(c).cast("long" if c.startswith("n_") else "double").alias(c) for c in sums]).drop("batch", "place")
+    # Ids travel as strings: pandas would turn a column of long and null values into doubles.
+    text_columns = f"doc_id string, held_out boolean, {numbers}"
+    return docs.select(F.col("doc_id").cast("string"), "text", "held_out").mapInArrow(
+        dealt, "bucket long, batch long, " + ", ".join(f"{c} binary" for c in names) + f", place long, {text_columns}") \
+        .groupBy("bucket").applyInPandas(
+            scored, f"batch long, place long, {text_columns}, " + ", ".join(f"{c} binary" for c in packed)) \
+        .groupBy("batch").applyInPandas(added, text_columns) \
+        .select(F.col("doc_id").cast(kind), "held_out",
+                *[F.col(c).cast("long" if c.startswith("n_") else "double") for c in sums])
