@@ -111,10 +111,12 @@ def left_join_dimension(fact: DataFrame, dim: DataFrame, key: str, small: bool |
 
     salts = hot.select(
         key, F.least(F.ceil(F.col("_n") / F.lit(min_rows)), F.lit(max_salts)).cast("int").alias("_salts"))
+    # Salts follow from the row itself, so a task that runs again deals its rows alike.
+    row = F.xxhash64(*fact_cols)
     salted_fact = (
         fact.join(F.broadcast(salts), key, "left")
-        .withColumn("_salt", F.when(F.col(key).isNull(), F.floor(F.rand(7) * NULL_KEY_SALTS))
-                    .when(F.col("_salts").isNotNull(), F.floor(F.rand(11) * F.col("_salts")))
+        .withColumn("_salt", F.when(F.col(key).isNull(), F.pmod(row, F.lit(NULL_KEY_SALTS)))
+                    .when(F.col("_salts").isNotNull(), F.pmod(row, F.col("_salts")))
                     .otherwise(F.lit(0)).cast("int"))
         .drop("_salts"))
     salted_dim = (

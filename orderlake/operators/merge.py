@@ -149,8 +149,10 @@ def upsert(orders: DataFrame, batch: Batch, start_after: int | None = None) -> D
 
 # --- many batches at once -------------------------------------------------------
 
+# Ids pass through pandas as strings: beside a NULL it would turn them into doubles.
+_ID_COLUMNS = ("id", "customer_id", "campaign_id", "product_id")
 _FOLD_SCHEMA = T.StructType(
-    [*ORDERS.fields,
+    [*(T.StructField(f.name, T.StringType()) if f.name in _ID_COLUMNS else f for f in ORDERS.fields),
      T.StructField("_mult", T.LongType()),
      T.StructField("_ins_batch", T.LongType()),
      T.StructField("_ins_ts", T.TimestampNTZType()),
@@ -158,7 +160,7 @@ _FOLD_SCHEMA = T.StructType(
      T.StructField("_changed", T.BooleanType())])
 
 _FOLD_COLUMNS = [f.name for f in _FOLD_SCHEMA.fields]
-_INT_COLUMNS = ("id", "customer_id", "campaign_id", "product_id", "quantity", "_mult", "_ins_batch")
+_INT_COLUMNS = ("quantity", "_mult", "_ins_batch")
 
 
 def _value(v):
@@ -261,9 +263,11 @@ def replay_batches(orders: DataFrame, batches: DataFrame, start_after: int | Non
         F.lit(1).cast("long").alias("mult"), "batch_id", "window_start", "window_end")
     # Rows are clustered by key (stored rows first, then batches in order) and
     # each partition replays its keys in one pass over Arrow batches.
-    clustered = (stored_side.unionByName(batch_side).repartition("order_id")
+    clustered = (stored_side.unionByName(batch_side).withColumns({c: F.col(c).cast("string") for c in _ID_COLUMNS})
+                 .repartition("order_id")
                  .sortWithinPartitions("order_id", "phase", "batch_id"))
-    folded = clustered.mapInPandas(fold_partitions, _FOLD_SCHEMA)
+    folded = clustered.mapInPandas(fold_partitions, _FOLD_SCHEMA).withColumns(
+        {c: F.col(c).cast(ORDERS[c].dataType) for c in _ID_COLUMNS})
     # The replayed keys are read several times below (ids, offsets, output):
     # a reliable checkpoint runs the replay once and cuts the lineage.
     checkpoint_root(orders.sparkSession)

@@ -22,10 +22,11 @@ from orderlake.operators.joins import broadcast_if_small
 from orderlake.operators.quality import with_batch_validity
 from orderlake.schemas import (CAMPAIGNS, CUSTOMERS, ENRICHED, MART_NAMES, MART_SERVING_TYPES, ORDER_COLUMNS,
                                ORDERS, PRODUCTS, RAW_ORDERS, SERVING_DECIMAL)
-from orderlake.sources.lake import (Lake, partition_overwrite, read_dataset, snapshot_overwrite, stage,
-                                    truncate_partitions)
+from orderlake.sources.lake import (Lake, partition_overwrite, read_dataset, replace_partitions,
+                                    snapshot_overwrite, stage, truncate_partitions)
 
 DIMENSION_SCHEMAS = {"customer": CUSTOMERS, "campaign": CAMPAIGNS, "product": PRODUCTS}
+_WIDE_DATA = T.StructType([f for f in ENRICHED.fields if f.name != "order_date"])
 
 
 # --- the operational order table ---------------------------------------------
@@ -57,8 +58,46 @@ def stored_max_id(spark: SparkSession, lake: Lake) -> int:
     return read_order_store(spark, lake).agg(F.max("id")).first()[0] or 0
 
 
+BATCH_LEDGER = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("contents", T.StringType())])
+_CHANGES = T.StructType([
+    T.StructField("content", T.StringType()), T.StructField("days", T.ArrayType(T.DateType())),
+    T.StructField("max_id", T.LongType()), T.StructField("batches", T.StringType())])
+_FINISHED = T.StructType([T.StructField("content", T.StringType())])
+
+
+def commit_change(spark: SparkSession, lake: Lake, content: str, days: list[dt.date], max_id: int,
+                  batches: str | None = None) -> None:
+    """Make the order store's ``days`` hold the rows staged in ``content``, as one change.
+
+    Writing the change to ``ledger/changes`` commits it. The day folders, the largest id and the
+    ledger of batches (staged in ``batches``) follow; if the job stops among these steps, the next
+    one that opens the store finishes them.
+    """
+    spark.createDataFrame([(content, days, int(max_id), batches)], _CHANGES).coalesce(1).write.mode("append").parquet(
+        lake.ledger("changes"))
+    finish_changes(spark, lake)
+
+
+def finish_changes(spark: SparkSession, lake: Lake) -> None:
+    """Carry out committed changes of the order store that a stopped job left unfinished.
+
+    Every step replaces whole days or values, so repeating one does no harm.
+    """
+    finished = read_dataset(spark, lake.ledger("changes_finished"), _FINISHED)
+    for change in read_dataset(spark, lake.ledger("changes"), _CHANGES).join(finished, "content", "left_anti").collect():
+        if change.days:
+            rows = spark.read.schema(RAW_ORDERS).parquet(change.content).where(F.col("order_date").isin(change.days))
+            replace_partitions(rows, lake.source_orders, ORDERS, change.days)
+        record_max_id(spark, lake, change.max_id)
+        if change.batches:
+            spark.read.schema(BATCH_LEDGER).parquet(change.batches).write.mode("append").parquet(lake.ledger("batches"))
+        spark.createDataFrame([(change.content,)], _FINISHED).coalesce(1).write.mode("append").parquet(
+            lake.ledger("changes_finished"))
+
+
 def read_order_store(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The order store with its day column ``order_date``."""
+    """The order store with its day column ``order_date``, after finishing what a stopped job left."""
+    finish_changes(spark, lake)
     return read_dataset(spark, lake.source_orders, RAW_ORDERS)
 
 
@@ -73,8 +112,8 @@ def upsert_order_store(spark: SparkSession, lake: Lake, batch: G.Batch) -> Upser
     """Apply one batch to the order store, rewriting only the days it changes.
 
     Invalid batch rows go to ``quarantine/batch_rows``. The new content of the
-    window is staged first; the store is replaced day by day only after the
-    staged write succeeded, so a failure leaves the store intact. Only days
+    window is staged first and then committed as one change, so a stopped job
+    leaves either the old table or the new one. Only days
     that lose, gain or change a row are rewritten; a day whose last order
     moved to another day is emptied. Applying the same batch again changes
     nothing.
@@ -89,20 +128,12 @@ def upsert_order_store(spark: SparkSession, lake: Lake, batch: G.Batch) -> Upser
     updated = G.update_window_rows(window_rows, batch)
     new = (G.inserts(batch, window_rows.select(*ORDER_COLUMNS), start_after)
            .withColumn("_old_day", F.lit(None).cast("date")).withColumn("_matched", F.lit(True)))
-    staged = stage(updated.unionByName(new).withColumn("order_date", order_date("order_datetime")),
-                   lake.staging("upsert"))
+    content = lake.staging("upsert")
+    staged = stage(updated.unionByName(new).withColumn("order_date", order_date("order_datetime")), content)
     touched = staged.where("_matched").select("_old_day", "order_date").distinct().collect()
     days = sorted({d for r in touched for d in (r._old_day, r.order_date) if d is not None})
     if days:
-        content = staged.where(F.col("order_date").isin(days)).select(*RAW_ORDERS.fieldNames())
-        partition_overwrite(content, lake.source_orders)
-        present = {r.order_date for r in content.select("order_date").distinct().collect()}
-        emptied = [d for d in days if d not in present]
-        if emptied:
-            truncate_partitions(spark, lake.source_orders, ORDERS, "order_date", emptied)
-        top = staged.agg(F.max("id")).first()[0]
-        if top is not None and top > start_after:
-            record_max_id(spark, lake, top)
+        commit_change(spark, lake, content, days, max(start_after, staged.agg(F.max("id")).first()[0] or 0))
     return UpsertResult(read_order_store(spark, lake), days, invalid)
 
 
@@ -175,11 +206,15 @@ def enrich_all(spark: SparkSession, lake: Lake) -> DataFrame:
     """Rebuild ``transform/order`` for all days against the current snapshots.
 
     Every day is replaced, so a changed dimension attribute restates history.
+    The old days stay readable until all new ones are written.
     """
-    wide = _wide_from_raw(spark, lake, read_dataset(spark, lake.raw_orders, RAW_ORDERS))
-    (wide.hint("rebalance", "order_date").sortWithinPartitions("order_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .option("maxRecordsPerFile", 5_000_000).partitionBy("order_date").parquet(lake.wide_orders))
+    raw = read_dataset(spark, lake.raw_orders, RAW_ORDERS)
+    wide = _wide_from_raw(spark, lake, raw)
+    partition_overwrite(wide, lake.wide_orders)
+    # Enrichment keeps every order, so only days without raw orders are left over.
+    days = lambda df: df.select("order_date").distinct()
+    gone = days(read_wide(spark, lake)).join(days(raw), "order_date", "left_anti").collect()
+    truncate_partitions(spark, lake.wide_orders, _WIDE_DATA, "order_date", [r.order_date for r in gone])
     return read_wide(spark, lake)
 
 
@@ -198,10 +233,7 @@ def enrich_days(spark: SparkSession, lake: Lake, start: str | dt.date, end: str
 def refresh_raw_days(spark: SparkSession, lake: Lake, days: list[dt.date]) -> None:
     """Copy the listed days from the order store to ``raw/order``; days without orders are emptied."""
     fresh = read_order_store(spark, lake).where(F.col("order_date").isin(days)).select(*RAW_ORDERS.fieldNames())
-    partition_overwrite(fresh, lake.raw_orders)
-    present = {r.order_date for r in fresh.select("order_date").distinct().collect()}
-    if emptied := [d for d in days if d not in present]:
-        truncate_partitions(spark, lake.raw_orders, ORDERS, "order_date", emptied)
+    replace_partitions(fresh, lake.raw_orders, ORDERS, days)
 
 
 def enrich_listed_days(spark: SparkSession, lake: Lake, days: list[dt.date]) -> None:
@@ -211,12 +243,7 @@ def enrich_listed_days(spark: SparkSession, lake: Lake, days: list[dt.date]) ->
     raw = read_dataset(spark, lake.raw_orders, RAW_ORDERS).where(F.col("order_date").isin(days))
     wide = _wide_from_raw(spark, lake, raw)
     staged = stage(wide, lake.staging("enrich-days"))
-    partition_overwrite(staged, lake.wide_orders)
-    present = {r.order_date for r in staged.select("order_date").distinct().collect()}
-    emptied = [d for d in days if d not in present]
-    if emptied:
-        data_schema = T.StructType([f for f in ENRICHED.fields if f.name != "order_date"])
-        truncate_partitions(spark, lake.wide_orders, data_schema, "order_date", emptied)
+    replace_partitions(staged, lake.wide_orders, _WIDE_DATA, days)
 
 
 # --- marts ------------------------------------------------------------------------
@@ -375,9 +402,6 @@ def order_span(orders: DataFrame) -> tuple[dt.date, dt.date]:
     return r.s, r.e
 
 
-BATCH_LEDGER = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("contents", T.StringType())])
-
-
 def _batch_contents(batches: DataFrame) -> DataFrame:
     """``batch_id, contents``: a digest of each batch's rows, whatever their order."""
     row = F.xxhash64(*sorted(batches.columns))
@@ -388,12 +412,13 @@ def _batch_contents(batches: DataFrame) -> DataFrame:
 def replay_into_store(spark: SparkSession, lake: Lake, batches: DataFrame) -> DataFrame:
     """Apply every batch not yet committed to the order store, in batch order.
 
-    Committed batch ids are recorded in ``ledger/batches`` after each commit,
+    Committed batch ids are recorded in ``ledger/batches`` as part of the commit,
     so a rerun after a stop resumes with the uncommitted batches and never
     applies a batch twice. A committed batch that comes with other rows than
     before, such as a part that arrived late, fails the job before anything is
     written. Invalid rows of each batch are quarantined.
     """
+    finish_changes(spark, lake)
     done = read_dataset(spark, lake.ledger("batches"), BATCH_LEDGER).distinct()
     changed = _batch_contents(batches).join(done.withColumnRenamed("contents", "_committed"), "batch_id") \
         .where(~F.col("contents").eqNullSafe(F.col("_committed"))).select("batch_id").take(5)
@@ -417,16 +442,9 @@ def replay_into_store(spark: SparkSession, lake: Lake, batches: DataFrame) -> Da
     changed = stage(replayed.where("_changed"), lake.staging("replay-changed"))
     days = sorted({d for r in changed.select("_old_day", "order_date").distinct().collect()
                    for d in (r._old_day, r.order_date) if d is not None})
+    content, applied = lake.staging("replay-days"), lake.staging("replay-batches")
     if days:
-        content = stage(replayed.where(F.col("order_date").isin(days)).select(*RAW_ORDERS.fieldNames()),
-                        lake.staging("replay-days"))
-        partition_overwrite(content, lake.source_orders)
-        present = {r.order_date for r in content.select("order_date").distinct().collect()}
-        emptied = [d for d in days if d not in present]
-        if emptied:
-            truncate_partitions(spark, lake.source_orders, ORDERS, "order_date", emptied)
-    top = changed.agg(F.max("id")).first()[0]
-    if top is not None and top > start_after:
-        record_max_id(spark, lake, top)
-    _batch_contents(pending).coalesce(1).write.mode("append").parquet(lake.ledger("batches"))
+        stage(replayed.where(F.col("order_date").isin(days)).select(*RAW_ORDERS.fieldNames()), content)
+    stage(_batch_contents(pending).coalesce(1), applied)
+    commit_change(spark, lake, content, days, max(start_after, changed.agg(F.max("id")).first()[0] or 0), applied)
     return read_order_store(spark, lake).select(*ORDER_COLUMNS)

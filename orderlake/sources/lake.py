@@ -3,16 +3,16 @@
 Layout under a lake root (any Hadoop file system URI)::
 
     raw/order/order_date=YYYY-MM-DD/     orders, one folder per calendar day
-    raw/customer, raw/campaign, raw/product   full dimension snapshots
+    raw/<dimension>/snapshot=current/    full snapshots of customer, campaign, product
     transform/order/order_date=.../      the wide enriched table
-    refine/<mart>/                       the four marts
+    refine/<mart>/snapshot=current/      the four marts
     source/orders/order_date=.../        the operational order table
     quarantine/<name>/                   rows held back, with reasons
     staging/<run>/                       staged copies, kept until a commit
     ledger/<name>/                       commit records of multi-step jobs
 
-Writers never overwrite a folder that the same plan reads: new content is
-staged first, and only then replaces the old.
+Old files go only after the new content is written in full. One job at a time
+may write to a lake.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DIMENSIONS = ("customer", "campaign", "product")
+CURRENT = "snapshot=current"
 
 
 @dataclass(frozen=True)
@@ -40,14 +41,14 @@ class Lake:
         return self.path("raw", "order")
 
     def raw_dimension(self, name: str) -> str:
-        return self.path("raw", name)
+        return self.path("raw", name, CURRENT)
 
     @property
     def wide_orders(self) -> str:
         return self.path("transform", "order")
 
     def mart(self, name: str) -> str:
-        return self.path("refine", name)
+        return self.path("refine", name, CURRENT)
 
     @property
     def source_orders(self) -> str:
@@ -80,16 +81,22 @@ def read_dataset(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 
 def snapshot_overwrite(df: DataFrame, path: str) -> None:
-    """Replace a whole dataset with ``df``.
+    """Replace the whole snapshot in ``path``, a folder named ``column=value``, with ``df``.
 
-    The new content is written to a staged copy first; the old files are
-    replaced only after that write has succeeded, so a failed job leaves the
-    previous snapshot readable. The staged copy is kept next to the dataset.
+    The snapshot is one partition of its parent folder, and a dynamic overwrite
+    swaps a partition only once all its new files are written. A failed job
+    leaves the previous rows readable, and ``df`` may itself read them.
     """
-    staged = f"{path.rstrip('/')}.staged-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(staged)
-    spark = df.sparkSession
-    spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").parquet(path)
+    parent, _, folder = path.rstrip("/").rpartition("/")
+    column, equals, value = folder.partition("=")
+    if not equals:
+        raise ValueError(f"a snapshot folder is named column=value, not {folder}")
+    written = Observation()
+    (df.observe(written, F.count(F.lit(1)).alias("rows")).withColumn(column, F.lit(value))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(parent))
+    if not written.get["rows"]:
+        # Without rows there is no partition to swap.
+        df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def partition_overwrite(df: DataFrame, path: str, partition_col: str = "order_date",
@@ -123,6 +130,14 @@ def truncate_partitions(spark: SparkSession, path: str, data_schema: T.StructTyp
         empty.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={v}")
 
 
+def replace_partitions(df: DataFrame, path: str, data_schema: T.StructType, values: list,
+                       partition_col: str = "order_date") -> None:
+    """Make the listed partitions hold exactly the rows of ``df``; those without rows are emptied."""
+    partition_overwrite(df, path, partition_col)
+    present = {r[0] for r in df.select(partition_col).distinct().collect()}
+    truncate_partitions(df.sparkSession, path, data_schema, partition_col, [v for v in values if v not in present])
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return it read back, cutting its lineage."""
     df.write.mode("overwrite").parquet(path)

@@ -6,10 +6,13 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderlake.operators.merge import Batch
 from orderlake.operators.prepare import lookup_price
 from orderlake.plans import jobs as J
 from orderlake.schemas import ORDER_BATCHES, ORDERS
+from orderlake.sources import lake as L
 from orderlake.sources.lake import Lake
 from orderlake.streaming.orders import read_daily_mart, start_daily_sales
 
@@ -53,3 +56,46 @@ def test_unknown_product_fails_even_when_counted(spark):
     products = spark.createDataFrame([(1, Decimal("2.00"))], "id long, price decimal(10,2)")
     with pytest.raises(Exception, match="unknown product_id 7"):
         lookup_price(drafts, products).count()
+
+
+@pytest.mark.parametrize("module, step", [(L, "partition_overwrite"), (L, "truncate_partitions"), (J, "record_max_id")])
+def test_stopped_upsert_is_finished_by_the_next_job(spark, workdir, monkeypatch, module, step):
+    lake, days = Lake(workdir), (dt.date(2024, 1, 1), dt.date(2024, 3, 31))
+    stored = [order(ORDERS, id=4), order(ORDERS, id=5, order_id="ORD20240102-000001", order_datetime=dt.datetime(2024, 1, 2))]
+    J.load_order_store(spark.createDataFrame(stored, ORDERS), lake)
+    rows = [order(ORDER_BATCHES, order_datetime=dt.datetime(2024, 1, 3)),
+            order(ORDER_BATCHES, order_id="ORD20240104-000001", order_datetime=dt.datetime(2024, 1, 4))]
+    batch = Batch(spark.createDataFrame(rows, ORDER_BATCHES), *days, 1)
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(module, step, stop)
+        J.upsert_order_store(spark, lake, batch)
+    for _ in range(2):
+        found = sorted((r.id, r.order_date.day) for r in J.read_order_store(spark, lake).collect())
+        assert found == [(4, 3), (5, 2), (6, 4)]
+        assert J.stored_max_id(spark, lake) == 6
+        J.upsert_order_store(spark, lake, batch)
+
+
+def test_replay_keeps_large_ids(spark, workdir):
+    lake, large = Lake(workdir), 2**53 + 1
+    J.load_order_store(spark.createDataFrame([order(ORDERS, id=large, customer_id=large)], ORDERS), lake)
+    rows = [order(ORDER_BATCHES, quantity=3), order(ORDER_BATCHES, order_id="ORD20240101-000002", campaign_id=large)]
+    replayed = J.replay_into_store(spark, lake, spark.createDataFrame(rows, ORDER_BATCHES)).collect()
+    assert sorted((r.id, r.customer_id, r.campaign_id, r.quantity) for r in replayed) == \
+        [(large, large, None, 3), (large + 1, 1, large, 1)]
+
+
+def test_failed_snapshot_write_keeps_the_old_rows(spark, workdir):
+    path = Lake(workdir).raw_dimension("campaign")
+    read = lambda: [r.id for r in spark.read.schema("id long").parquet(path).collect()]
+    L.snapshot_overwrite(spark.range(2), path)
+    with pytest.raises(Exception, match="stopped"):
+        L.snapshot_overwrite(spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(
+            F.raise_error(F.lit("stopped")).cast("long")).alias("id")), path)
+    assert sorted(read()) == [0, 1]
+    L.snapshot_overwrite(spark.range(0), path)
+    assert read() == []
