@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import order_date, order_time
-from orderlake.operators.joins import left_join_dimension, small_tables
+from orderlake.operators.joins import left_join_dimension
 from orderlake.schemas import ENRICHED_COLUMNS
 
 CUSTOMER_ATTRIBUTES = ["country", "age", "job"]
@@ -27,22 +27,22 @@ def lookup_projection(dim: DataFrame, key: str, attributes: list[str], dim_key:
     return dim.select(F.col(dim_key).alias(key), *[F.col(c) for c in attributes])
 
 
-def join_customers(orders: DataFrame, customers: DataFrame, small: bool | None = None) -> DataFrame:
+def join_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders plus country, age and job of their customer."""
     return left_join_dimension(orders, lookup_projection(customers, "customer_id", CUSTOMER_ATTRIBUTES),
-                               "customer_id", small=small)
+                               "customer_id")
 
 
-def join_campaigns(orders: DataFrame, campaigns: DataFrame, small: bool | None = None) -> DataFrame:
+def join_campaigns(orders: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Orders plus campaign_type and platform of their campaign."""
     return left_join_dimension(orders, lookup_projection(campaigns, "campaign_id", CAMPAIGN_ATTRIBUTES),
-                               "campaign_id", small=small)
+                               "campaign_id")
 
 
-def join_products(orders: DataFrame, products: DataFrame, small: bool | None = None) -> DataFrame:
+def join_products(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders plus product_name, product_category and list price."""
     return left_join_dimension(orders, lookup_projection(products, "product_id", PRODUCT_ATTRIBUTES),
-                               "product_id", small=small)
+                               "product_id")
 
 
 def enriched_projection(joined: DataFrame) -> DataFrame:
@@ -62,13 +62,11 @@ def enrich_orders(orders: DataFrame, customers: DataFrame, campaigns: DataFrame,
                   products: DataFrame) -> DataFrame:
     """The wide enriched order table.
 
-    The two catalogue dimensions are joined first, where a proven-small side
-    is broadcast and the fact is not shuffled at all; the customer join,
-    whose dimension grows with the business, comes last.
+    The two catalogue dimensions, which are small enough to broadcast, are
+    joined first; the customer join, whose dimension grows with the business,
+    comes last.
     """
     narrowed = orders.select("order_id", "order_datetime", "quantity", "gross_price", "discount",
                              "net_price", "customer_id", "campaign_id", "product_id")
-    small = small_tables({"customer": customers, "campaign": campaigns, "product": products})
-    joined = join_products(join_campaigns(narrowed, campaigns, small["campaign"]), products, small["product"])
-    joined = join_customers(joined, customers, small["customer"])
-    return enriched_projection(joined)
+    joined = join_products(join_campaigns(narrowed, campaigns), products)
+    return enriched_projection(join_customers(joined, customers))

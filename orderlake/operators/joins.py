@@ -1,129 +1,26 @@
-"""Join helpers that stay fast when a dimension is large or a key is hot.
+"""Joins of orders to their dimensions.
 
-A dimension is broadcast only after a bounded count proves it small. Otherwise
-the join shuffles, and keys that hold a large share of the fact rows (a guest
-checkout account, NULL references) are salted: their fact rows are spread over
-several tasks and the matching dimension rows are copied to each of them. Every
-fact row still meets every matching dimension row, so results are exact.
+These are plain equality joins. Adaptive execution broadcasts a side that it has
+measured to be small and splits the partitions of hot keys, such as a guest
+account or NULL references, over several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-BROADCAST_MAX_ROWS_CONF = "orderlake.join.broadcastMaxRows"
-HOT_KEY_MIN_ROWS_CONF = "orderlake.join.hotKeyMinRows"
-HOT_KEY_MAX_KEYS_CONF = "orderlake.join.hotKeyMaxKeys"
-MAX_SALTS_CONF = "orderlake.join.maxSalts"
-
-DEFAULT_BROADCAST_MAX_ROWS = 500_000
-DEFAULT_HOT_KEY_MIN_ROWS = 2_000_000
-DEFAULT_HOT_KEY_MAX_KEYS = 200_000
-DEFAULT_MAX_SALTS = 4096
-# NULL keys never match, but a shuffle join still sends them all to one task.
-NULL_KEY_SALTS = 64
-
-
-def _conf_int(spark: SparkSession, key: str, default: int) -> int:
-    return int(spark.conf.get(key, str(default)))
-
-
-def broadcast_max_rows(spark: SparkSession) -> int:
-    return _conf_int(spark, BROADCAST_MAX_ROWS_CONF, DEFAULT_BROADCAST_MAX_ROWS)
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap however large
-    the input is.
-    """
-    if max_rows < 0:
-        return False
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_tables(tables: dict[str, DataFrame], max_rows: int | None = None) -> dict[str, bool]:
-    """For each named table, whether it has at most ``max_rows`` rows.
+from functools import reduce
 
-    All bounded counts run as one Spark job, so checking the three dimensions
-    of a report costs one job instead of three.
-    """
-    if not tables:
-        return {}
-    spark = next(iter(tables.values())).sparkSession
-    limit = broadcast_max_rows(spark) if max_rows is None else max_rows
-    if limit < 0:
-        return {name: False for name in tables}
-    parts = [df.limit(limit + 1).select(F.lit(name).alias("_t")) for name, df in tables.items()]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    counts = {r["_t"]: r["_n"] for r in stacked.groupBy("_t").agg(F.count(F.lit(1)).alias("_n")).collect()}
-    return {name: counts.get(name, 0) <= limit for name in tables}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when a bounded count proves it small."""
-    limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
-    return F.broadcast(df) if has_at_most(df, limit) else df
-
-
-def hot_keys(fact: DataFrame, key: str, min_rows: int) -> DataFrame:
-    """Keys holding at least ``min_rows`` fact rows, with their row count ``_n``.
-
-    Partial aggregation reduces every task to one row per key before the
-    shuffle, so a hot key costs nothing here. There are at most
-    ``rows(fact) / min_rows`` such keys.
-    """
-    return (fact.where(F.col(key).isNotNull())
-            .groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= min_rows))
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def left_join_dimension(fact: DataFrame, dim: DataFrame, key: str, small: bool | None = None) -> DataFrame:
-    """``fact LEFT JOIN dim USING (key)``, robust to size and skew.
+def left_join_dimension(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """``fact LEFT JOIN dim USING (key)``: the fact columns, then the dimension's other columns.
 
-    ``dim`` must already name its key ``key`` (see ``lookup_projection``). The
-    output has the fact columns followed by the dimension's other columns. A
+    ``dim`` must already name its key ``key`` (see ``lookup_projection``). A
     dimension key that occurs twice yields two rows per fact row, as SQL does.
-    ``small`` passes the outcome of a size check already made by the caller.
     """
-    spark = fact.sparkSession
-    fact_cols = fact.columns
-    dim_cols = [c for c in dim.columns if c != key]
-    out_cols = [F.col(c) for c in fact_cols] + [F.col(c) for c in dim_cols]
-
-    if small is None:
-        small = has_at_most(dim, broadcast_max_rows(spark))
-    if small:
-        return fact.join(F.broadcast(dim), key, "left").select(*out_cols)
-
-    min_rows = _conf_int(spark, HOT_KEY_MIN_ROWS_CONF, DEFAULT_HOT_KEY_MIN_ROWS)
-    max_keys = _conf_int(spark, HOT_KEY_MAX_KEYS_CONF, DEFAULT_HOT_KEY_MAX_KEYS)
-    max_salts = _conf_int(spark, MAX_SALTS_CONF, DEFAULT_MAX_SALTS)
-    hot = hot_keys(fact, key, min_rows)
-    if not has_at_most(hot, max_keys):
-        # Too many hot keys to ship to every task: leave the split of skewed
-        # partitions to adaptive execution.
-        return fact.join(dim, key, "left").select(*out_cols)
-
-    salts = hot.select(
-        key, F.least(F.ceil(F.col("_n") / F.lit(min_rows)), F.lit(max_salts)).cast("int").alias("_salts"))
-    # Salts follow from the row itself, so a task that runs again deals its rows alike.
-    row = F.xxhash64(*fact_cols)
-    salted_fact = (
-        fact.join(F.broadcast(salts), key, "left")
-        .withColumn("_salt", F.when(F.col(key).isNull(), F.pmod(row, F.lit(NULL_KEY_SALTS)))
-                    .when(F.col("_salts").isNotNull(), F.pmod(row, F.col("_salts")))
-                    .otherwise(F.lit(0)).cast("int"))
-        .drop("_salts"))
-    salted_dim = (
-        dim.join(F.broadcast(salts), key, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
-        .drop("_salts"))
-    return salted_fact.join(salted_dim, [key, "_salt"], "left").select(*out_cols)
+    columns = [*fact.columns, *(c for c in dim.columns if c != key)]
+    return fact.join(dim, key, "left").select(*columns)
 
 
 def repeated_key_weights(dim: DataFrame, key: str, weight: str) -> DataFrame:
@@ -138,25 +35,13 @@ def repeated_key_weights(dim: DataFrame, key: str, weight: str) -> DataFrame:
             .where(F.col(weight) > 1))
 
 
-def with_join_weight(fact: DataFrame, dims: list[tuple], weight: str = "_w") -> DataFrame:
+def with_join_weight(fact: DataFrame, dims: list[tuple[DataFrame, str, str]], weight: str = "_w") -> DataFrame:
     """Add column ``weight``: how many rows each fact row becomes after left
-    joins to every ``(dim, fact_key, dim_key)`` in ``dims``.
-
-    A fourth element ``small`` may pass a size check already made for the
-    dimension (see ``small_tables``).
-    """
+    joins to every ``(dim, fact_key, dim_key)`` in ``dims``."""
     out = fact
-    factors = []
-    for i, spec in enumerate(dims):
-        dim, fact_key, dim_key = spec[:3]
-        dim_small = spec[3] if len(spec) > 3 else has_at_most(dim, broadcast_max_rows(fact.sparkSession))
-        wname = f"_w{i}"
-        reps = repeated_key_weights(dim.select(F.col(dim_key).alias(fact_key)), fact_key, wname)
-        # The repeated keys are a subset of the dimension: if the dimension is
-        # proven small, so are they; otherwise they are checked themselves.
-        out = left_join_dimension(out, reps, fact_key, small=True if dim_small else None)
-        factors.append(F.coalesce(F.col(wname), F.lit(1)).cast("long"))
-    total = F.lit(1).cast("long")
-    for f in factors:
-        total = total * f
-    return out.withColumn(weight, total).drop(*[f"_w{i}" for i in range(len(dims))])
+    names = [f"_w{i}" for i in range(len(dims))]
+    for name, (dim, fact_key, dim_key) in zip(names, dims):
+        repeated = repeated_key_weights(dim.select(F.col(dim_key).alias(fact_key)), fact_key, name)
+        out = left_join_dimension(out, repeated, fact_key)
+    total = reduce(lambda a, b: a * b, [F.coalesce(F.col(n), F.lit(1)) for n in names], F.lit(1).cast("long"))
+    return out.withColumn(weight, total).drop(*names)

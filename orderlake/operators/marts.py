@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import day_label
+from orderlake.functions.dates import day_label, order_date
 from orderlake.operators.enrich import lookup_projection
-from orderlake.operators.joins import left_join_dimension, small_tables, with_join_weight
+from orderlake.operators.joins import left_join_dimension, with_join_weight
 from orderlake.schemas import AVG_EXACT, MONEY_SUM
 
 PRODUCT_KEYS = ["product_category", "product_name"]
@@ -37,6 +37,22 @@ def _avg_order_value(total_spent: Column, total_orders: Column) -> Column:
 
 # --- marts over the wide table ---------------------------------------------
 
+def sales_totals(enriched: DataFrame) -> DataFrame:
+    """The wide table's orders added up per day, product and campaign labels.
+
+    ``orders`` counts them. The product, campaign and daily marts take these few
+    rows in place of the wide table.
+    """
+    day = order_date("order_datetime").cast("timestamp_ntz").alias("order_datetime")
+    return enriched.groupBy(day, *PRODUCT_KEYS, *CAMPAIGN_KEYS).agg(
+        F.count("order_id").alias("orders"), F.sum("quantity").alias("quantity"),
+        *[_money_sum(c).alias(c) for c in ("gross_price", "discount", "net_price")])
+
+
+def _order_count(rows: DataFrame) -> Column:
+    return F.sum("orders") if "orders" in rows.columns else F.count("order_id")
+
+
 def sales_by_product_of(enriched: DataFrame) -> DataFrame:
     """Quantity and revenue per product category and name."""
     return enriched.groupBy(*PRODUCT_KEYS).agg(
@@ -50,7 +66,7 @@ def sales_by_product_of(enriched: DataFrame) -> DataFrame:
 def sales_by_campaign_of(enriched: DataFrame) -> DataFrame:
     """Order count and revenue per campaign type and platform."""
     return enriched.groupBy(*CAMPAIGN_KEYS).agg(
-        F.count("order_id").alias("total_orders"),
+        _order_count(enriched).alias("total_orders"),
         _money_sum("gross_price").alias("total_gross_revenue"),
         _money_sum("discount").alias("total_discount"),
         _money_sum("net_price").alias("total_net_revenue"),
@@ -72,7 +88,7 @@ def customer_purchase_behavior_of(enriched: DataFrame) -> DataFrame:
 def daily_sales_summary_of(enriched: DataFrame) -> DataFrame:
     """Orders, quantity and revenue per calendar day, the day as text."""
     return enriched.groupBy(day_label("order_datetime").alias("order_date")).agg(
-        F.count("order_id").alias("total_orders"),
+        _order_count(enriched).alias("total_orders"),
         F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
         _money_sum("gross_price").alias("total_gross_revenue"),
         _money_sum("discount").alias("total_discount"),
@@ -82,14 +98,6 @@ def daily_sales_summary_of(enriched: DataFrame) -> DataFrame:
 
 # --- the same marts straight from the source tables -------------------------
 
-def _weighted(orders: DataFrame, dims: list[tuple[DataFrame, str, bool]]) -> DataFrame:
-    return with_join_weight(orders, [(d, fk, "id", small) for d, fk, small in dims])
-
-
-def _sizes(customers: DataFrame, campaigns: DataFrame, products: DataFrame) -> dict[str, bool]:
-    return small_tables({"customer": customers, "campaign": campaigns, "product": products})
-
-
 def _wsum(c: str) -> Column:
     return F.sum(F.col(c) * F.col("_w"))
 
@@ -103,13 +111,12 @@ def sales_by_product_from_sources(orders: DataFrame, customers: DataFrame, campa
     """``sales_by_product_of(enrich_orders(...))`` without the wide table."""
     o = orders.select("customer_id", "campaign_id", "product_id", "quantity", "gross_price", "discount",
                       "net_price")
-    small = _sizes(customers, campaigns, products)
-    per_product = _weighted(o, [(customers, "customer_id", small["customer"]),
-                                (campaigns, "campaign_id", small["campaign"])]).groupBy("product_id").agg(
+    per_product = with_join_weight(
+        o, [(customers, "customer_id", "id"), (campaigns, "campaign_id", "id")]).groupBy("product_id").agg(
         _wsum("quantity").alias("q"), _wsum("gross_price").alias("g"),
         _wsum("discount").alias("d"), _wsum("net_price").alias("n"))
     labelled = left_join_dimension(per_product, lookup_projection(products, "product_id", PRODUCT_KEYS),
-                                   "product_id", small=small["product"])
+                                   "product_id")
     return labelled.groupBy(*PRODUCT_KEYS).agg(
         F.sum("q").cast("bigint").alias("total_quantity_sold"),
         _money_sum("g").alias("total_gross_revenue"),
@@ -123,13 +130,12 @@ def sales_by_campaign_from_sources(orders: DataFrame, customers: DataFrame, camp
     """``sales_by_campaign_of(enrich_orders(...))`` without the wide table."""
     o = orders.select("order_id", "customer_id", "campaign_id", "product_id", "gross_price", "discount",
                       "net_price")
-    small = _sizes(customers, campaigns, products)
-    per_campaign = _weighted(o, [(customers, "customer_id", small["customer"]),
-                                 (products, "product_id", small["product"])]).groupBy("campaign_id").agg(
+    per_campaign = with_join_weight(
+        o, [(customers, "customer_id", "id"), (products, "product_id", "id")]).groupBy("campaign_id").agg(
         _wcount("order_id").alias("c"), _wsum("gross_price").alias("g"),
         _wsum("discount").alias("d"), _wsum("net_price").alias("n"))
     labelled = left_join_dimension(per_campaign, lookup_projection(campaigns, "campaign_id", CAMPAIGN_KEYS),
-                                   "campaign_id", small=small["campaign"])
+                                   "campaign_id")
     return labelled.groupBy(*CAMPAIGN_KEYS).agg(
         F.sum("c").cast("bigint").alias("total_orders"),
         _money_sum("g").alias("total_gross_revenue"),
@@ -144,14 +150,13 @@ def customer_purchase_behavior_from_sources(orders: DataFrame, customers: DataFr
     table. Orders collapse to one row per customer id before the customer
     join, so a customer holding a large share of orders is no hot spot."""
     o = orders.select("order_id", "order_datetime", "customer_id", "campaign_id", "product_id", "net_price")
-    small = _sizes(customers, campaigns, products)
-    per_customer = _weighted(o, [(campaigns, "campaign_id", small["campaign"]),
-                                 (products, "product_id", small["product"])]).groupBy("customer_id").agg(
+    per_customer = with_join_weight(
+        o, [(campaigns, "campaign_id", "id"), (products, "product_id", "id")]).groupBy("customer_id").agg(
         _wcount("order_id").alias("c"), _wsum("net_price").alias("n"),
         F.max("order_datetime").alias("t"))
     labelled = left_join_dimension(per_customer,
                                    lookup_projection(customers, "customer_id", CUSTOMER_KEYS[1:]),
-                                   "customer_id", small=small["customer"])
+                                   "customer_id")
     agg = labelled.groupBy(*CUSTOMER_KEYS).agg(
         F.sum("c").cast("bigint").alias("total_orders"),
         _money_sum("n").alias("total_spent"),
@@ -167,9 +172,8 @@ def daily_sales_summary_from_sources(orders: DataFrame, customers: DataFrame, ca
     """``daily_sales_summary_of(enrich_orders(...))`` without the wide table."""
     o = orders.select("order_id", "order_datetime", "customer_id", "campaign_id", "product_id", "quantity",
                       "gross_price", "discount", "net_price")
-    small = _sizes(customers, campaigns, products)
-    w = _weighted(o, [(customers, "customer_id", small["customer"]), (campaigns, "campaign_id", small["campaign"]),
-                      (products, "product_id", small["product"])])
+    w = with_join_weight(o, [(customers, "customer_id", "id"), (campaigns, "campaign_id", "id"),
+                             (products, "product_id", "id")])
     return w.groupBy(day_label("order_datetime").alias("order_date")).agg(
         _wcount("order_id").cast("bigint").alias("total_orders"),
         _wsum("quantity").cast("bigint").alias("total_quantity_sold"),

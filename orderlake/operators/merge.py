@@ -18,12 +18,11 @@ import datetime as dt
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.dates import in_window, order_date
-from orderlake.operators.joins import broadcast_if_small
 from orderlake.operators.quality import with_batch_validity
 from orderlake.operators.sequence import number_rows
 from orderlake.session import checkpoint_root
@@ -68,13 +67,13 @@ def classify_changes(batch: Batch, orders: DataFrame) -> DataFrame:
 
 def new_rows(batch: Batch, orders: DataFrame) -> DataFrame:
     """Batch rows whose key is not stored in the window (NULL keys included)."""
-    keys = broadcast_if_small(stored_keys(orders, batch.start, batch.end))
+    keys = stored_keys(orders, batch.start, batch.end)
     return batch.rows.join(keys, "order_id", "left_anti")
 
 
 def matched_rows(batch: Batch, orders: DataFrame) -> DataFrame:
     """Batch rows whose key is stored in the window, each once."""
-    keys = broadcast_if_small(stored_keys(orders, batch.start, batch.end))
+    keys = stored_keys(orders, batch.start, batch.end)
     return batch.rows.join(keys, "order_id", "left_semi")
 
 
@@ -99,10 +98,9 @@ def update_window_rows(window_rows: DataFrame, batch: Batch) -> DataFrame:
     """Stored rows of the window with matching valid batch rows applied.
 
     ``window_rows`` must hold only orders dated inside the batch window; its
-    columns beyond the order columns are kept. Adds ``_matched``. The batch's valid rows are few and unique per key, so
-    they are broadcast when a bounded count proves them small.
+    columns beyond the order columns are kept. Adds ``_matched``.
     """
-    joined = window_rows.join(broadcast_if_small(_updates(batch)), "order_id", "left")
+    joined = window_rows.join(_updates(batch), "order_id", "left")
     # A batch row matches stored rows dated inside the window it states.
     day = order_date("order_datetime")
     hit = F.coalesce(F.col("_u_hit") & (day >= F.col("_u_ws")) & (day <= F.col("_u_we")), F.lit(False))
@@ -124,8 +122,8 @@ def inserts(batch: Batch, window_rows: DataFrame, start_after: int) -> DataFrame
     """Valid batch rows without a stored row of the same key dated in the
     row's window, with new ids after ``start_after`` in order of
     ``order_datetime``, then ``order_id``."""
-    stored = broadcast_if_small(window_rows.select(
-        F.col("order_id").alias("_s_key"), order_date("order_datetime").alias("_s_day")).distinct())
+    stored = window_rows.select(
+        F.col("order_id").alias("_s_key"), order_date("order_datetime").alias("_s_day")).distinct()
     valid = valid_rows(batch)
     match = ((F.col("_s_key") == F.col("order_id")) & (F.col("_s_day") >= F.col("window_start"))
              & (F.col("_s_day") <= F.col("window_end")))
@@ -134,19 +132,6 @@ def inserts(batch: Batch, window_rows: DataFrame, start_after: int) -> DataFrame
     return numbered.select((F.lit(start_after) + F.col("_n")).cast("long").alias("id"), *ORDER_VALUE_COLUMNS)
 
 
-def upsert(orders: DataFrame, batch: Batch, start_after: int | None = None) -> DataFrame:
-    """The whole order table after applying one batch: updates inside the
-    window, inserts for new keys, all other rows unchanged."""
-    if start_after is None:
-        start_after = orders.agg(F.max("id")).first()[0] or 0
-    inside = in_window("order_datetime", batch.start, batch.end)
-    window_rows = orders.where(inside).select(*ORDER_COLUMNS)
-    updated = update_window_rows(window_rows, batch).drop("_matched")
-    return (orders.where(~inside).select(*ORDER_COLUMNS)
-            .unionByName(updated)
-            .unionByName(inserts(batch, window_rows, start_after)))
-
-
 # --- many batches at once -------------------------------------------------------
 
 # Ids pass through pandas as strings: beside a NULL it would turn them into doubles.
@@ -240,8 +225,7 @@ def replay_batches(orders: DataFrame, batches: DataFrame, start_after: int | Non
     other rows pass through. Identical stored copies are collapsed to one row
     and a count before the replay and expanded afterwards, so many copies of
     one order do not make a hot group. Inserted rows then get ids: the
-    stored maximum, plus the inserts of all earlier batches, plus their
-    position in their own batch by time and key.
+    stored maximum, plus their position by batch, time and key.
 
     Returns the order columns plus ``_changed`` and ``_old_day`` (the stored
     day of a replayed row; NULL for inserted rows).
@@ -249,7 +233,7 @@ def replay_batches(orders: DataFrame, batches: DataFrame, start_after: int | Non
     if start_after is None:
         start_after = orders.agg(F.max("id")).first()[0] or 0
     valid = with_batch_validity(batches).where("valid").drop("valid")
-    keys_b = broadcast_if_small(valid.select("order_id").distinct())
+    keys_b = valid.select("order_id").distinct()
     touched = orders.join(keys_b, "order_id", "left_semi")
     untouched = orders.join(keys_b, "order_id", "left_anti")
 
@@ -277,15 +261,8 @@ def replay_batches(orders: DataFrame, batches: DataFrame, start_after: int | Non
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_mult"))))
             .select(*ORDER_COLUMNS, "_changed", "_old_day"))
     ins = folded.where(F.col("_ins_batch").isNotNull())
-    per_batch = ins.groupBy("_ins_batch").agg(F.count(F.lit(1)).alias("_k"))
-    # One row per batch: a single ordered window over them is cheap.
-    earlier = Window.orderBy("_ins_batch").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_batch.select(F.col("_ins_batch").alias("_b"),
-                               F.coalesce(F.sum("_k").over(earlier), F.lit(0)).alias("_off"))
-    ranked = number_rows(ins, ["_ins_batch"], ["_ins_ts", "order_id"], "_pos")
-    inserted = ranked.join(broadcast_if_small(offsets), F.col("_b") == F.col("_ins_batch"), "inner").select(
-        (F.lit(start_after) + F.col("_off") + F.col("_pos")).cast("long").alias("id"),
-        *ORDER_VALUE_COLUMNS, "_changed", "_old_day")
+    inserted = number_rows(ins, [], ["_ins_batch", "_ins_ts", "order_id"], "_n").select(
+        (F.lit(start_after) + F.col("_n")).cast("long").alias("id"), *ORDER_VALUE_COLUMNS, "_changed", "_old_day")
     passed = untouched.select(*ORDER_COLUMNS, F.lit(False).alias("_changed"),
                               order_date("order_datetime").alias("_old_day"))
     return passed.unionByName(kept).unionByName(inserted)

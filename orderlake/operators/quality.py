@@ -1,9 +1,7 @@
 """Integrity checks that the operational database enforced and Parquet does not.
 
 Each check returns the offending rows rather than failing, so a run can report
-or quarantine them. Reference checks first reduce the order table to its
-distinct foreign keys, so a customer with millions of orders is compared once,
-and only then go back to the orders that name a missing key.
+or quarantine them.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import order_date
 from orderlake.functions.money import discount_amount, gross_price, net_price
 from orderlake.operators.enrich import lookup_projection
-from orderlake.operators.joins import broadcast_if_small, left_join_dimension
+from orderlake.operators.joins import left_join_dimension
 from orderlake.schemas import MAX_LENGTHS, NULLABLE_COLUMNS
 
 FOREIGN_KEYS = [("customer_id", "customer"), ("campaign_id", "campaign"), ("product_id", "product")]
@@ -48,26 +46,32 @@ def repeated_keys(df: DataFrame, table: str, key: str = "id") -> DataFrame:
         F.lit(table).alias("table_name"), F.col(key).cast("bigint").alias("id"), "n")
 
 
-def missing_keys(orders: DataFrame, dim: DataFrame, fk: str, dim_key: str = "id") -> DataFrame:
-    """Distinct non-NULL values of ``orders.fk`` that are no key of ``dim``."""
-    used = orders.select(fk).where(F.col(fk).isNotNull()).distinct()
-    known = dim.select(F.col(dim_key).alias(fk)).where(F.col(fk).isNotNull())
-    return used.join(known, fk, "left_anti")
+def with_missing_references(orders: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Add ``_missing_<dimension>``: whether a non-NULL reference is no id of its dimension.
+
+    ``dims`` maps ``customer``, ``campaign`` and ``product`` to their tables. The
+    orders are read once, and each dimension joins as its distinct ids.
+    """
+    for fk, name in FOREIGN_KEYS:
+        known = dims[name].select(F.col("id").alias(fk)).distinct().withColumn("_known", F.lit(True))
+        orders = (left_join_dimension(orders, known, fk)
+                  .withColumn(f"_missing_{name}", F.col(fk).isNotNull() & F.col("_known").isNull())
+                  .drop("_known"))
+    return orders
 
 
 def foreign_key_breaches(orders: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """``id, column_name, missing_key`` for every order naming a missing key.
 
-    ``dims`` maps ``customer``, ``campaign`` and ``product`` to their tables.
     A NULL reference passes; a repeated dimension id counts as present.
     """
-    out = None
-    for fk, name in FOREIGN_KEYS:
-        miss = broadcast_if_small(missing_keys(orders, dims[name], fk))
-        hit = orders.select("id", fk).join(miss, fk, "inner").select(
-            "id", F.lit(fk).alias("column_name"), F.col(fk).alias("missing_key"))
-        out = hit if out is None else out.unionByName(hit)
-    return out
+    breaches = F.array(*[
+        F.when(F.col(f"_missing_{name}"), F.struct(F.lit(fk).alias("column_name"), F.col(fk).alias("missing_key")))
+        for fk, name in FOREIGN_KEYS])
+    narrow = orders.select("id", *[fk for fk, _ in FOREIGN_KEYS])
+    return (with_missing_references(narrow, dims)
+            .select("id", F.explode(F.filter(breaches, lambda x: x.isNotNull())).alias("b"))
+            .select("id", "b.column_name", "b.missing_key"))
 
 
 def with_order_reasons(orders: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -77,20 +81,14 @@ def with_order_reasons(orders: DataFrame, dims: dict[str, DataFrame]) -> DataFra
     over-long ``order_id``, ``missing_customer``, ``missing_campaign`` and
     ``missing_product`` for a non-NULL reference absent from its dimension.
     """
-    flagged = orders
-    flags = []
-    for fk, name in FOREIGN_KEYS:
-        flag = f"_missing_{name}"
-        miss = missing_keys(orders, dims[name], fk).withColumn(flag, F.lit(True))
-        flagged = left_join_dimension(flagged, miss, fk)
-        flags.append(F.when(F.col(flag), F.lit(f"missing_{name}")))
+    flags = [F.when(F.col(f"_missing_{name}"), F.lit(f"missing_{name}")) for _, name in FOREIGN_KEYS]
     required = [c for c in orders.columns if c not in NULLABLE_COLUMNS["orders"]]
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
     not_null = F.when(any_null, F.lit("not_null"))
     too_long = F.when(F.char_length("order_id") > MAX_LENGTHS["orders"]["order_id"], F.lit("max_length"))
     reasons = F.array_sort(F.array_distinct(F.filter(F.array(not_null, too_long, *flags),
                                                      lambda x: x.isNotNull())))
-    return (flagged.withColumn("reasons", reasons)
+    return (with_missing_references(orders, dims).withColumn("reasons", reasons)
             .withColumn("valid", F.size("reasons") == 0)
             .drop(*[f"_missing_{name}" for _, name in FOREIGN_KEYS]))
 
@@ -108,8 +106,7 @@ def price_mismatches(orders: DataFrame, products: DataFrame, campaigns: DataFram
     Only orders whose product exists and whose campaign is NULL or exists are
     judged. ``mismatch`` lists the differing stored columns, sorted.
     """
-    priced = orders.join(broadcast_if_small(lookup_projection(products, "product_id", ["price"])),
-                         "product_id", "inner")
+    priced = orders.join(lookup_projection(products, "product_id", ["price"]), "product_id")
     camp = lookup_projection(campaigns, "campaign_id", ["discount"]).withColumnRenamed(
         "discount", "_pct").withColumn("_camp_found", F.lit(True))
     priced = left_join_dimension(priced, camp, "campaign_id").where(
@@ -146,7 +143,7 @@ def with_batch_validity(batches: DataFrame) -> DataFrame:
     the row is dated inside its batch's window. Invalid rows are never applied."""
     repeated = batch_key_counts(batches).where(F.col("n") > 1).select(
         "batch_id", "order_id", F.lit(True).alias("_repeated"))
-    flagged = batches.join(broadcast_if_small(repeated), ["batch_id", "order_id"], "left")
+    flagged = batches.join(repeated, ["batch_id", "order_id"], "left")
     valid = F.col("order_id").isNotNull() & F.col("_repeated").isNull() & F.coalesce(batch_in_window(), F.lit(False))
     return flagged.withColumn("valid", valid).drop("_repeated").select(*batches.columns, "valid")
 
@@ -217,7 +214,7 @@ def apply_deletions(orders: DataFrame, customers: DataFrame, campaigns: DataFram
     accepted["campaign"] = deleted("campaign")
 
     def keep(dim: DataFrame, name: str) -> DataFrame:
-        return dim.join(broadcast_if_small(accepted[name].withColumnRenamed("key_id", "id")), "id", "left_anti")
+        return dim.join(accepted[name].withColumnRenamed("key_id", "id"), "id", "left_anti")
 
     return DeletionResult(new_orders, keep(customers, "customer"), keep(campaigns, "campaign"),
                           keep(products, "product"), refused)

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import order_date
-from orderlake.operators.joins import broadcast_if_small
 from orderlake.session import checkpoint_root
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
@@ -32,6 +31,9 @@ def number_rows(df: DataFrame, group_cols: list[str], order_cols: list[Column |
     copies): they take consecutive numbers in an unspecified order. A random
     tie-break spreads such copies over partitions, so even one huge group of
     identical rows is numbered by many tasks.
+
+    Groups are calendar days, or the whole table: every task gets one offset
+    for each partition and each day, which stays small at any number of rows.
     """
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     keyed = df.withColumn("_tb", F.rand(1234))
@@ -56,13 +58,11 @@ def number_rows(df: DataFrame, group_cols: list[str], order_cols: list[Column |
         F.col("_pid").alias("_o_pid"), *[F.col(c).alias(f"_o_{c}") for c in group_cols],
         F.col("_first").alias("_o_first"),
         F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_o_before"))
-    # One row per (partition, group) run: about partitions + groups rows.
-    offsets = broadcast_if_small(offsets)
 
     cond = reduce(lambda a, b: a & b,
                   [F.col(f"_o_{c}").eqNullSafe(F.col(c)) for c in group_cols],
                   F.col("_o_pid") == F.col("_pid"))
-    joined = tagged.join(offsets, cond, "inner")
+    joined = tagged.join(F.broadcast(offsets), cond, "inner")
     seq = (F.col("_o_before") + F.col("_pos") - F.col("_o_first") + F.lit(1)).cast("long")
     return joined.withColumn(out, seq).select(*df.columns, out)
 

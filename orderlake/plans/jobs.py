@@ -18,7 +18,6 @@ from orderlake.functions.dates import date_range_filter, order_date, parse_windo
 from orderlake.operators import enrich as E
 from orderlake.operators import marts as M
 from orderlake.operators import merge as G
-from orderlake.operators.joins import broadcast_if_small
 from orderlake.operators.quality import with_batch_validity
 from orderlake.schemas import (CAMPAIGNS, CUSTOMERS, ENRICHED, MART_NAMES, MART_SERVING_TYPES, ORDER_COLUMNS,
                                ORDERS, PRODUCTS, RAW_ORDERS, SERVING_DECIMAL)
@@ -255,15 +254,6 @@ def _stored_mart(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def compute_marts(wide: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "sales_by_product": M.sales_by_product_of(wide),
-        "sales_by_campaign": M.sales_by_campaign_of(wide),
-        "customer_purchase_behavior": M.customer_purchase_behavior_of(wide),
-        "daily_sales_summary": M.daily_sales_summary_of(wide),
-    }
-
-
 _NET_COLUMN = {"customer_purchase_behavior": "total_spent"}
 
 
@@ -274,11 +264,21 @@ def read_mart(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
 def build_marts(spark: SparkSession, lake: Lake) -> DataFrame:
     """Recompute the four marts over all of ``transform/order`` and replace them.
 
-    Returns ``mart, rows, total_net_revenue`` read back from the written files.
+    The wide table is read twice: for the customer mart, and for the totals
+    that the other three share. Returns ``mart, rows, total_net_revenue`` read
+    back from the written files.
     """
     wide = read_wide(spark, lake)
-    for name, df in compute_marts(wide).items():
+    totals = M.sales_totals(wide).persist()
+    marts = {
+        "sales_by_product": M.sales_by_product_of(totals),
+        "sales_by_campaign": M.sales_by_campaign_of(totals),
+        "customer_purchase_behavior": M.customer_purchase_behavior_of(wide),
+        "daily_sales_summary": M.daily_sales_summary_of(totals),
+    }
+    for name, df in marts.items():
         snapshot_overwrite(_stored_mart(name, df), lake.mart(name))
+    totals.unpersist()
     return mart_report(spark, lake)
 
 

@@ -5,14 +5,16 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck_rows, rows_of
-from orderlake.operators import joins
 from orderlake.plans import checks, marts
 
 
 @pytest.fixture()
 def no_broadcast(spark):
-    keys = {joins.BROADCAST_MAX_ROWS_CONF: "-1", joins.HOT_KEY_MIN_ROWS_CONF: "20",
-            "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    # Thresholds that make a few rows count as a skewed partition.
+    keys = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16b",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16b"}
     old = {k: spark.conf.get(k, None) for k in keys}
     for k, v in keys.items():
         spark.conf.set(k, v)
@@ -34,11 +36,11 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_salted_joins_are_exact(spark, no_broadcast, sf_odd, query, sql):
+def test_split_joins_are_exact(spark, no_broadcast, sf_odd, query, sql):
     assert_same_rows(rows_of(query(spark, sf_odd)), duck_rows(sql, sf_odd))
 
 
-def test_salted_plan_spreads_the_hot_key(spark, no_broadcast, sf_odd):
+def test_adaptive_plan_spreads_the_hot_key(spark, no_broadcast, sf_odd):
     from pyspark.sql import functions as F
 
     from orderlake.operators.enrich import join_customers
@@ -46,17 +48,9 @@ def test_salted_plan_spreads_the_hot_key(spark, no_broadcast, sf_odd):
 
     s = SourceTables(spark, sf_odd)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    joined = join_customers(s.orders, s.customers)
+    joined = join_customers(s.orders.repartition(8), s.customers)
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
     hot = joined.where(F.col("customer_id") == 1).select(F.spark_partition_id().alias("p")).distinct().count()
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert hot > 1
-
-
-def test_too_many_hot_keys_fall_back_to_a_plain_join(spark, no_broadcast, sf_odd):
-    spark.conf.set(joins.HOT_KEY_MAX_KEYS_CONF, "0")
-    try:
-        assert_same_rows(rows_of(marts.join_customers(spark, sf_odd)), duck_rows(marts.JOIN_CUSTOMERS_SQL, sf_odd))
-    finally:
-        spark.conf.unset(joins.HOT_KEY_MAX_KEYS_CONF)
