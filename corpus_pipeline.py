@@ -8,7 +8,7 @@ of ``documents``; the last adds how often each document enters the mix.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.decontaminate import contaminated_documents
@@ -20,30 +20,35 @@ from orderlake.llm.text import read_table, text_hash
 from orderlake.session import new_work_dir
 
 
-def _without(docs: DataFrame, rejected: DataFrame, *keys: str) -> DataFrame:
-    """The rows of ``docs`` whose ``keys`` are not in ``rejected``; null equals null."""
-    rejected = rejected.select(*[F.col(k).alias(f"_rejected_{k}") for k in keys]).distinct()
-    same = [docs[k].eqNullSafe(rejected[f"_rejected_{k}"]) for k in keys]
-    return docs.join(rejected, same, "left_anti")
+def _row_key(hashed: Column | None = None) -> Column:
+    """Tells rows apart that share an id, or have none, by their text; ordered by id, with null last."""
+    hashed = text_hash(F.col("text")) if hashed is None else hashed
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), hashed.alias("text_hash"))
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose row keys are not in ``rejected(doc_id)``."""
+    rejected = rejected.select(F.col("doc_id").alias("_rejected")).distinct()
+    return docs.join(rejected, _row_key() == F.col("_rejected"), "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without letters."""
-    found = identify_languages(docs, fit_languages(docs))
-    return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED), "doc_id")
+    found = identify_languages(docs.withColumn("doc_id", _row_key()), fit_languages(docs))
+    return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, once."""
-    groups = near_duplicates(docs, words_per_shingle=4, max_bits=4)
-    copies = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return _without(docs, copies, "doc_id").dropDuplicates(["doc_id"])
+    groups = near_duplicates(docs.withColumn("doc_id", _row_key()), words_per_shingle=4, max_bits=4)
+    kept = _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    return kept.withColumn("_key", _row_key()).dropDuplicates(["_key"]).drop("_key")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
     judged = contaminated_documents(docs, read_table(spark, source_dir, "benchmark"))
-    return _without(docs, judged.where("contaminated"), "doc_id")
+    return _without(docs, judged.where("contaminated").select(_row_key(hashed=F.col("text_hash")).alias("doc_id")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -53,9 +58,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the documents that the mix takes, with their number of ``copies``."""
-    taken = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_doc_id"), "copies").distinct()
+    # Texts without an id may have become equal by redaction; they are taken alike.
+    taken = mix_sources(docs.withColumn("doc_id", _row_key())).where("copies > 0") \
+        .groupBy(F.struct("doc_id", "source").alias("_taken")).agg(F.max("copies").alias("copies"))
     kept = docs.select([c for c in docs.columns if c != "copies"])
-    return kept.join(taken, kept.doc_id.eqNullSafe(taken["_doc_id"])).drop("_doc_id")
+    return kept.join(taken, F.struct(_row_key().alias("doc_id"), "source") == F.col("_taken")).drop("_taken")
 
 
 STAGES = [

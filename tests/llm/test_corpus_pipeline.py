@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 
 
@@ -26,3 +28,22 @@ def test_stages(spark, tmp_path):
     found = corpus_pipeline.run(spark, str(tmp_path))
     assert sorted(map(str, found.collect())) == sorted(map(str, table.collect()))
     assert not found.where("text LIKE '%someone@%'").count()
+
+
+def test_rows_that_share_an_id_or_have_none_are_judged_alone(spark, tmp_path):
+    # Made-up documents: random words, some with one id for several texts.
+    words = lambda i: " ".join(f"w{random.Random(1000 * i + k).randrange(5000)}" for k in range(80))
+    passage = " ".join(f"item{i}" for i in range(20))
+    clean = [(None if i % 3 else 7, words(i)) for i in range(30)]
+    copies = [(None, words(1)), (7, words(0)), (9, words(2))]
+    rejected = [(None, None), (7, "12 34"), (None, passage + " " + words(90)), (7, passage + " " + words(91))]
+    rows = [(i, t, "en", f"s{n % 3}", 0) for n, (i, t) in enumerate(clean + copies + rejected)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    table = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        table = stage(spark, table, str(tmp_path)).cache()
+    assert sorted(r.text for r in table.collect()) == sorted(t for _, t in clean)
+    assert table.where("doc_id = 9").count() == 1
+    mixed = [r.text for r in corpus_pipeline.mix(spark, table, str(tmp_path)).collect()]
+    assert len(mixed) == len(set(mixed)) > 15
