@@ -4,7 +4,11 @@ Markup is stripped to lines of text, one per block element. Sums of text length
 over a sliding window of lines rise steeply where an article begins (surge) and
 fall to nothing where it ends (dive); the lines between are the main text. What
 the markup itself names as a menu, form, advert or the like leaves a gap of empty
-lines, so that its surroundings don't run together with it.
+lines, so that its surroundings don't run together with it. Blocks with no more than
+adverts or share bars between them are one text, however short some of them are.
+
+An article or main element vouches for its own text. Text outside it has to rise higher
+than the element's, as where such an element holds only a teaser.
 """
 
 from __future__ import annotations
@@ -40,6 +44,15 @@ NAMES = frozenset(
     "disqus footer menu nav navbar navigation newsletter notice pagination popup promo related replies reply "
     "share sharing sidebar social sponsor sponsored subscribe teaser toolbar widget complementary contentinfo".split())
 HEADER_NAMES = frozenset("header masthead".split())
+# Those of them that stand in the middle of a text.
+INSERTS = frozenset(
+    "ad ads advert advertisement adverts newsletter promo related share sharing social sponsor sponsored subscribe "
+    "teaser toolbar widget".split())
+
+
+def _names(attributes: str) -> set[str]:
+    values = {k.lower(): v.strip("\"'").lower() for k, v in ATTRIBUTE.findall(attributes)}
+    return set(re.split(r"[^a-z]+", " ".join(values.get(k, "") for k in ("class", "id", "role"))))
 
 
 def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
@@ -47,15 +60,14 @@ def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or name in ("html", "body"):
         return False
-    values = {k.lower(): v.strip("\"'").lower() for k, v in ATTRIBUTE.findall(attributes)}
-    words = set(re.split(r"[^a-z]+", " ".join(values.get(k, "") for k in ("class", "id", "role"))))
+    words = _names(attributes)
     return bool(words & NAMES or not in_article and words & HEADER_NAMES)
 
 
-def page_lines(page: str) -> tuple[list[tuple[str, bool]], bool]:
-    """The page's lines as (text, whether it is mostly links); whether they come from an article element.
+def page_lines(page: str) -> list[tuple[str, bool, bool]]:
+    """The page's lines as (text, whether it is mostly links, whether it is in an article or main element).
 
-    Lines outside the article or main element are left out if there is one with text.
+    Gaps are lines without text; one that ends a text, unlike an advert in it, counts as links.
     """
     lines: list[tuple[str, bool, bool]] = []
     parts: list[str] = []
@@ -71,7 +83,9 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool]], bool]:
 
     def leave(name: str, boilerplate: bool) -> None:
         nonlocal articles, skipped
-        articles -= name in ("article", "main")
+        if name in ("article", "main"):
+            articles -= 1
+            lines.extend([("", True, False)] * (0 if articles else WINDOW))
         skipped -= boilerplate
 
     while at < len(page):
@@ -104,34 +118,44 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool]], bool]:
         if not closing:
             boilerplate = _is_boilerplate(name, attributes, articles > 0)
             if boilerplate and not skipped:
-                lines.extend([("", False, articles > 0)] * (0 if articles else WINDOW))
+                insert = name == "button" or name not in BOILERPLATE and bool(_names(attributes) & INSERTS)
+                lines.extend([("", not insert, False)] * (0 if articles else WINDOW))
             stack.append((name, boilerplate))
-            articles += name in ("article", "main")
+            if name in ("article", "main"):
+                lines.extend([("", True, False)] * (0 if articles else WINDOW))
+                articles += 1
             skipped += boilerplate
         elif any(name == open_name for open_name, _ in stack):
             while (top := stack.pop())[0] != name:
                 leave(*top)
             leave(*top)
     end_line()
-    in_article = any(text and inside for text, _, inside in lines)
-    return [(text, much) for text, much, inside in lines if inside or not in_article], in_article
+    return lines
 
 
 def main_text(page: str | None) -> str:
     """The main text of one page: its blocks joined by an empty line; "" if there is none."""
-    lines, in_article = page_lines(page or "")
-    lengths = [0 if links and not in_article else len(text) for text, links in lines] + [0] * WINDOW
+    lines = page_lines(page or "")
+    lengths = [0 if links and not inside else len(text) for text, links, inside in lines] + [0] * WINDOW
     blocks = [sum(lengths[i:i + WINDOW]) for i in range(len(lines))] + [0]
-    surge, kept, at = min(SURGE, max(blocks) / 2), [], 0
+    in_article = max((block for block, (*_, inside) in zip(blocks, lines) if inside), default=0)
+    surge = max(min(SURGE, max(blocks) / 2), in_article)
+    kept, text, rises, last, at = [], [], False, -1, 0
     while at < len(lines):
         # Windows rise from empty at the surge point and have run empty at the dive point.
         end = at
         while blocks[end]:
             end += 1
-        if max(blocks[at:end], default=0) > surge:
-            kept += [text for (text, _), length in zip(lines[at:end], lengths[at:end]) if length]
+        found = [i for i in range(at, end) if lengths[i]]
+        if found:
+            if any(links for _, links, _ in lines[last + 1:found[0]]):
+                kept += text if rises else []
+                text, rises = [], False
+            text += [lines[i][0] for i in found]
+            rises |= lines[found[0]][2] or max(blocks[at:end]) > surge
+            last = found[-1]
         at = end + 1
-    return "\n\n".join(kept)
+    return "\n\n".join(kept + text if rises else kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

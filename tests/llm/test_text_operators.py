@@ -214,6 +214,15 @@ def test_page_text():
     assert main_text("<div>" * 5000 + "x" + "<p" * 5000).startswith("x")
 
 
+def test_line_blocks_decide_beside_adverts_and_teasers():
+    body = "".join(f"<p>{'Long sentence of the text. ' * 5}</p>" for _ in range(3))
+    page = f"<div>Site</div><nav>Menu</nav><h1>Headline</h1><div class=share>Share</div>{body}<div class=ad>Buy</div><p>The end.</p><footer>c</footer><p>Imprint</p>"
+    lines = main_text(page).split("\n\n")
+    assert len(lines) == 5 and lines[0] == "Headline" and lines[-1] == "The end."
+    assert main_text(f"<article><p>Teaser</p></article><div>{body}</div>").count("Long sentence") == 15
+    assert main_text(f"<article>{body}</article><div>{'Imprint of the site. ' * 6}</div>").count("Imprint") == 0
+
+
 def test_pages_keep_every_row(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a</p>", "x"), (1, "u", None, "y"), (None, None, "", "z")],
                                   "page_id long, url string, html string, text string")
