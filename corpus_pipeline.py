@@ -34,7 +34,10 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without letters."""
-    found = identify_languages(docs.withColumn("doc_id", _row_key()), fit_languages(docs))
+    model = fit_languages(docs)
+    if not model.languages:  # no document is labelled
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs.withColumn("doc_id", _row_key()), model)
     return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED))
 
 

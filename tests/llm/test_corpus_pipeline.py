@@ -47,3 +47,9 @@ def test_rows_that_share_an_id_or_have_none_are_judged_alone(spark, tmp_path):
     assert table.where("doc_id = 9").count() == 1
     mixed = [r.text for r in corpus_pipeline.mix(spark, table, str(tmp_path)).collect()]
     assert len(mixed) == len(set(mixed)) > 15
+
+
+def test_unlabelled_documents_are_kept(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "été", None), (3, "12 34", None), (4, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 2]
