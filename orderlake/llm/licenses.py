@@ -38,17 +38,14 @@ NOTICES = {
 }
 
 
-# XOR with a constant reorders hashes, so the least one under each constant is a min-hash.
-SALTS = [(0x9E3779B97F4A7C15 * (k + 1)) % 2**63 for k in range(BANDS)]
-
-
 def _shingle_hashes(words: Column) -> Column:
     """The hash of each word shingle in order; the last places hash fewer words and match nothing."""
     return F.transform(words, lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, WORDS_PER_SHINGLE)]))
 
 
-def _band(hashes: list[Column], salt: int) -> Column:
-    return F.least(*[h.bitwiseXOR(F.lit(salt)) for h in hashes])
+def _band(hashes: list[Column], band: int) -> Column:
+    """The min-hash of a window: each band hashes the shingles anew, so their orders are independent."""
+    return F.least(*[F.when(h.isNotNull(), F.xxhash64(h, F.lit(band))) for h in hashes])
 
 
 def _shingle_texts(words: Column) -> Column:
@@ -79,7 +76,7 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, min_con
     last = F.greatest(F.size("words") - WORDS_PER_SHINGLE - 1, F.lit(0))
     index = listed.select("license", "words", F.slice(_shingle_hashes(F.col("words")), 1, F.size("words") - WORDS_PER_SHINGLE + 1).alias("hashes"),
                           F.explode(F.sequence(F.lit(0), last)).alias("offset")) \
-        .select("license", F.col("words").alias("notice"), "offset", F.posexplode(F.array(*[_band(window, s) for s in SALTS])).alias("band", "value"))
+        .select("license", F.col("words").alias("notice"), "offset", F.posexplode(F.array(*[_band(window, k) for k in range(BANDS)])).alias("band", "value"))
     values = {}
     for r in index.select("band", "value").distinct().collect():
         values.setdefault(r.band, []).append(r.value)
@@ -88,12 +85,12 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, min_con
     hashed = words.select("doc_id", "words", _shingle_hashes(F.col("words")).alias("hashes"))
 
     def known(first: Column, second: Column) -> Column:
-        return reduce(Column.__or__, [_band([first, second], SALTS[k]).isin(found) for k, found in sorted(values.items())])
+        return reduce(Column.__or__, [_band([first, second], k).isin(found) for k, found in sorted(values.items())])
 
     starts = F.array_compact(F.transform("hashes", lambda h, i: F.when(known(h, F.get("hashes", i + 1)), i)))
     places = hashed.select("doc_id", "words", "hashes", F.explode_outer(starts).alias("start")).where("start IS NOT NULL")
     window = [F.get("hashes", F.col("start")), F.get("hashes", F.col("start") + 1)]
-    candidates = places.select("doc_id", "words", "start", F.posexplode(F.array(*[_band(window, s) for s in SALTS])).alias("band", "value")) \
+    candidates = places.select("doc_id", "words", "start", F.posexplode(F.array(*[_band(window, k) for k in range(BANDS)])).alias("band", "value")) \
         .join(F.broadcast(index), ["band", "value"]) \
         .select("doc_id", "words", "license", "notice", (F.col("start") - F.col("offset")).alias("begin"))
 

@@ -238,6 +238,13 @@ def test_licenses(spark):
     assert all(r.places == 1 for r in found)
 
 
+def test_shortest_licenses(spark):
+    notices = {f"l{i}": " ".join(f"term{i}x{k}" for k in range(5)) for i in range(60)}
+    rows = [(i, f"some words before {t} and some more words after") for i, t in enumerate(notices.values())]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices).collect()
+    assert {(r.doc_id, r.license) for r in found} == set(enumerate(notices))
+
+
 def plain_spans(text):
     """The four patterns as they read, without any shortcut."""
     email = re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)
