@@ -3,7 +3,7 @@
 Patterns find e-mail and IP addresses, card and phone numbers. They miss what is written
 unusually, such as a card number right next to another number. Every number and address of a
 document is a node of a random field: neighbours are linked in a chain, and distant mentions of
-the same digits or address share a skip edge. Loopy message passing spreads the labels, so
+the same digits or address share a skip edge, also with one that the patterns label. Loopy message passing spreads the labels, so
 that a value is labelled alike wherever it occurs. What the patterns find is given and stays.
 """
 
@@ -94,12 +94,19 @@ def mentions(text: str, base: list[Span]) -> Mentions:
         if at == len(taken) or taken[at][0] >= m.end():
             free.append((*m.span(), -1))
     nodes = sorted(nodes + free)
-    last, skips = {}, []
-    for i, (start, end, _) in enumerate(nodes):
-        value = _identity(text[start:end])
+    values = [_identity(text[start:end]) for start, end, _ in nodes]
+    last, labelled, skips = {}, {}, []
+    for i, value in enumerate(values):
         if value in last:
             skips.append((last[value], i))
         last[value] = i
+        if nodes[i][2] >= 0:
+            labelled.setdefault(value, i)
+    # A label reaches every mention of its value directly, however many lie between.
+    near = set(skips)
+    for i, value in enumerate(values):
+        if nodes[i][2] < 0 and value in labelled and (edge := tuple(sorted((labelled[value], i)))) not in near:
+            skips.append(edge)
     n = len(nodes)
     return Mentions([(a, b) for a, b, _ in nodes], np.array([k for *_, k in nodes], np.int64),
                     [_shape(text[a:b]) for a, b, _ in nodes],

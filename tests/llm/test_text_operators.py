@@ -285,6 +285,16 @@ def test_personal_data_is_consistent(spark, odd_docs):
     assert P.redact(odd_docs, field).schema == odd_docs.schema and P.redact(odd_docs, field).count() == odd_docs.count()
 
 
+def test_labels_reach_all_mentions_of_a_value():
+    # A made-up card number, which the pattern misses next to another number.
+    card = "4111111111111111"
+    text = f"paid {card}" + f", then 1234567890123456 {card} again" * 40
+    size = len(P.LABELS)
+    field = P.RandomField({}, np.zeros(size), np.zeros((size, size)), 5 * np.eye(size))
+    base, added = field.spans(text)
+    assert len(base) == 1 and len(added) == 40 and all(text[a:b] == card for _, a, b in added)
+
+
 def test_suffix_tree(spark, odd_docs, odd_texts):
     r = np.random.default_rng(4)
     make = lambda k: " ".join(f"{'mark' if i % 2 else ''}{k}{'' if i % 2 else r.integers(30)}" for i in range(60))
