@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.branch_and_bound import largest_products
 from orderlake.llm.decontaminate import contaminated_documents
+from orderlake.llm.importance import resample
 from orderlake.llm.language import fit_languages, identify_languages
 from orderlake.llm.licenses import scan_licenses
 from orderlake.llm.main_text import extract_main_text
@@ -90,3 +92,14 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of each document a mix of all sources takes."""
     return mix_sources(read_table(spark, source_dir, "documents")) \
         .select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def largest_integer_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 5 other vectors with the largest integer product for every fiftieth one."""
+    rows = read_table(spark, source_dir, "embeddings")
+    return largest_products(rows.where("vec_id % 50 = 0"), rows)
+
+
+def documents_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A quarter of the longer documents, drawn by how much their words resemble the benchmark's."""
+    return resample(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
