@@ -30,8 +30,8 @@ def _money_sum(c: Column | str) -> Column:
     return F.sum(col).cast(MONEY_SUM)
 
 
-def _avg_order_value(total_spent: Column, total_orders: Column) -> Column:
-    # Exact decimal quotient, half up at 20 decimals; NULL for zero orders.
+def average_order_value(total_spent: Column, total_orders: Column) -> Column:
+    """Exact decimal quotient, half up at 20 decimals; NULL for zero orders."""
     return F.try_divide(total_spent, total_orders.cast("decimal(20,0)")).cast(AVG_EXACT)
 
 
@@ -81,7 +81,7 @@ def customer_purchase_behavior_of(enriched: DataFrame) -> DataFrame:
         F.max("order_datetime").alias("last_order_date"),
     )
     return agg.select(*CUSTOMER_KEYS, "total_orders", "total_spent",
-                      _avg_order_value(F.col("total_spent"), F.col("total_orders")).alias("avg_order_value"),
+                      average_order_value(F.col("total_spent"), F.col("total_orders")).alias("avg_order_value"),
                       "last_order_date")
 
 
@@ -163,7 +163,7 @@ def customer_purchase_behavior_from_sources(orders: DataFrame, customers: DataFr
         F.max("t").alias("last_order_date"),
     )
     return agg.select(*CUSTOMER_KEYS, "total_orders", "total_spent",
-                      _avg_order_value(F.col("total_spent"), F.col("total_orders")).alias("avg_order_value"),
+                      average_order_value(F.col("total_spent"), F.col("total_orders")).alias("avg_order_value"),
                       "last_order_date")
 
 

@@ -17,8 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,87 +133,28 @@ def inserts(batch: Batch, window_rows: DataFrame, start_after: int) -> DataFrame
 
 # --- many batches at once -------------------------------------------------------
 
-# Ids pass through pandas as strings: beside a NULL it would turn them into doubles.
-_ID_COLUMNS = ("id", "customer_id", "campaign_id", "product_id")
-_FOLD_SCHEMA = T.StructType(
-    [*(T.StructField(f.name, T.StringType()) if f.name in _ID_COLUMNS else f for f in ORDERS.fields),
-     T.StructField("_mult", T.LongType()),
-     T.StructField("_ins_batch", T.LongType()),
-     T.StructField("_ins_ts", T.TimestampNTZType()),
-     T.StructField("_old_day", T.DateType()),
-     T.StructField("_changed", T.BooleanType())])
+# A row of a key while its batches are applied: how many copies are stored, the day they were stored under, and, for
+# a row that a batch inserted, that batch and the time it gave.
+_REPLAYED = T.ArrayType(T.StructType([
+    *ORDERS.fields, T.StructField("_copies", T.LongType()), T.StructField("_old_day", T.DateType()),
+    T.StructField("_ins_batch", T.LongType()), T.StructField("_ins_time", T.TimestampNTZType()),
+    T.StructField("_changed", T.BooleanType())]))
 
-_FOLD_COLUMNS = [f.name for f in _FOLD_SCHEMA.fields]
-_INT_COLUMNS = ("quantity", "_mult", "_ins_batch")
 
+def _apply_change(rows: Column, change: Column) -> Column:
+    """Apply one batch row to its key's rows: update those dated in its window or, without any, insert a row."""
+    def inside(row: Column) -> Column:
+        return order_date(row["order_datetime"]).between(change["window_start"], change["window_end"])
 
-def _value(v):
-    return None if v is None or v is pd.NaT or (isinstance(v, float) and pd.isna(v)) else v
+    def updated(row: Column) -> Column:
+        fields = [change[f.name] if f.name in UPDATE_COLUMNS else F.lit(True) if f.name == "_changed" else row[f.name]
+                  for f in _REPLAYED.elementType.fields]
+        return F.when(inside(row), F.struct(*fields).cast(_REPLAYED.elementType)).otherwise(row)
 
-
-def _fold_one(rows_in: list) -> list[dict]:
-    """Replay one key: stored rows first, then its batch rows in batch order.
-
-    Each batch row updates every current row dated in its window, or, when
-    there is none, inserts a new row.
-    """
-    rows: list[dict] = []
-    for r in rows_in:
-        if r.phase == 0:
-            row = {c: _value(getattr(r, c)) for c in ORDER_COLUMNS}
-            row.update(_mult=int(r.mult), _ins_batch=None, _ins_ts=None,
-                       _old_day=pd.Timestamp(r.order_datetime).date(), _changed=False)
-            rows.append(row)
-            continue
-        lo, hi = r.window_start, r.window_end
-        hits = [row for row in rows if lo <= pd.Timestamp(row["order_datetime"]).date() <= hi]
-        if hits:
-            for row in hits:
-                for c in UPDATE_COLUMNS:
-                    row[c] = _value(getattr(r, c))
-                row["_changed"] = True
-        else:
-            row = {c: _value(getattr(r, c)) for c in ORDER_VALUE_COLUMNS}
-            row.update(id=None, _mult=1, _ins_batch=int(r.batch_id), _ins_ts=r.order_datetime,
-                       _old_day=None, _changed=True)
-            rows.append(row)
-    return rows
-
-
-def _fold_frame(pdf: pd.DataFrame) -> pd.DataFrame:
-    out: list[dict] = []
-    key, group = object(), []
-    for r in pdf.itertuples(index=False):
-        if r.order_id != key:
-            out.extend(_fold_one(group))
-            key, group = r.order_id, []
-        group.append(r)
-    out.extend(_fold_one(group))
-    frame = pd.DataFrame(out, columns=_FOLD_COLUMNS)
-    for c in _INT_COLUMNS:
-        frame[c] = frame[c].astype("Int64")
-    return frame
-
-
-def fold_partitions(batches):
-    """Replay every key of a partition whose rows arrive clustered by key.
-
-    Arrow batches may split a key's rows; the last key of each batch is held
-    back and joined to the next one.
-    """
-    carry = None
-    for pdf in batches:
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if pdf.empty:
-            continue
-        last = pdf["order_id"].iloc[-1]
-        tail = (pdf["order_id"] == last).to_numpy()
-        carry = pdf[tail]
-        if (~tail).any():
-            yield _fold_frame(pdf[~tail])
-    if carry is not None and not carry.empty:
-        yield _fold_frame(carry)
+    none = F.lit(None)
+    new = F.struct(none, *[change[c] for c in ORDER_VALUE_COLUMNS], F.lit(1), none, change["batch_id"],
+                   change["order_datetime"], F.lit(True)).cast(_REPLAYED.elementType)
+    return F.when(F.exists(rows, inside), F.transform(rows, updated)).otherwise(F.concat(rows, F.array(new)))
 
 
 def replay_batches(orders: DataFrame, batches: DataFrame, start_after: int | None = None) -> DataFrame:
@@ -237,31 +177,24 @@ def replay_batches(orders: DataFrame, batches: DataFrame, start_after: int | Non
     touched = orders.join(keys_b, "order_id", "left_semi")
     untouched = orders.join(keys_b, "order_id", "left_anti")
 
-    collapsed = touched.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("mult"))
-    stored_side = collapsed.select(
-        F.lit(0).alias("phase"), *ORDER_COLUMNS, "mult",
-        F.lit(None).cast("long").alias("batch_id"), F.lit(None).cast("date").alias("window_start"),
-        F.lit(None).cast("date").alias("window_end"))
-    batch_side = valid.select(
-        F.lit(1).alias("phase"), F.lit(None).cast("long").alias("id"), *ORDER_VALUE_COLUMNS,
-        F.lit(1).cast("long").alias("mult"), "batch_id", "window_start", "window_end")
-    # Rows are clustered by key (stored rows first, then batches in order) and
-    # each partition replays its keys in one pass over Arrow batches.
-    clustered = (stored_side.unionByName(batch_side).withColumns({c: F.col(c).cast("string") for c in _ID_COLUMNS})
-                 .repartition("order_id")
-                 .sortWithinPartitions("order_id", "phase", "batch_id"))
-    folded = clustered.mapInPandas(fold_partitions, _FOLD_SCHEMA).withColumns(
-        {c: F.col(c).cast(ORDERS[c].dataType) for c in _ID_COLUMNS})
+    none = F.lit(None)
+    stored = touched.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")).groupBy("order_id").agg(
+        F.collect_list(F.struct(*ORDER_COLUMNS, "_copies", order_date("order_datetime"), none, none, F.lit(False)))
+        .cast(_REPLAYED).alias("rows"))
+    changes = valid.groupBy("order_id").agg(F.sort_array(F.collect_list(
+        F.struct("batch_id", "window_start", "window_end", *ORDER_VALUE_COLUMNS))).alias("changes"))
+    before = F.coalesce("rows", F.array().cast(_REPLAYED))
+    folded = changes.join(stored, "order_id", "left").select(F.inline(F.aggregate("changes", before, _apply_change)))
     # The replayed keys are read several times below (ids, offsets, output):
     # a reliable checkpoint runs the replay once and cuts the lineage.
     checkpoint_root(orders.sparkSession)
     folded = folded.checkpoint()
 
     kept = (folded.where(F.col("_ins_batch").isNull())
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_mult"))))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*ORDER_COLUMNS, "_changed", "_old_day"))
     ins = folded.where(F.col("_ins_batch").isNotNull())
-    inserted = number_rows(ins, [], ["_ins_batch", "_ins_ts", "order_id"], "_n").select(
+    inserted = number_rows(ins, [], ["_ins_batch", "_ins_time", "order_id"], "_n").select(
         (F.lit(start_after) + F.col("_n")).cast("long").alias("id"), *ORDER_VALUE_COLUMNS, "_changed", "_old_day")
     passed = untouched.select(*ORDER_COLUMNS, F.lit(False).alias("_changed"),
                               order_date("order_datetime").alias("_old_day"))

@@ -27,24 +27,25 @@ def number_rows(df: DataFrame, group_cols: list[str], order_cols: list[Column |
     """Add ``out`` = 1, 2, ... within each group of ``group_cols``, in the
     order of ``order_cols`` (ascending, NULLs first).
 
-    Rows equal in every sort column must be interchangeable (identical
-    copies): they take consecutive numbers in an unspecified order. A random
-    tie-break spreads such copies over partitions, so even one huge group of
-    identical rows is numbered by many tasks.
+    Identical copies are counted and then numbered among themselves, so even one
+    huge group of them is spread over many tasks. A row's place follows from its
+    values alone: a task repeated after a loss deals its rows out as before. Other
+    rows that are equal in every sort column take consecutive numbers.
 
     Groups are calendar days, or the whole table: every task gets one offset
     for each partition and each day, which stays small at any number of rows.
     """
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    keyed = df.withColumn("_tb", F.rand(1234))
-    sort_key = [F.col(c) for c in group_cols] + order_exprs + [F.col("_tb")]
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_same"))
+    keyed = copies.withColumn("_nth_same", F.explode(F.sequence(F.lit(1), F.col("_same"))))
+    sort_key = [F.col(c) for c in group_cols] + order_exprs + [F.xxhash64(*df.columns), F.col("_nth_same")]
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = (keyed.repartitionByRange(parts, *sort_key)
               .sortWithinPartitions(*sort_key)
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_pid", F.shiftright(F.col("_mid"), _POS_BITS))
               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
-              .drop("_mid", "_tb"))
+              .drop("_mid", "_same", "_nth_same"))
     # The positions are read twice (counts and numbering). Two evaluations of
     # the range shuffle may sample different split points, so the tagged rows
     # are written once to the shared checkpoint folder and both reads use them.

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,8 +21,8 @@ from orderlake.operators import merge as G
 from orderlake.operators.quality import with_batch_validity
 from orderlake.schemas import (CAMPAIGNS, CUSTOMERS, ENRICHED, MART_NAMES, MART_SERVING_TYPES, ORDER_COLUMNS,
                                ORDERS, PRODUCTS, RAW_ORDERS, SERVING_DECIMAL)
-from orderlake.sources.lake import (Lake, partition_overwrite, read_dataset, replace_partitions,
-                                    snapshot_overwrite, stage, truncate_partitions)
+from orderlake.sources.lake import (CURRENT, Lake, discard, partition_overwrite, read_dataset, replace_partitions,
+                                    snapshot_overwrite, stage, truncate_partitions, write_few_files)
 
 DIMENSION_SCHEMAS = {"customer": CUSTOMERS, "campaign": CAMPAIGNS, "product": PRODUCTS}
 _WIDE_DATA = T.StructType([f for f in ENRICHED.fields if f.name != "order_date"])
@@ -58,40 +58,64 @@ def stored_max_id(spark: SparkSession, lake: Lake) -> int:
 
 
 BATCH_LEDGER = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("contents", T.StringType())])
-_CHANGES = T.StructType([
-    T.StructField("content", T.StringType()), T.StructField("days", T.ArrayType(T.DateType())),
+_CHANGE = T.StructType([
+    T.StructField("dataset", T.StringType()), T.StructField("content", T.StringType()),
+    T.StructField("days", T.ArrayType(T.DateType())), T.StructField("files_per_day", T.MapType(T.DateType(), T.IntegerType())),
     T.StructField("max_id", T.LongType()), T.StructField("batches", T.StringType())])
-_FINISHED = T.StructType([T.StructField("content", T.StringType())])
 
 
-def commit_change(spark: SparkSession, lake: Lake, content: str, days: list[dt.date], max_id: int,
-                  batches: str | None = None) -> None:
-    """Make the order store's ``days`` hold the rows staged in ``content``, as one change.
+def _change_ledger(lake: Lake) -> str:
+    return lake.path("ledger", "change", CURRENT)
 
-    Writing the change to ``ledger/changes`` commits it. The day folders, the largest id and the
-    ledger of batches (staged in ``batches``) follow; if the job stops among these steps, the next
-    one that opens the store finishes them.
+
+def commit_change(spark: SparkSession, lake: Lake, dataset: str, content: str, days: list[dt.date],
+                  max_id: int | None = None, batches: str | None = None, files_per_day: dict[dt.date, int] | None = None) -> None:
+    """Make the ``days`` of an order dataset hold the rows staged in ``content``, as one change.
+
+    Recording the change in the ledger commits it. The day folders, the order store's largest id and the
+    ledger of batches (staged in ``batches``) follow; if the job stops among these steps, readers take the days
+    from the staged copy, and the next job that writes finishes the steps.
     """
-    spark.createDataFrame([(content, days, int(max_id), batches)], _CHANGES).coalesce(1).write.mode("append").parquet(
-        lake.ledger("changes"))
+    snapshot_overwrite(spark.createDataFrame([(dataset, content, days, files_per_day, max_id, batches)], _CHANGE).coalesce(1),
+                       _change_ledger(lake))
     finish_changes(spark, lake)
 
 
+def pending_change(spark: SparkSession, lake: Lake) -> Row | None:
+    return read_dataset(spark, _change_ledger(lake), _CHANGE).first()
+
+
 def finish_changes(spark: SparkSession, lake: Lake) -> None:
-    """Carry out committed changes of the order store that a stopped job left unfinished.
+    """Carry out a committed change that a stopped job left unfinished.
 
     Every step replaces whole days or values, so repeating one does no harm.
     """
-    finished = read_dataset(spark, lake.ledger("changes_finished"), _FINISHED)
-    for change in read_dataset(spark, lake.ledger("changes"), _CHANGES).join(finished, "content", "left_anti").collect():
-        if change.days:
-            rows = spark.read.schema(RAW_ORDERS).parquet(change.content).where(F.col("order_date").isin(change.days))
-            replace_partitions(rows, lake.source_orders, ORDERS, change.days)
+    change = pending_change(spark, lake)
+    if change is None:
+        return
+    if change.days:
+        rows = spark.read.schema(RAW_ORDERS).parquet(change.content).where(F.col("order_date").isin(change.days))
+        if change.files_per_day:
+            write_few_files(rows, change.dataset, change.files_per_day)
+        else:
+            replace_partitions(rows, change.dataset, ORDERS, change.days)
+    if change.max_id is not None:
         record_max_id(spark, lake, change.max_id)
-        if change.batches:
-            spark.read.schema(BATCH_LEDGER).parquet(change.batches).write.mode("append").parquet(lake.ledger("batches"))
-        spark.createDataFrame([(change.content,)], _FINISHED).coalesce(1).write.mode("append").parquet(
-            lake.ledger("changes_finished"))
+    if change.batches:
+        applied = spark.read.schema(BATCH_LEDGER).parquet(change.batches)
+        snapshot_overwrite(committed_batches(spark, lake).unionByName(applied).distinct().coalesce(1), _batch_ledger(lake))
+    snapshot_overwrite(spark.createDataFrame([], _CHANGE), _change_ledger(lake))
+    for copy in filter(None, (change.days and change.content, change.batches)):
+        discard(spark, copy)
+
+
+def _batch_ledger(lake: Lake) -> str:
+    return lake.path("ledger", "batches", CURRENT)
+
+
+def committed_batches(spark: SparkSession, lake: Lake) -> DataFrame:
+    """``batch_id, contents`` of every batch that the order store has taken."""
+    return read_dataset(spark, _batch_ledger(lake), BATCH_LEDGER)
 
 
 def read_order_store(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -100,6 +124,16 @@ def read_order_store(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_dataset(spark, lake.source_orders, RAW_ORDERS)
 
 
+def read_raw_orders(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The raw order layer. Days that a stopped job had begun to replace come from its staged copy."""
+    stored = read_dataset(spark, lake.raw_orders, RAW_ORDERS)
+    change = pending_change(spark, lake)
+    if change is None or change.dataset != lake.raw_orders:
+        return stored
+    begun = F.col("order_date").isin(change.days)
+    return stored.where(~begun).unionByName(spark.read.schema(RAW_ORDERS).parquet(change.content).where(begun))
+
+
 @dataclass
 class UpsertResult:
     table: DataFrame
@@ -132,7 +166,8 @@ def upsert_order_store(spark: SparkSession, lake: Lake, batch: G.Batch) -> Upser
     touched = staged.where("_matched").select("_old_day", "order_date").distinct().collect()
     days = sorted({d for r in touched for d in (r._old_day, r.order_date) if d is not None})
     if days:
-        commit_change(spark, lake, content, days, max(start_after, staged.agg(F.max("id")).first()[0] or 0))
+        commit_change(spark, lake, lake.source_orders, content, days,
+                      max(start_after, staged.agg(F.max("id")).first()[0] or 0))
     return UpsertResult(read_order_store(spark, lake), days, invalid)
 
 
@@ -147,10 +182,30 @@ def ingest_orders(spark: SparkSession, orders: DataFrame, lake: Lake, start: str
     part-way, leaves the same layer: uncommitted files of a stopped attempt
     never become visible, and every day present is rewritten whole.
     """
+    finish_changes(spark, lake)
+    _land(orders, lake, *parse_window(start, end))
+    return read_raw_orders(spark, lake)
+
+
+def _land(orders: DataFrame, lake: Lake, start: dt.date, end: dt.date) -> None:
+    partition_overwrite(_dated_window(orders, start, end), lake.raw_orders)
+
+
+def _dated_window(orders: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    return date_range_filter(orders.select(*ORDER_COLUMNS), "order_datetime", start, end) \
+        .withColumn("order_date", order_date("order_datetime"))
+
+
+def reingest_orders(spark: SparkSession, orders: DataFrame, lake: Lake, start: str | dt.date, end: str | dt.date) -> None:
+    """Make the raw layer hold exactly the source's orders of an inclusive date window.
+
+    Unlike ``ingest_orders`` it also empties days that have no source rows left, so an order that moved to
+    another day is not counted on both.
+    """
+    finish_changes(spark, lake)
     s, e = parse_window(start, end)
-    window = date_range_filter(orders.select(*ORDER_COLUMNS), "order_datetime", s, e)
-    partition_overwrite(window.withColumn("order_date", order_date("order_datetime")), lake.raw_orders)
-    return read_dataset(spark, lake.raw_orders, RAW_ORDERS)
+    landed = raw_window(spark, lake, s, e).select("order_date").distinct().collect()
+    replace_partitions(_dated_window(orders, s, e), lake.raw_orders, ORDERS, [r.order_date for r in landed])
 
 
 def raw_window(spark: SparkSession, lake: Lake, start: str | dt.date | None = None,
@@ -158,8 +213,7 @@ def raw_window(spark: SparkSession, lake: Lake, start: str | dt.date | None = No
     """Rows of ``raw/order`` in an inclusive window. The filter names both the
     day folder and the timestamp, so only the window's folders are listed."""
     s, e = parse_window(start, end)
-    return date_range_filter(read_dataset(spark, lake.raw_orders, RAW_ORDERS), "order_datetime", s, e,
-                             date_col="order_date")
+    return date_range_filter(read_raw_orders(spark, lake), "order_datetime", s, e, date_col="order_date")
 
 
 def key_report(df: DataFrame, name: str) -> DataFrame:
@@ -207,7 +261,7 @@ def enrich_all(spark: SparkSession, lake: Lake) -> DataFrame:
     Every day is replaced, so a changed dimension attribute restates history.
     The old days stay readable until all new ones are written.
     """
-    raw = read_dataset(spark, lake.raw_orders, RAW_ORDERS)
+    raw = read_raw_orders(spark, lake)
     wide = _wide_from_raw(spark, lake, raw)
     partition_overwrite(wide, lake.wide_orders)
     # Enrichment keeps every order, so only days without raw orders are left over.
@@ -239,10 +293,11 @@ def enrich_listed_days(spark: SparkSession, lake: Lake, days: list[dt.date]) ->
     """Re-enrich the listed days; days whose raw rows are gone are emptied."""
     if not days:
         return
-    raw = read_dataset(spark, lake.raw_orders, RAW_ORDERS).where(F.col("order_date").isin(days))
+    raw = read_raw_orders(spark, lake).where(F.col("order_date").isin(days))
     wide = _wide_from_raw(spark, lake, raw)
-    staged = stage(wide, lake.staging("enrich-days"))
-    replace_partitions(staged, lake.wide_orders, _WIDE_DATA, days)
+    copy = lake.staging("enrich-days")
+    replace_partitions(stage(wide, copy), lake.wide_orders, _WIDE_DATA, days)
+    discard(spark, copy)
 
 
 # --- marts ------------------------------------------------------------------------
@@ -261,6 +316,12 @@ def read_mart(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     return spark.read.parquet(lake.mart(name))
 
 
+def customer_mart_with_exact_average(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The stored customer mart with the average to all 20 decimals instead of the 9 it is served with."""
+    average = M.average_order_value(F.col("total_spent"), F.col("total_orders"))
+    return read_mart(spark, lake, "customer_purchase_behavior").withColumn("avg_order_value", average)
+
+
 def build_marts(spark: SparkSession, lake: Lake) -> DataFrame:
     """Recompute the four marts over all of ``transform/order`` and replace them.
 
@@ -336,13 +397,14 @@ def run_window(spark: SparkSession, lake: Lake, batch: G.Batch | None, dims: dic
                end: str | dt.date | None = None) -> DataFrame:
     """One run: upsert the batch into the order store, extract its window,
     snapshot the dimensions, enrich all raw days, rebuild and publish the
-    marts. Without a batch, the dates from ``start`` to ``end`` are run again.
+    marts. Without a batch, the dates from ``start`` to ``end`` are run again,
+    whatever an earlier run committed for them.
     Returns the published daily mart with the mart's own types."""
     touched = upsert_order_store(spark, lake, batch).touched_days if batch else []
-    start, end = (batch.start, batch.end) if batch else (start, end)
-    ingest_orders(spark, read_order_store(spark, lake), lake, start, end)
+    start, end = (batch.start, batch.end) if batch else parse_window(start, end)
+    reingest_orders(spark, read_order_store(spark, lake), lake, start, end)
     if touched:
-        # A day whose last order moved elsewhere must not keep its old rows.
+        # An order may have left a day outside the batch's window.
         refresh_raw_days(spark, lake, touched)
     ingest_dimensions(spark, dims, lake)
     enrich_all(spark, lake)
@@ -383,18 +445,38 @@ def backfill(spark: SparkSession, orders: DataFrame, dims: dict[str, DataFrame],
     snapshot, enrich and rebuild the marts once. Windows already committed by
     an earlier attempt are skipped; ``redo`` runs them again, so that corrected
     orders arrive. Returns the daily mart."""
+    finish_changes(spark, lake)
     done = set() if redo else committed_windows(spark, lake, "backfill")
     for s, e in weekly_windows(start, end, days):
         if (s, e) in done:
             continue
-        ingest_orders(spark, orders, lake, s, e)
+        if redo:
+            reingest_orders(spark, orders, lake, s, e)
+        else:
+            _land(orders, lake, s, e)
         commit_window(spark, lake, "backfill", s, e)
+    return refresh_from_raw(spark, lake, dims)
+
+
+def refresh_from_raw(spark: SparkSession, lake: Lake, dims: dict[str, DataFrame]) -> DataFrame:
+    """Snapshot the dimensions, enrich all raw days and replace the marts. Returns the daily mart."""
     ingest_dimensions(spark, dims, lake)
     enrich_all(spark, lake)
     build_marts(spark, lake)
     return read_mart(spark, lake, "daily_sales_summary")
 
 
+def rerun_dates(spark: SparkSession, orders: DataFrame, dims: dict[str, DataFrame], lake: Lake,
+                start: str | dt.date, end: str | dt.date) -> DataFrame:
+    """Run an inclusive date window again, so that late and corrected orders reach the lake and the marts.
+
+    The window's days become exactly what ``orders`` holds for them; running them once more changes nothing.
+    Returns the daily mart.
+    """
+    reingest_orders(spark, orders, lake, start, end)
+    return refresh_from_raw(spark, lake, dims)
+
+
 def order_span(orders: DataFrame) -> tuple[dt.date, dt.date]:
     """First and last calendar day of the orders."""
     r = orders.agg(F.min(order_date("order_datetime")).alias("s"),
@@ -409,42 +491,41 @@ def _batch_contents(batches: DataFrame) -> DataFrame:
         F.concat_ws(":", F.count("*"), F.sum(row.cast("decimal(20,0)"))).alias("contents"))
 
 
-def replay_into_store(spark: SparkSession, lake: Lake, batches: DataFrame) -> DataFrame:
+def replay_into_store(spark: SparkSession, lake: Lake, batches: DataFrame, per_commit: int = 500) -> DataFrame:
     """Apply every batch not yet committed to the order store, in batch order.
 
-    Committed batch ids are recorded in ``ledger/batches`` as part of the commit,
-    so a rerun after a stop resumes with the uncommitted batches and never
-    applies a batch twice. A committed batch that comes with other rows than
-    before, such as a part that arrived late, fails the job before anything is
-    written. Invalid rows of each batch are quarantined.
+    ``per_commit`` batches at a time are applied and committed together with their ids, so a rerun after a
+    stop resumes with the first uncommitted batch and never applies one twice; 1 commits after every batch,
+    more save rewriting the same days. A committed batch that comes with other rows than before, such as a
+    part that arrived late, fails the job before anything is written. Invalid rows of each batch are
+    quarantined.
     """
     finish_changes(spark, lake)
-    done = read_dataset(spark, lake.ledger("batches"), BATCH_LEDGER).distinct()
-    changed = _batch_contents(batches).join(done.withColumnRenamed("contents", "_committed"), "batch_id") \
+    done, contents = committed_batches(spark, lake), _batch_contents(batches)
+    changed = contents.join(done.withColumnRenamed("contents", "_committed"), "batch_id") \
         .where(~F.col("contents").eqNullSafe(F.col("_committed"))).select("batch_id").take(5)
     if changed:
         raise ValueError(f"batches {sorted(r.batch_id for r in changed)} were committed with other rows")
-    pending = batches.join(done.select("batch_id"), "batch_id", "left_anti")
-    if pending.limit(1).count() == 0:
-        return read_order_store(spark, lake).select(*ORDER_COLUMNS)
-    span = pending.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
-    # One quarantine folder per replayed range of batches: a rerun of the same
-    # range replaces it instead of adding copies.
-    with_batch_validity(pending).where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(
-        lake.path("quarantine", "batch_rows_replayed", f"batches={span.lo}-{span.hi}"))
+    pending = sorted(r.batch_id for r in contents.join(done, "batch_id", "left_anti").select("batch_id").collect())
+    for at in range(0, len(pending), per_commit):
+        some = pending[at:at + per_commit]
+        _replay_and_commit(spark, lake, batches.where(F.col("batch_id").between(some[0], some[-1])
+                                                      & F.col("batch_id").isin(some)))
+    return read_order_store(spark, lake).select(*ORDER_COLUMNS)
 
-    store = read_order_store(spark, lake)
-    start_after = stored_max_id(spark, lake)
-    # The replayed keys are checkpointed inside replay_batches; only the rows
-    # that changed are staged here, and only the days they touch are read back.
-    replayed = G.replay_batches(store.select(*ORDER_COLUMNS), pending, start_after).withColumn(
+
+def _replay_and_commit(spark: SparkSession, lake: Lake, batches: DataFrame) -> None:
+    partition_overwrite(with_batch_validity(batches).where(~F.col("valid")).drop("valid"),
+                        lake.quarantine("batch_rows"), "batch_id")
+    store, start_after = read_order_store(spark, lake), stored_max_id(spark, lake)
+    replayed = G.replay_batches(store.select(*ORDER_COLUMNS), batches, start_after).withColumn(
         "order_date", order_date("order_datetime"))
-    changed = stage(replayed.where("_changed"), lake.staging("replay-changed"))
-    days = sorted({d for r in changed.select("_old_day", "order_date").distinct().collect()
-                   for d in (r._old_day, r.order_date) if d is not None})
+    # Only the rows that changed are looked at here, and only the days they touch are staged.
+    changed = replayed.where("_changed").agg(
+        F.array_union(F.collect_set("_old_day"), F.collect_set("order_date")).alias("days"), F.max("id").alias("id")).first()
+    days = sorted(changed.days)
     content, applied = lake.staging("replay-days"), lake.staging("replay-batches")
     if days:
         stage(replayed.where(F.col("order_date").isin(days)).select(*RAW_ORDERS.fieldNames()), content)
-    stage(_batch_contents(pending).coalesce(1), applied)
-    commit_change(spark, lake, content, days, max(start_after, changed.agg(F.max("id")).first()[0] or 0), applied)
-    return read_order_store(spark, lake).select(*ORDER_COLUMNS)
+    stage(_batch_contents(batches).coalesce(1), applied)
+    commit_change(spark, lake, lake.source_orders, content, days, max(start_after, changed.id or 0), applied)

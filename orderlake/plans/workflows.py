@@ -16,6 +16,8 @@ from orderlake.functions.dates import order_date
 from orderlake.operators import merge as G
 from orderlake.operators import quality as Q
 from orderlake.plans import jobs as J
+from orderlake.plans.marts import CUSTOMER_PURCHASE_BEHAVIOR_SQL
+from orderlake.plans.upkeep import erase_customers as erase
 from orderlake.schemas import MART_SERVING_TYPES, ORDER_COLUMNS, PRODUCTS, RAW_ORDERS
 from orderlake.session import new_work_dir
 from orderlake.sources.lake import Lake, partition_overwrite, read_dataset, snapshot_overwrite, stage
@@ -146,6 +148,14 @@ PUBLISH_MART_TABLES_SQL = "\nUNION ALL ".join(
     f"SELECT '{table}' AS table_name, '{col}' AS column_name, {pos} AS position, '{dtype}' AS data_type"
     for table, cols in MART_SERVING_TYPES.items() for pos, (col, dtype) in enumerate(cols, start=1))
 
+# The customer mart once deleted customers have left the orders and the customer snapshot.
+ERASE_CUSTOMERS_SQL = CUSTOMER_PURCHASE_BEHAVIOR_SQL.replace("WITH enriched AS (", """
+WITH erased AS (SELECT key_id FROM dim_deletions WHERE dimension = 'customer'),
+kept_orders AS (SELECT * REPLACE (CASE WHEN customer_id NOT IN (FROM erased) THEN customer_id END AS customer_id)
+                FROM shop_orders),
+kept_customers AS (SELECT * FROM shop_customers WHERE id NOT IN (FROM erased)),
+enriched AS (""").replace("FROM shop_orders o", "FROM kept_orders o").replace("JOIN shop_customers c", "JOIN kept_customers c")
+
 DELETE_SET_NULL_SQL = """
 SELECT o.id, o.order_id, o.order_datetime, o.customer_id,
        CASE WHEN o.campaign_id IN (SELECT key_id FROM dim_deletions WHERE dimension = 'campaign')
@@ -344,6 +354,16 @@ def delete_set_null(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(s.orders.schema).parquet(lake.path("source", "orders_after_deletions"))
 
 
+def erase_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer mart of a full lake after the deleted customers are erased from all its layers."""
+    s = _s(spark, source_dir)
+    lake = _lake_with_raw(spark, s, "erase")
+    J.enrich_all(spark, lake)
+    J.build_marts(spark, lake)
+    erase(spark, lake, s.deletions.where("dimension = 'customer'").select("key_id"))
+    return J.customer_mart_with_exact_average(spark, lake)
+
+
 def raw_window_scan_of(spark: SparkSession, lake: Lake, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Rows of one window from an existing raw layer."""
     return J.raw_window(spark, lake, start, end).select(*RAW_ORDERS.fieldNames())

@@ -79,6 +79,15 @@ DIM_DELETIONS = _struct(
     ("deleted_at", T.TimestampNTZType()),
 )
 
+CUSTOMER_VERSIONS = _struct(
+    ("version_id", T.LongType()),
+    ("customer_id", T.LongType()),
+    ("changed_at", T.TimestampNTZType()),
+    ("country", T.StringType()),
+    ("age", T.IntegerType()),
+    ("job", T.StringType()),
+)
+
 ENRICHED = _struct(
     ("order_id", T.StringType()),
     ("order_datetime", T.TimestampNTZType()),
@@ -112,6 +121,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "order_batches": ORDER_BATCHES,
     "order_drafts": ORDER_DRAFTS,
     "dim_deletions": DIM_DELETIONS,
+    "customer_versions": CUSTOMER_VERSIONS,
 }
 
 # Column rules of the operational source database, per table: the columns that

@@ -8,7 +8,7 @@ Layout under a lake root (any Hadoop file system URI)::
     refine/<mart>/snapshot=current/      the four marts
     source/orders/order_date=.../        the operational order table
     quarantine/<name>/                   rows held back, with reasons
-    staging/<run>/                       staged copies, kept until a commit
+    staging/<purpose>/                   staged copies, emptied after a commit
     ledger/<name>/                       commit records of multi-step jobs
 
 Old files go only after the new content is written in full. One job at a time
@@ -17,7 +17,6 @@ may write to a lake.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -58,7 +57,7 @@ class Lake:
         return self.path("quarantine", name)
 
     def staging(self, purpose: str) -> str:
-        return self.path("staging", f"{purpose}-{uuid.uuid4().hex[:12]}")
+        return self.path("staging", purpose)
 
     def ledger(self, name: str) -> str:
         return self.path("ledger", name)
@@ -117,6 +116,15 @@ def partition_overwrite(df: DataFrame, path: str, partition_col: str = "order_da
      .parquet(path))
 
 
+def write_few_files(df: DataFrame, path: str, files: dict, partition_col: str = "order_date") -> None:
+    """Replace the partitions that ``files`` names with the rows of ``df``, each in at most so many files."""
+    count = F.element_at(F.create_map(*[F.lit(x) for item in files.items() for x in item]), F.col(partition_col))
+    part = F.pmod(F.xxhash64(*[c for c in df.columns if c != partition_col]), count).alias("_part")
+    # A task writes one file for each partition it holds rows of, however many parts come together in it.
+    (df.withColumn("_part", part).repartition(partition_col, "_part").sortWithinPartitions(partition_col).drop("_part")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+
+
 def truncate_partitions(spark: SparkSession, path: str, data_schema: T.StructType, partition_col: str,
                         values: list) -> None:
     """Empty the given partitions of a dataset.
@@ -134,6 +142,8 @@ def replace_partitions(df: DataFrame, path: str, data_schema: T.StructType, valu
                        partition_col: str = "order_date") -> None:
     """Make the listed partitions hold exactly the rows of ``df``; those without rows are emptied."""
     partition_overwrite(df, path, partition_col)
+    if not values:
+        return
     present = {r[0] for r in df.select(partition_col).distinct().collect()}
     truncate_partitions(df.sparkSession, path, data_schema, partition_col, [v for v in values if v not in present])
 
@@ -142,3 +152,8 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return it read back, cutting its lineage."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Empty a staged copy that is no longer needed."""
+    spark.createDataFrame([], "discarded boolean").coalesce(1).write.mode("overwrite").parquet(path)

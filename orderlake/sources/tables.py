@@ -1,8 +1,8 @@
 """Readers for the operational source tables delivered as Parquet files.
 
 A source folder holds one ``<table>.parquet`` dataset per table (customers,
-campaigns, products, orders, upsert batches, order drafts and dimension
-deletions). Every table is read with its declared schema, never inferred.
+campaigns, products, orders, upsert batches, order drafts, dimension deletions
+and customer versions). Every table is read with its declared schema, never inferred.
 """
 
 from __future__ import annotations
@@ -57,3 +57,7 @@ class SourceTables:
     @property
     def deletions(self) -> DataFrame:
         return self.table("dim_deletions")
+
+    @property
+    def customer_versions(self) -> DataFrame:
+        return self.table("customer_versions")

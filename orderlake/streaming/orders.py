@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.functions.dates import order_date
 from orderlake.plans import jobs as J
 from orderlake.schemas import ORDER_BATCHES, ORDERS, RAW_ORDERS
-from orderlake.sources.lake import Lake, partition_overwrite, read_dataset, stage
+from orderlake.sources.lake import Lake, discard, partition_overwrite, read_dataset, stage
 
 DAILY_MART_COLUMNS = ["order_date", "total_orders", "total_quantity_sold", "total_gross_revenue",
                       "total_discount", "total_net_revenue"]
@@ -125,8 +125,9 @@ def start_batch_apply(spark: SparkSession, source: str, lake: Lake, checkpoint:
     whole in one micro-batch; a later part of it stops the stream with an error.
     """
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        rows = stage(batch, lake.staging(f"stream-batches-{epoch_id}"))
-        J.replay_into_store(spark, lake, rows)
+        copy = lake.staging("stream-batches")
+        J.replay_into_store(spark, lake, stage(batch, copy))
+        discard(spark, copy)
 
     writer = (read_batch_stream(spark, source, max_files_per_trigger).writeStream
               .option("checkpointLocation", checkpoint)

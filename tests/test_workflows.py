@@ -27,6 +27,7 @@ CASES = [
     (W.quarantine_invalid_orders, C.QUARANTINE_INVALID_ORDERS_SQL),
     (W.delete_set_null, W.DELETE_SET_NULL_SQL),
     (W.enrich_order_window, Ma.ENRICH_ORDER_WINDOW_SQL),
+    (W.erase_customers, W.ERASE_CUSTOMERS_SQL),
 ]
 
 
