@@ -71,7 +71,8 @@ def fit_languages(labelled: DataFrame, smoothing: float = 0.02) -> LanguageModel
     """Learn from all rows of ``labelled(text, lang)``; rows with a null are ignored.
 
     What reaches the driver is one count per language and bucket, whatever the size
-    of the corpus: at most ``MAX_LANGUAGES`` times ``BUCKETS``.
+    of the corpus: at most ``MAX_LANGUAGES`` times ``BUCKETS``. Of more distinct labels, those with the most
+    text are learnt; the others are taken for mistakes, and their texts get the label that fits them best.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -87,10 +88,8 @@ def fit_languages(labelled: DataFrame, smoothing: float = 0.02) -> LanguageModel
 
     totals = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL") \
         .mapInArrow(counted, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")) \
-        .groupBy("lang").agg(F.collect_list("bucket").alias("buckets"), F.collect_list("n").alias("counts"))
-    rows = sorted(totals.limit(MAX_LANGUAGES + 1).collect())
-    if len(rows) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+        .groupBy("lang").agg(F.sum("n").alias("total"), F.collect_list("bucket").alias("buckets"), F.collect_list("n").alias("counts"))
+    rows = sorted(totals.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES).drop("total").collect())
     counts = np.zeros((len(rows), BUCKETS))
     for i, row in enumerate(rows):
         counts[i, row.buckets] = row.counts

@@ -223,6 +223,31 @@ def test_line_blocks_decide_beside_adverts_and_teasers():
     assert main_text(f"<article>{body}</article><div>{'Imprint of the site. ' * 6}</div>").count("Imprint") == 0
 
 
+def test_names_weigh_text_but_never_delete_the_article():
+    # Made-up pages; C and S mark comments and sidebars.
+    long = "Long sentence of the text. " * 5
+    body = f"<p>{long}</p>" * 3
+    whole = [f'<article class="widget-tutorial">{body}</article>', f'<main id="notice-of-change">{body}</main>',
+             f'<div class="elementor-widget x">{body}</div><footer>End</footer>', f"<form id=page>{body}</form>",
+             f'<div class="has-sidebar"><main>{body}</main><div class="sidebar">S {long}</div></div>',
+             f'<article>{body}</article><article class="comment">C {long}</article><ul class="responses"><li>C {long * 3}</ul>',
+             f'<article>{body}</article><section id="comments"><article>C {long * 9}</article></section><article>C {long}</article>']
+    assert [main_text(page) for page in whole] == ["\n\n".join([long.strip()] * 3)] * len(whole)
+    parts = f'<article>{body}<div class="share-price"><p>{long}</div><div class="share-buttons">Tweet</div></article>'
+    assert main_text(parts).count("Long") == 20 and "Tweet" not in main_text(parts)
+    unmarked = f"<div>Short text of its own.</div><nav>Menu</nav><div>{body}</div>"
+    assert (main_text(unmarked).count("Short"), main_text(unmarked, surge=1).count("Short")) == (0, 1)
+
+
+def test_more_labels_than_languages(spark):
+    rows = [(i, "der die das und" if i % 2 else "the and of to", "de" if i % 2 else "en") for i in range(40)]
+    rows += [(100 + i, "ab", f"typo {i}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_languages(docs)
+    assert len(model.languages) == 250 and {"de", "en"} <= set(model.languages)
+    assert {r.lang_pred for r in identify_languages(docs.where("doc_id < 40"), model).collect()} == {"de", "en"}
+
+
 def test_pages_keep_every_row(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a</p>", "x"), (1, "u", None, "y"), (None, None, "", "z")],
                                   "page_id long, url string, html string, text string")
