@@ -172,13 +172,14 @@ def _probabilities(tree: Tree, chains: list[np.ndarray], word: np.ndarray, n_wor
     return p, counts, steps
 
 
-def grow_tree(docs: DataFrame, max_depth: int = 2, min_share: float = 5e-4, back_off: float = 0.4,
+def grow_tree(docs: DataFrame, max_depth: int = 3, min_share: float = 4e-5, back_off: float = 0.4,
               min_gain: float = 10.0) -> Tree:
     """Learn the tree from all of ``docs(text)``; null texts count as empty.
 
     A context is retained if its own distribution explains the tokens after it better than its
     parent's by more than ``min_gain`` times the logarithm of their number, each token judged
-    with itself left out. No documents give a tree that knows only the unseen symbol.
+    with itself left out. Contexts have up to ``max_depth`` words and make up ``min_share`` of all tokens at
+    least: every task holds the tree, and this bounds it at any size of the corpus. No documents give a tree that knows only the unseen symbol.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
@@ -248,7 +249,7 @@ def grow_tree(docs: DataFrame, max_depth: int = 2, min_share: float = 5e-4, back
 
     rows = texts.mapInArrow(summed, "bucket long, words binary, repeats binary, node binary, n binary") \
         .groupBy("bucket").applyInPandas(gains, "node long, word long, n long, gain double") \
-        .groupBy("node", "word").agg(F.sum("n").alias("n"), F.sum("gain").alias("gain")).toPandas()
+        .groupBy("node", "word").agg(F.sum("n").alias("n"), F.sum("gain").alias("gain")).toArrow().to_pandas()
     gain = np.bincount(rows.node, rows.gain, len(tree.parents))
     tree.retained = gain > min_gain * np.log(np.maximum(tree.sizes, 2))
     tree.retained[0] = True

@@ -368,6 +368,47 @@ def test_next_word_probabilities_sum_to_one(spark):
     assert len(sums) > 5 and sums == pytest.approx(np.ones(len(sums)))
 
 
+def test_scores_follow_from_counts(spark):
+    # Made-up texts in which some pairs and triples of words predict the next one.
+    r = random.Random(8)
+    def text():
+        words = ["a", "b"]
+        while r.random() < 0.99:
+            expected = {"b": "c", "c": "d" if words[-3:-1] == ["a", "b"] else "e" if words[-2] == "b" else "g"}.get(words[-1])
+            words.append(expected if expected and r.random() < 0.7 else r.choice("abcdefgh") + r.choice(["", "", "x", "y"]))
+        return words
+    rows = [(i, text(), i % 6 == 0) for i in range(150)]
+    share, back_off, min_gain = 0.004, 0.4, 1.0
+    grams = Counter(tuple(w[i - d:i + 1]) for _, t, held in rows if not held for w in [[*t, None]] for i in range(len(w)) for d in range(min(i, 3) + 1))
+    counts = {g[0]: n for g, n in grams.items() if len(g) == 1}
+    total, once, twice = sum(counts.values()), *(list(counts.values()).count(k) for k in (1, 2))
+    discount = (once + 1) / (once + 2 * twice + 2)
+    candidates = {g for g, n in grams.items() if len(g) < 4 and n >= share * total and all(counts[w] >= share * total for w in g) and g[-1]}
+    candidates = {g for g in candidates if all(g[k:] in candidates for k in range(len(g)))}
+
+    def probability(context, word, retained):
+        p = (counts[word] - discount) / total if word in counts else discount * len(counts) / total
+        for k in range(1, len(context) + 1):
+            if (suffix := context[-k:]) in retained:
+                p = back_off * p + (1 - back_off) * grams[(*suffix, word)] / grams[suffix]
+        return p
+
+    gains = Counter()
+    for gram, n in grams.items():
+        if (context := gram[:-1]) in candidates:
+            rest = (grams[gram] - 1) / max(grams[context] - 1, 1) / probability(context[1:], gram[-1], candidates)
+            gains[context] += n * math.log(back_off + (1 - back_off) * rest)
+    retained = {g for g in candidates if gains[g] > min_gain * math.log(max(grams[g], 2))}
+    assert {len(g) for g in retained} == {1, 2, 3} and retained < candidates
+    docs = spark.createDataFrame([(i, " ".join(t), h) for i, t, h in rows], "doc_id long, text string, held_out boolean").repartition(3)
+    tree = grow_tree(docs.where("NOT held_out"), min_share=share, back_off=back_off, min_gain=min_gain)
+    found = {row.doc_id: row.score for row in score_texts(docs, tree).collect()}
+    for i, t, _ in rows:
+        known = [*t, None]
+        longest = lambda at: max((tuple(known[k:at]) for k in range(max(at - 3, 0), at + 1) if k == at or tuple(known[k:at]) in candidates), key=len)
+        assert found[i] == pytest.approx(sum(math.log10(probability(longest(k), w, retained)) for k, w in enumerate(known)))
+
+
 def test_empty_tables(spark, no_docs):
     none = no_docs.select("doc_id", "text")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
