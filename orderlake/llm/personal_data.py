@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("none", *KINDS)
 ROUNDS = 10
+SAME_VALUE = 1000  # mentions of one value are taken to differ in kind once in so many times, unless texts say otherwise
 
 # Runs are taken whole (possessively): a shorter run could not match where the whole one fails.
 EMAIL = re.compile(r"(?:[A-Za-z0-9._%+-]++@(?P<host>[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+))|[A-Za-z0-9._%+-]++")
@@ -159,8 +160,8 @@ def fit_random_field(docs: DataFrame, smoothing: float = 1.0) -> RandomField:
     """Learn the potentials from all of ``docs(text)``, labelled by the patterns.
 
     Shapes and pairs of labels are few, so the counts that reach the driver are bounded. A
-    mention of which the patterns say nothing counts as none, except on skip edges: there its
-    label is unknown, and only pairs that the patterns label at both ends count.
+    mention of which the patterns say nothing counts as what they say of its value elsewhere in the
+    text, else as none. On skip edges, only pairs that the patterns label at both ends count.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[tuple[str, int, int], int] = {}
@@ -168,6 +169,9 @@ def fit_random_field(docs: DataFrame, smoothing: float = 1.0) -> RandomField:
             for text in batch.column(0):
                 doc = mentions(t := text.as_py() or "", pattern_spans(t))
                 label = np.maximum(doc.labels, 0)
+                for a, b in doc.skips:
+                    if min(doc.labels[a], doc.labels[b]) < 0:
+                        label[[a, b]] = max(doc.labels[a], doc.labels[b], label[a], label[b])
                 keys = [(s, int(k), 0) for s, k in zip(doc.shapes, label)]
                 keys += [("chain edge", int(label[a]), int(label[b])) for a, b in doc.chain]
                 keys += [("skip edge", int(label[a]), int(label[b])) for a, b in doc.skips if min(doc.labels[a], doc.labels[b]) >= 0]
@@ -180,7 +184,7 @@ def fit_random_field(docs: DataFrame, smoothing: float = 1.0) -> RandomField:
     rows = docs.select("text").mapInArrow(counted, "shape string, a int, b int, n long") \
         .groupBy("shape", "a", "b").agg(F.sum("n").alias("n")).collect()
     size, shapes = len(LABELS), {}
-    edges = {"chain edge": np.zeros((size, size)), "skip edge": np.eye(size)}
+    edges = {"chain edge": np.zeros((size, size)), "skip edge": SAME_VALUE * np.eye(size)}
     for r in rows:
         if r.shape in edges:
             edges[r.shape][r.a, r.b] += r.n

@@ -263,6 +263,27 @@ def test_licenses(spark):
     assert all(r.places == 1 for r in found)
 
 
+def test_changed_licenses_by_exact_containment(spark):
+    # Made-up edits: some words of each notice are replaced, few or many.
+    r, rows = random.Random(6), []
+    for i in range(150):
+        words = re.findall(r"[A-Za-z0-9]+", r.choice(list(NOTICES.values())))
+        for _ in range(r.choice([0, 1, 1, 2, 4])):
+            words[r.randrange(len(words))] = "changed"
+        rows.append((i, " ".join(["before"] * r.randrange(9) + words + ["after"] * r.randrange(9))))
+    shingles = lambda w: {tuple(w[k:k + 5]) for k in range(max(len(w) - 4, 1))}
+    expected = {}
+    for i, text in rows:
+        have = text.lower().split()
+        for name, notice in NOTICES.items():
+            wanted = re.findall(r"[a-z0-9]+", notice.lower())
+            share = len(shingles(have) & shingles(wanted)) / len(shingles(wanted))
+            if share >= 0.8:
+                expected[i, name] = pytest.approx(share)
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(x.doc_id, x.license): x.containment for x in found} == expected and len(expected) > 30
+
+
 def test_shortest_licenses(spark):
     notices = {f"l{i}": " ".join(f"term{i}x{k}" for k in range(5)) for i in range(60)}
     rows = [(i, f"some words before {t} and some more words after") for i, t in enumerate(notices.values())]
@@ -368,6 +389,39 @@ def test_next_word_probabilities_sum_to_one(spark):
     assert len(sums) > 5 and sums == pytest.approx(np.ones(len(sums)))
 
 
+def test_random_field_finds_what_patterns_miss(spark):
+    # Made-up phone numbers: each is written with a country code first, a third of them again without it.
+    r, rows, again = random.Random(1), [], set()
+    digits = lambda n: "".join(r.choice("0123456789") for _ in range(n))
+    for i in range(300):
+        a, b, c = r.choice("23456789") + digits(2), digits(3), digits(4)
+        text = f"Call +1 {a} {b} {c} today. Order 2024-{digits(4)}-{digits(3)} has shipped. "
+        if i % 3 == 0:
+            again.add((i, 3, len(text) + 7, len(text) + 19))
+            text += f"Again: {a}-{b}-{c} please."
+        elif i % 3 == 1:
+            text += f"Part {digits(3)}-{digits(3)}-{digits(4)} is missing."
+        rows.append((i, text))
+    field = P.fit_random_field(spark.createDataFrame(rows, "doc_id long, text string"))
+    added = {(i, *span) for i, text in rows for span in field.spans(text)[1]}
+    assert len(added & again) >= 0.95 * len(again) and len(added - again) <= 0.02 * len(again)
+
+
+def test_marginals_equal_enumeration():
+    # Random potentials over a tree of five mentions, one of them labelled.
+    r, size = np.random.default_rng(4), len(P.LABELS)
+    pairwise = [m + m.T for m in r.normal(size=(2, size, size))]
+    field = P.RandomField({s: r.normal(size=size) for s in "xyz"}, np.zeros(size), *pairwise)
+    doc = P.Mentions([(0, 1)] * 5, np.array([-1, 2, -1, -1, -1]), list("xyzxy"), np.array([(0, 1), (1, 2)]), np.array([(0, 3), (2, 4)]))
+    exact = np.zeros((5, size))
+    for labels in np.ndindex(*[size] * 5):
+        if labels[1] == 2:
+            score = sum(field.shapes[s][k] for n, (s, k) in enumerate(zip(doc.shapes, labels)) if n != 1)
+            score += sum(t[labels[a], labels[b]] for t, edges in zip(pairwise, (doc.chain, doc.skips)) for a, b in edges)
+            exact[range(5), labels] += np.exp(score)
+    assert field.marginals(doc) == pytest.approx(exact / exact.sum(axis=1, keepdims=True), abs=0.02)
+
+
 def test_scores_follow_from_counts(spark):
     # Made-up texts in which some pairs and triples of words predict the next one.
     r = random.Random(8)
