@@ -201,24 +201,35 @@ def grow_tree(docs: DataFrame, max_depth: int = 3, min_share: float = 4e-5, back
     size = len(often)
     tree.edges.append(np.arange(size, dtype=np.int64))
     tree.parents, tree.sizes = np.zeros(size + 1, np.int64), np.append(0, tree.frequent_counts)
+    if size ** max_depth >= 2**63:
+        raise ValueError(f"contexts of {max_depth} words need a larger min_share")
+
+    def longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Runs of two or more frequent words before a token, the last word first, as numbers to the base ``size``."""
+        for batch in _parts(batches):
+            words, of = tokens(batch.column(0))
+            known, code = _find(tree.frequent, words), np.zeros(len(words), np.int64)
+            for depth in range(1, max_depth + 1):
+                before = np.full(len(words), -1)
+                before[depth:] = np.where(of[depth:] == of[:-depth], known[:-depth], -1)
+                code = np.where((code >= 0) & (before >= 0), code * size + before, -1)
+                if depth > 1:
+                    codes, n = np.unique(code[code >= 0], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), depth)), pa.array(codes), pa.array(n)], ["depth", "code", "n"])
+
+    # A context is no more frequent than its suffixes, so those of every context found are found as well.
+    found = sorted(texts.mapInArrow(longer, "depth long, code long, n long").groupBy("depth", "code").agg(F.sum("n").alias("n"))
+                   .where(F.col("n") >= min_share * total).collect())
+    suffixes, first = np.arange(size), 1
     for depth in range(2, max_depth + 1):
-        def longer(batches: Iterator[pa.RecordBatch], tree: Tree = tree, depth: int = depth) -> Iterator[pa.RecordBatch]:
-            first = 1 + sum(map(len, tree.edges[:-1]))
-            for batch in _parts(batches):
-                words, of = tokens(batch.column(0))
-                node, known = _contexts(tree, words, of), _find(tree.frequent, words)
-                ok = np.flatnonzero((node[depth:] >= first) & (of[depth:] == of[:-depth]) & (known[:-depth] >= 0)) + depth
-                codes, n = np.unique(node[ok] * size + known[ok - depth], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
-
-        found = sorted(texts.mapInArrow(longer, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-                       .where(F.col("n") >= min_share * total).collect())
-        if not found:
+        codes = np.array([r.code for r in found if r.depth == depth], np.int64)
+        if not len(codes):
             break
-        codes = np.array([r.code for r in found], np.int64)
-        tree.edges.append(codes)
-        tree.parents = np.append(tree.parents, codes // size)
-        tree.sizes = np.append(tree.sizes, [r.n for r in found])
+        parents = first + np.searchsorted(suffixes, codes // size)
+        suffixes, first = codes, len(tree.parents)
+        tree.edges.append(parents * size + codes % size)
+        tree.parents = np.append(tree.parents, parents)
+        tree.sizes = np.append(tree.sizes, [r.n for r in found if r.depth == depth])
 
     tree.retained = np.ones(len(tree.parents), bool)
     buckets, everything = int(total // TOKENS_PER_BUCKET) + 1, tree.chains()
