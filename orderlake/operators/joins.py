@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import new_work_dir
+
 
 def left_join_dimension(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """``fact LEFT JOIN dim USING (key)``: the fact columns, then the dimension's other columns.
@@ -37,11 +39,19 @@ def repeated_key_weights(dim: DataFrame, key: str, weight: str) -> DataFrame:
 
 def with_join_weight(fact: DataFrame, dims: list[tuple[DataFrame, str, str]], weight: str = "_w") -> DataFrame:
     """Add column ``weight``: how many rows each fact row becomes after left
-    joins to every ``(dim, fact_key, dim_key)`` in ``dims``."""
-    out = fact
-    names = [f"_w{i}" for i in range(len(dims))]
-    for name, (dim, fact_key, dim_key) in zip(names, dims):
-        repeated = repeated_key_weights(dim.select(F.col(dim_key).alias(fact_key)), fact_key, name)
-        out = left_join_dimension(out, repeated, fact_key)
-    total = reduce(lambda a, b: a * b, [F.coalesce(F.col(n), F.lit(1)) for n in names], F.lit(1).cast("long"))
-    return out.withColumn(weight, total).drop(*names)
+    joins to every ``(dim, fact_key, dim_key)`` in ``dims``.
+
+    The repeated ids are found and stored first. They are few, however large their dimension is, and Spark
+    decides by the size of their files whether to broadcast them, so the fact rows need not be shuffled.
+    """
+    spark = fact.sparkSession
+    found = [repeated_key_weights(dim.select(F.col(dim_key).alias("id")), "id", "copies").withColumn("dim", F.lit(i))
+             for i, (dim, _, dim_key) in enumerate(dims)]
+    path = f"{new_work_dir(spark, 'repeated-ids')}/ids"
+    reduce(DataFrame.unionByName, found).write.parquet(path)
+    repeated = spark.read.schema("id long, copies long, dim int").parquet(path)
+    out, total = fact, F.lit(1).cast("long")
+    for i, (_, fact_key, _) in enumerate(dims):
+        ids = repeated.where(F.col("dim") == i).select(F.col("id").alias(fact_key), F.col("copies").alias(f"_w{i}"))
+        out, total = left_join_dimension(out, ids, fact_key), total * F.coalesce(F.col(f"_w{i}"), F.lit(1))
+    return out.withColumn(weight, total).drop(*[f"_w{i}" for i in range(len(dims))])

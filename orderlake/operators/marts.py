@@ -4,10 +4,10 @@ Two forms are offered for each mart. The ``*_of`` functions aggregate an
 already enriched (wide) table, as the refine step of the lake does. The
 ``*_from_sources`` functions compute the same rows straight from the source
 tables without materialising the wide table: orders are aggregated by the
-single key a mart needs before any dimension is joined, so the shuffle carries
+single key a mart needs before its labels are joined, so the shuffle carries
 one row per key instead of every order. Dimension ids that occur more than
-once multiply order rows in the wide table; the pre-aggregated form applies
-that multiplicity as an exact integer weight.
+once multiply order rows in the wide table; the few such ids are looked up
+first and applied as an exact integer weight.
 """
 
 from __future__ import annotations

@@ -5,9 +5,8 @@
   the checkpoint neither loses nor repeats a file. Late orders simply land in
   their own day's folder.
 * ``start_daily_sales`` keeps per-day totals in checkpointed state and merges
-  each micro-batch's changed days into a day-partitioned mart. The state of a
-  day is dropped only once the watermark has passed it by the allowed
-  lateness, so late orders within that lateness still update their day.
+  each micro-batch's changed days into a day-partitioned mart. It keeps one small
+  row per day for good, so an order counts however late it arrives.
 * ``start_batch_apply`` applies upsert batches as their files arrive, each
   micro-batch through the same replay as the batch job, with a ledger of
   applied batch ids so that a restart applies no batch twice.

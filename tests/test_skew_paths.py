@@ -54,3 +54,16 @@ def test_adaptive_plan_spreads_the_hot_key(spark, no_broadcast, sf_odd):
     hot = joined.where(F.col("customer_id") == 1).select(F.spark_partition_id().alias("p")).distinct().count()
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert hot > 1
+
+
+def test_large_dimensions_do_not_shuffle_orders_for_weights(spark, sf_medium):
+    from orderlake.plans import marts
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")  # below the customer file, above that of its repeated ids
+    try:
+        plan = marts.daily_sales_summary(spark, sf_medium)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1  # of the daily sums
