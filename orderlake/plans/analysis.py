@@ -7,7 +7,6 @@ constants state the same results over the source tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.operators import analysis as A
 from orderlake.operators import history as H

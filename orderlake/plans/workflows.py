@@ -20,7 +20,7 @@ from orderlake.plans.marts import CUSTOMER_PURCHASE_BEHAVIOR_SQL
 from orderlake.plans.upkeep import erase_customers as erase
 from orderlake.schemas import MART_SERVING_TYPES, ORDER_COLUMNS, PRODUCTS, RAW_ORDERS
 from orderlake.session import new_work_dir
-from orderlake.sources.lake import Lake, partition_overwrite, read_dataset, snapshot_overwrite, stage
+from orderlake.sources.lake import Lake, read_dataset, snapshot_overwrite, stage
 from orderlake.sources.tables import SourceTables
 
 CLASSIFY_CHANGES_SQL = """
