@@ -13,6 +13,7 @@ from orderlake.session import checkpoint_root
 
 PRODUCTS_AT_ONCE = 32
 SCORES = 5
+CUBE_COLUMNS = ["order_month", "country", "product_category", "platform"]
 
 
 def customer_mart_by_id(orders: DataFrame, versions: DataFrame) -> DataFrame:
@@ -115,3 +116,46 @@ def products_bought_together(orders: DataFrame, most: int = 10) -> DataFrame:
     top = pairs.select("shared_baskets", both_ways).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
     return top.join(holding, "product_id").select(
         "product_id", "rank", "other_product_id", "shared_baskets", (F.col("shared_baskets") / F.col("baskets")).alias("share"))
+
+
+def sales_cube(wide: DataFrame) -> DataFrame:
+    """Totals of the wide table by every subset of month, country, category and platform.
+
+    ``grouped_by`` names a row's subset, which tells a missing attribute from a subtotal. Orders are added up
+    per customer and full combination first. A customer's rows then lie together, so that customers are
+    counted in every subset without shuffling sixteen rows for one.
+    """
+    month = F.date_format(order_date("order_datetime"), "yyyy-MM").alias("order_month")
+    cells = wide.select("customer_id", month, *CUBE_COLUMNS[1:], "order_id", "quantity", "net_price") \
+        .groupBy("customer_id", *CUBE_COLUMNS).agg(
+        F.count("order_id").alias("orders"), F.sum("quantity").alias("quantity"), F.sum("net_price").alias("net"))
+    subsets = [[]]
+    for c in CUBE_COLUMNS:
+        subsets += [[*s, c] for s in subsets]
+    groups = F.array(*[F.struct(F.lit(",".join(s)).alias("grouped_by"), *[
+        (F.col(c) if c in s else F.lit(None).cast("string")).alias(c) for c in CUBE_COLUMNS]) for s in subsets])
+    totals = [F.sum(c).alias(c) for c in ("orders", "quantity", "net")]
+    return cells.repartition("customer_id").select("customer_id", "orders", "quantity", "net", F.inline(groups)) \
+        .groupBy("customer_id", "grouped_by", *CUBE_COLUMNS).agg(*totals) \
+        .groupBy("grouped_by", *CUBE_COLUMNS).agg(
+        F.sum("orders").alias("total_orders"), F.sum("quantity").alias("total_quantity_sold"),
+        F.sum("net").cast(MONEY_SUM).alias("total_net_revenue"), F.count("customer_id").alias("customers"))
+
+
+def campaign_acquisition(orders: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Customers whose first order each kind of campaign won, and what they ordered later.
+
+    Copies of an order count once. First orders without a known campaign form a row of NULL labels.
+    """
+    once = orders.where(F.col("customer_id").isNotNull()) \
+        .select("id", "customer_id", "order_datetime", "campaign_id", "net_price").dropDuplicates(["id"])
+    customers = once.groupBy("customer_id").agg(
+        F.min(F.struct("order_datetime", "id", "campaign_id", "net_price")).alias("first"),
+        (F.count(F.lit(1)) - 1).alias("later"), F.sum("net_price").alias("net"))
+    won = customers.groupBy("first.campaign_id").agg(
+        F.count(F.lit(1)).alias("new_customers"), F.sum("first.net_price").alias("first_revenue"),
+        F.count(F.when(F.col("later") > 0, 1)).alias("returning_customers"), F.sum("later").alias("later_orders"),
+        F.sum(F.col("net") - F.col("first.net_price")).alias("later_revenue"))
+    labels = campaigns.select(F.col("id").alias("campaign_id"), "campaign_type", "platform")
+    kinds = won.join(labels, "campaign_id", "left").groupBy("campaign_type", "platform")
+    return kinds.agg(*[F.sum(c).cast(MONEY_SUM if c.endswith("revenue") else "long").alias(c) for c in won.columns[1:]])

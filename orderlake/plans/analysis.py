@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import analysis as A
 from orderlake.operators import history as H
+from orderlake.operators.compare import restated_revenue
+from orderlake.operators.enrich import enrich_orders
+from orderlake.operators.forecast import forecast_product_demand as forecast
+from orderlake.operators.merge import replay_batches
 from orderlake.schemas import ENRICHED
 from orderlake.session import new_work_dir
 from orderlake.sources.generate import generate_orders as generate
@@ -110,6 +114,60 @@ SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY shar
 FROM pairs QUALIFY rank <= 10
 """
 
+SALES_CUBE_SQL = """
+WITH e AS (
+  SELECT strftime(order_datetime, '%Y-%m') AS order_month, country, product_category, platform,
+         order_id, quantity, net_price, customer_id
+  FROM shop_orders o LEFT JOIN shop_customers c ON o.customer_id = c.id
+  LEFT JOIN shop_campaigns k ON o.campaign_id = k.id LEFT JOIN shop_products p ON o.product_id = p.id
+)
+SELECT concat_ws(',', CASE WHEN grouping(order_month) = 0 THEN 'order_month' END, CASE WHEN grouping(country) = 0 THEN 'country' END,
+                 CASE WHEN grouping(product_category) = 0 THEN 'product_category' END,
+                 CASE WHEN grouping(platform) = 0 THEN 'platform' END) AS grouped_by,
+       order_month, country, product_category, platform, count(order_id) AS total_orders,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity_sold, CAST(sum(net_price) AS DECIMAL(20,2)) AS total_net_revenue,
+       count(DISTINCT customer_id) AS customers
+FROM e GROUP BY CUBE (order_month, country, product_category, platform)
+"""
+
+CAMPAIGN_ACQUISITION_SQL = """
+WITH o AS (SELECT DISTINCT * FROM shop_orders WHERE customer_id IS NOT NULL),
+n AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_datetime, id) AS nth FROM o),
+c AS (
+  SELECT customer_id, max(CASE WHEN nth = 1 THEN campaign_id END) AS campaign_id, sum(net_price) FILTER (nth = 1) AS first,
+         count(*) - 1 AS later, coalesce(sum(net_price) FILTER (nth > 1), 0) AS later_net
+  FROM n GROUP BY customer_id
+)
+SELECT campaign_type, platform, count(*) AS new_customers, CAST(sum(first) AS DECIMAL(20,2)) AS first_revenue,
+       count(*) FILTER (later > 0) AS returning_customers, CAST(sum(later) AS BIGINT) AS later_orders,
+       CAST(sum(later_net) AS DECIMAL(20,2)) AS later_revenue
+FROM c LEFT JOIN shop_campaigns k ON c.campaign_id = k.id GROUP BY campaign_type, platform
+"""
+
+FORECAST_PRODUCT_DEMAND_SQL = """
+WITH o AS (SELECT DISTINCT id, product_id, quantity, CAST(order_datetime AS DATE) AS d FROM shop_orders),
+days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM o),
+y AS (
+  SELECT p.product_id, days.d, days.d - (SELECT min(d) FROM o) AS t, coalesce(sum(quantity), 0) AS units
+  FROM (SELECT DISTINCT product_id FROM o) p CROSS JOIN days
+  LEFT JOIN o ON o.product_id = p.product_id AND o.d = days.d GROUP BY ALL
+),
+w AS (SELECT *, dayofweek(d) AS weekday, avg(t) OVER k AS mean_t, avg(units) OVER k AS mean_units
+      FROM y WINDOW k AS (PARTITION BY product_id, dayofweek(d))),
+s AS (SELECT product_id, sum((t - mean_t) * (units - mean_units)) / sum((t - mean_t) * (t - mean_t)) AS slope
+      FROM w GROUP BY product_id HAVING count(*) > 7),
+e AS (SELECT product_id, slope, avg(abs(units - mean_units - slope * (t - mean_t))) AS error
+      FROM w JOIN s USING (product_id) GROUP BY ALL),
+f AS (SELECT CAST(max(d) + CAST(n AS INT) AS DATE) AS d, max(d) + CAST(n AS INT) - min(d) AS t
+      FROM o CROSS JOIN range(1, 15) r(n) GROUP BY n),
+m AS (SELECT DISTINCT product_id, weekday, mean_t, mean_units FROM w),
+x AS (SELECT product_id, f.d, mean_units + slope * (f.t - mean_t) AS units, error
+      FROM f JOIN m ON m.weekday = dayofweek(f.d) JOIN e USING (product_id))
+SELECT product_id, d AS forecast_date, CASE WHEN units < 0.000001 THEN 0 ELSE units END AS expected_units,
+       CASE WHEN error < 0.000001 THEN 0 ELSE error END AS typical_error
+FROM x
+"""
+
 
 def build_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Periods in which each customer's attributes stayed the same."""
@@ -160,3 +218,26 @@ def generate_orders(spark: SparkSession, source_dir: str, start: str = "2024-04-
     s = SourceTables(spark, source_dir)
     per_day = -(-s.orders.count() // 10)
     return generate(spark, s.customers, s.campaigns, s.products, start, end, per_day, seed).drop("id")
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals and all subtotals by month, country, product category and platform."""
+    s = SourceTables(spark, source_dir)
+    return A.sales_cube(enrich_orders(s.orders, s.customers, s.campaigns, s.products))
+
+
+def campaign_acquisition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New customers of each kind of campaign and their later orders."""
+    s = SourceTables(spark, source_dir)
+    return A.campaign_acquisition(s.orders, s.campaigns)
+
+
+def forecast_product_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units of each product expected on each of the next 14 days."""
+    return forecast(SourceTables(spark, source_dir).orders)
+
+
+def explain_restated_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each day's revenue before and after all batches, split into new and corrected orders."""
+    s = SourceTables(spark, source_dir)
+    return restated_revenue(s.orders, replay_batches(s.orders, s.batches))

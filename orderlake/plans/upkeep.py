@@ -1,4 +1,4 @@
-"""Upkeep of a lake: erasing customers and merging small files."""
+"""Upkeep of a lake: erasing customers, merging small files, following the source and cleaning labels."""
 
 from __future__ import annotations
 
@@ -6,13 +6,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from orderlake.functions.dates import order_date
+from orderlake.operators.compare import differing_days
+from orderlake.operators.labels import standard_labels, with_standard_labels
 from orderlake.plans import jobs as J
-from orderlake.schemas import ORDER_BATCHES, RAW_ORDERS
-from orderlake.sources.lake import Lake, discard, partition_overwrite, read_dataset, snapshot_overwrite, stage
+from orderlake.schemas import ORDER_BATCHES, ORDER_COLUMNS, RAW_ORDERS
+from orderlake.sources.lake import CURRENT, Lake, discard, partition_overwrite, read_dataset, snapshot_overwrite, stage
 
-STAGED_COPIES = ("upsert", "enrich-days", "replay-days", "replay-batches", "stream-batches", "erase", "compact")
+STAGED_COPIES = ("upsert", "enrich-days", "replay-days", "replay-batches", "stream-batches", "erase", "compact", "sync")
 BYTES_PER_FILE = 128 * 1024**2
+DIMENSION_LABELS = {"customer": ["country", "job"], "campaign": ["campaign_type", "platform"],
+                    "product": ["product_name", "product_category"]}
+_DAYS = T.StructType([T.StructField("order_date", T.DateType())])
 
 
 # --- erasure ----------------------------------------------------------------------
@@ -97,3 +104,47 @@ def compact_raw_orders(spark: SparkSession, lake: Lake, bytes_per_file: int = BY
         J.commit_change(spark, lake, lake.raw_orders, copy, list(files), files_per_day=files)
         merged.update(files)
     return sorted(merged)
+
+
+# --- following the source ---------------------------------------------------------
+
+def sync_with_source(spark: SparkSession, orders: DataFrame, lake: Lake) -> DataFrame:
+    """Run those days again on which the raw layer doesn't hold exactly the source's orders.
+
+    The days are replaced in the raw layer, enriched again, and emptied where the source has no orders left;
+    then the marts are rebuilt. Other days keep their files. The days are noted before anything changes, so
+    the next run also finishes those that a stopped one had only brought as far as the raw layer.
+    Returns what differed before: ``order_date, source_rows, raw_rows, missing_rows, surplus_rows``.
+    """
+    J.finish_changes(spark, lake)
+    found = differing_days(orders, J.read_raw_orders(spark, lake))
+    report = found.collect()
+    noted = lake.path("ledger", "sync", CURRENT)
+    days = sorted({r.order_date for r in report} | {r.order_date for r in read_dataset(spark, noted, _DAYS).collect()})
+    if days:
+        snapshot_overwrite(spark.createDataFrame([(d,) for d in days], _DAYS).coalesce(1), noted)
+        copy, dated = lake.staging("sync"), orders.select(*ORDER_COLUMNS, order_date("order_datetime").alias("order_date"))
+        stage(dated.where(F.col("order_date").isin(days)), copy)
+        J.commit_change(spark, lake, lake.raw_orders, copy, days)
+        J.enrich_listed_days(spark, lake, days)
+        J.build_marts(spark, lake)
+        snapshot_overwrite(spark.createDataFrame([], _DAYS), noted)
+    return spark.createDataFrame(report, found.schema)
+
+
+# --- labels -----------------------------------------------------------------------
+
+def standardize_dimensions(spark: SparkSession, dims: dict[str, DataFrame], lake: Lake) -> DataFrame:
+    """Replace the raw dimension snapshots by ``dims`` with one spelling for alike labels.
+
+    Returns every label with its standard, as stored in ``refine/standard_labels``:
+    ``column_name, original, standard, row_count``.
+    """
+    path = lake.mart("standard_labels")
+    found = [standard_labels(dims[name], columns) for name, columns in DIMENSION_LABELS.items()]
+    labels = found[0].unionByName(found[1]).unionByName(found[2])
+    snapshot_overwrite(labels, path)
+    stored = spark.read.schema(labels.schema).parquet(path)
+    J.ingest_dimensions(spark, {name: with_standard_labels(dims[name], stored, columns)
+                                for name, columns in DIMENSION_LABELS.items()}, lake)
+    return stored

@@ -18,6 +18,7 @@ from orderlake.operators import quality as Q
 from orderlake.plans import jobs as J
 from orderlake.plans.marts import CUSTOMER_PURCHASE_BEHAVIOR_SQL
 from orderlake.plans.upkeep import erase_customers as erase
+from orderlake.plans.upkeep import standardize_dimensions
 from orderlake.schemas import MART_SERVING_TYPES, ORDER_COLUMNS, PRODUCTS, RAW_ORDERS
 from orderlake.session import new_work_dir
 from orderlake.sources.lake import Lake, read_dataset, snapshot_overwrite, stage
@@ -156,6 +157,22 @@ kept_orders AS (SELECT * REPLACE (CASE WHEN customer_id NOT IN (FROM erased) THE
 kept_customers AS (SELECT * FROM shop_customers WHERE id NOT IN (FROM erased)),
 enriched AS (""").replace("FROM shop_orders o", "FROM kept_orders o").replace("JOIN shop_customers c", "JOIN kept_customers c")
 
+STANDARDIZE_LABELS_SQL = """
+WITH l AS (
+  SELECT 'country' AS column_name, country AS original FROM shop_customers
+  UNION ALL SELECT 'job', job FROM shop_customers
+  UNION ALL SELECT 'campaign_type', campaign_type FROM shop_campaigns
+  UNION ALL SELECT 'platform', platform FROM shop_campaigns
+  UNION ALL SELECT 'product_name', product_name FROM shop_products
+  UNION ALL SELECT 'product_category', product_category FROM shop_products
+),
+s AS (SELECT *, trim(regexp_replace(original, '[\\t-\\r\\x{85}\\p{Z}]+', ' ', 'g')) AS spelling FROM l WHERE original IS NOT NULL),
+b AS (SELECT column_name, lower(spelling) AS alike, spelling AS standard FROM s GROUP BY column_name, lower(spelling), spelling
+      QUALIFY row_number() OVER (PARTITION BY column_name, lower(spelling) ORDER BY count(*) DESC, spelling) = 1)
+SELECT s.column_name, original, standard, count(*) AS row_count
+FROM s JOIN b ON s.column_name = b.column_name AND lower(spelling) = alike GROUP BY ALL
+"""
+
 DELETE_SET_NULL_SQL = """
 SELECT o.id, o.order_id, o.order_datetime, o.customer_id,
        CASE WHEN o.campaign_id IN (SELECT key_id FROM dim_deletions WHERE dimension = 'campaign')
@@ -367,3 +384,8 @@ def erase_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def raw_window_scan_of(spark: SparkSession, lake: Lake, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Rows of one window from an existing raw layer."""
     return J.raw_window(spark, lake, start, end).select(*RAW_ORDERS.fieldNames())
+
+
+def standardize_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every dimension label with its standard spelling, once the snapshots are written with the standards."""
+    return standardize_dimensions(spark, _dims(_s(spark, source_dir)), _lake(spark, "standard-labels"))

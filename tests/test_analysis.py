@@ -15,6 +15,9 @@ CASES = [
     (A.customer_retention, A.CUSTOMER_RETENTION_SQL),
     (A.category_sales_trend, A.CATEGORY_SALES_TREND_SQL),
     (A.products_bought_together, A.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (A.sales_cube, A.SALES_CUBE_SQL),
+    (A.campaign_acquisition, A.CAMPAIGN_ACQUISITION_SQL),
+    (A.forecast_product_demand, A.FORECAST_PRODUCT_DEMAND_SQL),
 ]
 
 
