@@ -3,7 +3,8 @@
 Each stage is a function of (spark, docs, source_dir) that returns a DataFrame. ``run`` writes
 what a stage returns as Parquet in the shared checkpoint folder and reads it back for the next,
 so a lost executor costs at most the stage at work. All stages but the last return the columns
-of ``documents``; the last adds how often each document enters the mix.
+of ``documents``; the last adds how often each document enters the mix. Columns may have any names. No
+documents give an empty corpus.
 """
 
 from __future__ import annotations
@@ -26,10 +27,16 @@ def _row_key(hashed: Column | None = None) -> Column:
     return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), hashed.alias("text_hash"))
 
 
+def _unused_name(docs: DataFrame) -> str:
+    """A column name that ``docs`` doesn't have."""
+    return "_" * (1 + max(map(len, docs.columns))) + "key"
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose row keys are not in ``rejected(doc_id)``."""
-    rejected = rejected.select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(rejected, _row_key() == F.col("_rejected"), "left_anti")
+    key = _unused_name(docs)
+    rejected = rejected.select(F.col("doc_id").alias(key)).distinct()
+    return docs.join(rejected, _row_key() == F.col(key), "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -42,14 +49,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
+    """Keep the document with the smallest id of each group of near duplicates, once.
+
+    Documents without an id come last. Null and empty texts are near duplicates of each other; of rows that
+    repeat id and text, one stays.
+    """
     groups = near_duplicates(docs.withColumn("doc_id", _row_key()), words_per_shingle=4, max_bits=4)
     kept = _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
-    return kept.withColumn("_key", _row_key()).dropDuplicates(["_key"]).drop("_key")
+    key = _unused_name(docs)
+    return kept.withColumn(key, _row_key()).dropDuplicates([key]).drop(key)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text."""
+    """Drop documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts hold none and stay. Rows that repeat id and text are judged alike.
+    """
     judged = contaminated_documents(docs, read_table(spark, source_dir, "benchmark"))
     return _without(docs, judged.where("contaminated").select(_row_key(hashed=F.col("text_hash")).alias("doc_id")))
 
@@ -60,12 +75,17 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the documents that the mix takes, with their number of ``copies``."""
+    """Keep the documents that the mix takes, with their number of ``copies``, in place of any column of that name.
+
+    Null and blank texts have no size and are taken like others of their source. A null source is a source of
+    its own. Rows that repeat id and text are taken alike.
+    """
+    key = _unused_name(docs)
     # Texts without an id may have become equal by redaction; they are taken alike.
     taken = mix_sources(docs.withColumn("doc_id", _row_key())).where("copies > 0") \
-        .groupBy(F.struct("doc_id", "source").alias("_taken")).agg(F.max("copies").alias("copies"))
+        .groupBy(F.struct("doc_id", "source").alias(key)).agg(F.max("copies").alias("copies"))
     kept = docs.select([c for c in docs.columns if c != "copies"])
-    return kept.join(taken, F.struct(_row_key().alias("doc_id"), "source") == F.col("_taken")).drop("_taken")
+    return kept.join(taken, F.struct(_row_key().alias("doc_id"), "source") == F.col(key)).drop(key)
 
 
 STAGES = [
