@@ -53,3 +53,19 @@ def test_unlabelled_documents_are_kept(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, "été", None), (3, "12 34", None), (4, None, None)],
                                  "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 2]
+
+
+def test_empty_tables_long_texts_and_any_column_names(spark, tmp_path):
+    # Made-up documents: random words, one text of a million characters.
+    words = lambda i, n: " ".join(f"w{random.Random(1000 * i + k).randrange(50000)}" for k in range(n))
+    schema = "doc_id long, text string, lang string, source string, _key int, copies int, _taken int, _rejected int, text_hash int"
+    rows = [(i, words(i, 150_000 if i == 3 else 60), "en", "s", i, i, i, i, i) for i in range(12)]
+    for name, some in (("empty", []), ("full", rows)):
+        spark.createDataFrame(some, schema).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/{name}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
+    found = corpus_pipeline.run(spark, f"{tmp_path}/full")
+    assert found.columns == ["doc_id", "text", "lang", "source", "_key", "_taken", "_rejected", "text_hash", "copies"]
+    kept = {r.doc_id: r for r in found.collect()}
+    assert len(kept) == 12 and all(r._key == r._taken == r._rejected == r.text_hash == i for i, r in kept.items())
+    assert kept[3].text == words(3, 150_000)
