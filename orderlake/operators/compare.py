@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import order_date
+from orderlake.functions.dates import in_window, order_date
 from orderlake.schemas import MONEY_SUM, ORDER_COLUMNS
 
 
@@ -37,6 +38,13 @@ def restated_revenue(orders: DataFrame, replayed: DataFrame) -> DataFrame:
                        by_correction.cast(MONEY_SUM).alias("corrected_revenue"), money("revenue_after"))
 
 
+def orders_on(orders: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The orders of the given days. The scan skips what lies outside their span."""
+    if not days:
+        return orders.limit(0)
+    return orders.where(in_window("order_datetime", min(days), max(days)) & order_date("order_datetime").isin(days))
+
+
 def _sides(source: DataFrame, stored: DataFrame) -> DataFrame:
     in_source = source.select(order_date("order_datetime").alias("order_date"), *ORDER_COLUMNS, F.lit(1).alias("source"), F.lit(0).alias("raw"))
     return in_source.unionByName(stored.select("order_date", *ORDER_COLUMNS, F.lit(0).alias("source"), F.lit(1).alias("raw")))
@@ -56,7 +64,7 @@ def differing_days(source: DataFrame, stored: DataFrame) -> DataFrame:
     found = both.groupBy("order_date").agg(F.sum(F.col("source") - F.col("raw")).alias("rows"), *[s.alias(f"s{i}") for i, s in enumerate(sums)]) \
         .where("rows != 0 OR s0 != 0 OR s1 != 0").select("order_date").collect()
     days = [r.order_date for r in found]
-    on_days = _sides(source.where(order_date("order_datetime").isin(days)), stored.where(F.col("order_date").isin(days)))
+    on_days = _sides(orders_on(source, days), stored.where(F.col("order_date").isin(days)))
     copies = on_days.groupBy("order_date", *ORDER_COLUMNS).agg(F.sum("source").alias("source"), F.sum("raw").alias("raw"))
     beyond = lambda one, other: F.sum(F.greatest(F.col(one) - F.col(other), F.lit(0)))
     return copies.groupBy("order_date").agg(

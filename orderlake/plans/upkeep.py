@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.dates import order_date
-from orderlake.operators.compare import differing_days
+from orderlake.operators.compare import differing_days, orders_on
 from orderlake.operators.labels import standard_labels, with_standard_labels
 from orderlake.plans import jobs as J
 from orderlake.schemas import ORDER_BATCHES, ORDER_COLUMNS, RAW_ORDERS
@@ -123,8 +123,8 @@ def sync_with_source(spark: SparkSession, orders: DataFrame, lake: Lake) -> Data
     days = sorted({r.order_date for r in report} | {r.order_date for r in read_dataset(spark, noted, _DAYS).collect()})
     if days:
         snapshot_overwrite(spark.createDataFrame([(d,) for d in days], _DAYS).coalesce(1), noted)
-        copy, dated = lake.staging("sync"), orders.select(*ORDER_COLUMNS, order_date("order_datetime").alias("order_date"))
-        stage(dated.where(F.col("order_date").isin(days)), copy)
+        copy = lake.staging("sync")
+        stage(orders_on(orders, days).select(*ORDER_COLUMNS, order_date("order_datetime").alias("order_date")), copy)
         J.commit_change(spark, lake, lake.raw_orders, copy, days)
         J.enrich_listed_days(spark, lake, days)
         J.build_marts(spark, lake)
