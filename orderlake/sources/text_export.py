@@ -8,6 +8,7 @@ A record never spans lines, so large files are read in many tasks.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,46 +16,50 @@ from pyspark.sql import types as T
 
 NULL = "\\N"
 ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r"}
+# Types whose text needs no escapes.
+PLAIN = (T.NumericType, T.TimestampNTZType)
 TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
 
 def write_text_export(df: DataFrame, path: str) -> None:
     """Write every row of ``df`` as one record, columns in order."""
-    def field(name: str) -> Column:
-        text = F.replace(F.col(name).cast("string"), F.lit("\\"), F.lit("\\\\"))
-        for char, escape in ESCAPES.items():
-            text = F.replace(text, F.lit(char), F.lit(escape))
+    def field(column: T.StructField) -> Column:
+        text = F.col(column.name).cast("string")
+        if not isinstance(column.dataType, PLAIN):
+            text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+            for char, escape in ESCAPES.items():
+                text = F.replace(text, F.lit(char), F.lit(escape))
         return F.coalesce(text, F.lit(NULL))
 
-    df.select(F.concat_ws("\t", *[field(c) for c in df.columns]).alias("value")).write.mode("overwrite").text(path)
+    df.select(F.concat_ws("\t", *[field(c) for c in df.schema]).alias("value")).write.mode("overwrite").text(path)
 
 
 def _unescaped(field: Column) -> Column:
-    """The field's text. Parts between escaped backslashes are read one by one, as ``\\\\n`` is no line feed."""
-    def part(text: Column) -> Column:
-        for char, escape in ESCAPES.items():
-            text = F.replace(text, F.lit(escape), F.lit(char))
-        return text
+    """The field's text. An escape counts only after an even number of backslashes, as ``\\\\n`` is no line feed."""
+    text = field
+    for char, escape in ESCAPES.items():
+        text = F.regexp_replace(text, rf"(?<!\\)((?:\\\\)*+)\{escape}", f"$1{char}")
+    return F.when(F.contains(field, F.lit("\\")), F.replace(text, F.lit("\\\\"), F.lit("\\"))).otherwise(field)
 
-    text = F.array_join(F.transform(F.split(field, r"\\\\"), part), "\\")
-    return F.when(field != NULL, text)
+
+def _value(field: Column, kind: T.DataType) -> Column:
+    """``field`` as ``kind``, or NULL if it doesn't fit."""
+    if isinstance(kind, T.StringType):
+        return F.when(field != NULL, _unescaped(field))
+    return F.when(field != NULL, field).try_cast(kind)
 
 
-def _value(text: Column, kind: T.DataType) -> tuple[Column, Column]:
-    """``text`` as ``kind``, and why it doesn't fit, or NULL. A value is never rounded or cut to fit."""
+def _faults(field: Column, value: Column, kind: T.DataType) -> dict[str, Column]:
+    """What can be wrong with a field that isn't NULL. A value is never rounded or cut to fit."""
     if isinstance(kind, T.StringType):
-        return text, F.lit(None).cast("string")
+        return {}
+    form = r"^-?[0-9]+$" if isinstance(kind, T.IntegralType) else TIMESTAMP
+    if isinstance(kind, T.DecimalType):
+        form = r"^-?[0-9]+(\.[0-9]+)?$"
+    faults = {"malformed": ~field.rlike(form), "out of range": value.isNull()}
     if isinstance(kind, T.DecimalType):
-        # A wider decimal tells digits that would be lost from values out of range.
-        form, exact = r"^-?[0-9]+(\.[0-9]+)?$", text.try_cast(T.DecimalType(38, 18))
-    elif isinstance(kind, T.IntegralType):
-        form, exact = r"^-?[0-9]+$", text.try_cast(kind)
-    else:
-        form, exact = TIMESTAMP, text.try_cast(kind)
-    value = text.try_cast(kind)
-    reason = F.when(text.isNull(), None).when(~text.rlike(form), F.lit("malformed")) \
-        .when(value.isNull(), F.lit("out of range")).when(value != exact, F.lit("too many decimals"))
-    return value, reason
+        faults["too many decimals"] = field.rlike(rf"\.[0-9]{{{kind.scale}}}0*[1-9]")
+    return faults
 
 
 @dataclass(frozen=True)
@@ -71,15 +76,20 @@ def read_text_export(spark: SparkSession, path: str, schema: T.StructType) -> Im
     Every record is either loaded or quarantined. One with an unfit value or another number of fields is
     quarantined whole, with its original line in ``record``.
     """
-    fields = F.split("record", "\t", -1)
-    parsed, reasons = [], []
-    for at, column in enumerate(schema.fields):
-        value, reason = _value(_unescaped(F.get("fields", F.lit(at))), column.dataType)
-        parsed.append(value.alias(column.name))
-        reasons.append(F.when(reason.isNotNull(), F.concat(F.lit(f"{column.name}: "), reason)))
-    wrong_size = F.when(F.size("fields") != len(schema.fields), F.array(F.lit("number of fields")))
-    records = spark.read.text(path).select(F.col("value").alias("record")).withColumn("fields", fields)
-    judged = records.select("record", F.struct(*parsed).alias("row"),
-                            F.coalesce(wrong_size, F.array_compact(F.array(*reasons))).alias("reasons"))
-    return Imported(judged.where(F.size("reasons") == 0).select("row.*"),
-                    judged.where(F.size("reasons") > 0).select("record", "reasons"))
+    # Spark copies the expression of a plain column into every use; a generated column is worked out once a record.
+    once = lambda column, name: F.inline(F.array(F.struct(column.alias(name))))
+    field = [F.get("fields", F.lit(at)) for at in range(len(schema))]
+    records = spark.read.text(path).select(F.col("value").alias("record")).select("record", once(F.split("record", "\t", -1), "fields"))
+    typed = records.select("*", once(F.struct(*[_value(f, c.dataType).alias(c.name) for f, c in zip(field, schema)]), "row"))
+    fits, reasons = F.size("fields") == len(schema), []
+    for f, c in zip(field, schema):
+        faults = _faults(f, F.col("row")[c.name], c.dataType)
+        if faults:
+            fits &= F.coalesce((f == NULL) | ~reduce(Column.__or__, faults.values()), F.lit(False))
+            reason = F.when(f == NULL, None)
+            for name, found in faults.items():
+                reason = reason.when(found, F.lit(f"{c.name}: {name}"))
+            reasons.append(reason)
+    wrong_size = F.when(F.size("fields") != len(schema), F.array(F.lit("number of fields")))
+    return Imported(typed.where(fits).select("row.*"),
+                    typed.where(~fits).select("record", F.coalesce(wrong_size, F.array_compact(F.array(*reasons))).alias("reasons")))

@@ -134,6 +134,12 @@ def test_text_export_keeps_values_apart(spark, workdir):
     assert [r.id for r in found.loaded.collect()] == [7]
 
 
+def test_text_export_splits_a_record_once_and_reads_compiled(spark, workdir):
+    write_text_export(spark.createDataFrame([order(ORDERS)], ORDERS), workdir)
+    plan = read_text_export(spark, workdir, ORDERS).loaded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1 and "lambda" not in plan
+
+
 def test_history_with_many_versions_of_one_customer(spark):
     r = random.Random(2)
     start = dt.datetime(2024, 1, 1)
