@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,24 +124,35 @@ def sales_cube(wide: DataFrame) -> DataFrame:
     """Totals of the wide table by every subset of month, country, category and platform.
 
     ``grouped_by`` names a row's subset, which tells a missing attribute from a subtotal. Orders are added up
-    per customer and full combination first. A customer's rows then lie together, so that customers are
-    counted in every subset without shuffling sixteen rows for one.
+    per full combination, a cell; there are few, so the sixteen subsets cost little. A customer is counted once
+    in each group that holds one of the customer's cells, so only customers and cell numbers are shuffled.
     """
     month = F.date_format(order_date("order_datetime"), "yyyy-MM").alias("order_month")
-    cells = wide.select("customer_id", month, *CUBE_COLUMNS[1:], "order_id", "quantity", "net_price") \
-        .groupBy("customer_id", *CUBE_COLUMNS).agg(
-        F.count("order_id").alias("orders"), F.sum("quantity").alias("quantity"), F.sum("net_price").alias("net"))
+    orders = wide.select("customer_id", month, *CUBE_COLUMNS[1:], "order_id", "quantity", "net_price")
+    checkpoint_root(wide.sparkSession)
+    # Numbers are given once: a second evaluation could deal them out differently.
+    cells = orders.groupBy(*CUBE_COLUMNS).agg(
+        F.count("order_id").alias("orders"), F.sum("quantity").alias("quantity"), F.sum("net_price").alias("net")) \
+        .withColumn("cell", F.monotonically_increasing_id()).checkpoint()
     subsets = [[]]
     for c in CUBE_COLUMNS:
         subsets += [[*s, c] for s in subsets]
-    groups = F.array(*[F.struct(F.lit(",".join(s)).alias("grouped_by"), *[
+    subtotals = F.array(*[F.struct(F.lit(",".join(s)).alias("grouped_by"), *[
         (F.col(c) if c in s else F.lit(None).cast("string")).alias(c) for c in CUBE_COLUMNS]) for s in subsets])
-    totals = [F.sum(c).alias(c) for c in ("orders", "quantity", "net")]
-    return cells.repartition("customer_id").select("customer_id", "orders", "quantity", "net", F.inline(groups)) \
-        .groupBy("customer_id", "grouped_by", *CUBE_COLUMNS).agg(*totals) \
-        .groupBy("grouped_by", *CUBE_COLUMNS).agg(
+    groups = cells.select("cell", "orders", "quantity", "net", F.inline(subtotals)).groupBy("grouped_by", *CUBE_COLUMNS).agg(
         F.sum("orders").alias("total_orders"), F.sum("quantity").alias("total_quantity_sold"),
-        F.sum("net").cast(MONEY_SUM).alias("total_net_revenue"), F.count("customer_id").alias("customers"))
+        F.sum("net").cast(MONEY_SUM).alias("total_net_revenue"), F.collect_list("cell").alias("cells")) \
+        .withColumn("group", F.monotonically_increasing_id()).checkpoint()
+    groups_of_cell = groups.select("group", F.explode("cells").alias("cell")).groupBy("cell").agg(F.collect_list("group").alias("groups"))
+    keys = cells.select("cell", *[F.col(c).alias(f"_{c}") for c in CUBE_COLUMNS])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in CUBE_COLUMNS])
+    bought = orders.where(F.col("customer_id").isNotNull()).join(keys, same).select("customer_id", "cell").distinct()
+    customers = bought.repartition("customer_id").join(groups_of_cell, "cell").groupBy("customer_id").agg(
+        F.array_distinct(F.flatten(F.collect_list("groups"))).alias("groups")) \
+        .select(F.explode("groups").alias("group")).groupBy("group").agg(F.count(F.lit(1)).alias("customers"))
+    return groups.join(customers, "group", "left").select(
+        "grouped_by", *CUBE_COLUMNS, "total_orders", "total_quantity_sold", "total_net_revenue",
+        F.coalesce("customers", F.lit(0)).alias("customers"))
 
 
 def campaign_acquisition(orders: DataFrame, campaigns: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
+
 import pytest
 
 from conftest import assert_same_rows, duck_rows, rows_of
@@ -24,3 +27,18 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_sql(spark, source_dir, query, sql):
     assert_same_rows(rows_of(query(spark, source_dir)), duck_rows(sql, source_dir))
+
+
+def test_cube_counts_customers_without_a_row_for_each_subset(spark):
+    from orderlake.operators.analysis import sales_cube
+
+    wide = spark.createDataFrame(
+        [(c, dt.datetime(2024, m, 1), country, "A", None, f"O{c}{m}", 1, decimal.Decimal(5))
+         for c, country in ((1, "X"), (2, "X"), (None, None)) for m in (1, 2)],
+        "customer_id long, order_datetime timestamp_ntz, country string, product_category string, platform string, "
+        "order_id string, quantity int, net_price decimal(10,2)")
+    cube = sales_cube(wide)
+    assert "inline" not in cube._jdf.queryExecution().optimizedPlan().toString()
+    found = {(r.grouped_by, r.order_month, r.country): (r.total_orders, r.customers) for r in cube.collect()}
+    assert found["", None, None] == (6, 2) and found["order_month", "2024-01", None] == (3, 2)
+    assert found["country", None, "X"] == (4, 2) and found["country", None, None] == (2, 0)
