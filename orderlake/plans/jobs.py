@@ -19,8 +19,8 @@ from orderlake.operators import enrich as E
 from orderlake.operators import marts as M
 from orderlake.operators import merge as G
 from orderlake.operators.quality import with_batch_validity
-from orderlake.schemas import (CAMPAIGNS, CUSTOMERS, ENRICHED, MART_NAMES, MART_SERVING_TYPES, ORDER_COLUMNS,
-                               ORDERS, PRODUCTS, RAW_ORDERS, SERVING_DECIMAL)
+from orderlake.schemas import (CAMPAIGNS, CUSTOMERS, ENRICHED, MART_NAMES, MART_SERVING_TYPES, ORDER_BATCHES,
+                               ORDER_COLUMNS, ORDERS, PRODUCTS, RAW_ORDERS, SERVING_DECIMAL)
 from orderlake.sources.lake import (CURRENT, Lake, discard, partition_overwrite, read_dataset, replace_partitions,
                                     snapshot_overwrite, stage, truncate_partitions, write_few_files)
 
@@ -54,10 +54,11 @@ def stored_max_id(spark: SparkSession, lake: Lake) -> int:
     recorded = read_dataset(spark, lake.ledger("max_id"), _MAX_ID).first()
     if recorded is not None and recorded["max_id"] is not None:
         return int(recorded["max_id"])
-    return read_order_store(spark, lake).agg(F.max("id")).first()[0] or 0
+    return read_dataset(spark, lake.source_orders, RAW_ORDERS).agg(F.max("id")).first()[0] or 0
 
 
 BATCH_LEDGER = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("contents", T.StringType())])
+_LOGGED = T.StructType([*ORDER_BATCHES.fields, BATCH_LEDGER["contents"]])
 _CHANGE = T.StructType([
     T.StructField("dataset", T.StringType()), T.StructField("content", T.StringType()),
     T.StructField("days", T.ArrayType(T.DateType())), T.StructField("files_per_day", T.MapType(T.DateType(), T.IntegerType())),
@@ -68,17 +69,17 @@ def _change_ledger(lake: Lake) -> str:
     return lake.path("ledger", "change", CURRENT)
 
 
-def commit_change(spark: SparkSession, lake: Lake, dataset: str, content: str, days: list[dt.date],
+def commit_change(spark: SparkSession, lake: Lake, dataset: str, content: str | None, days: list[dt.date],
                   max_id: int | None = None, batches: str | None = None, files_per_day: dict[dt.date, int] | None = None) -> None:
-    """Make the ``days`` of an order dataset hold the rows staged in ``content``, as one change.
+    """Make the ``days`` of an order dataset hold the rows staged in ``content``, or log staged batches, as one change.
 
     Recording the change in the ledger commits it. The day folders, the order store's largest id and the
-    ledger of batches (staged in ``batches``) follow; if the job stops among these steps, readers take the days
-    from the staged copy, and the next job that writes finishes the steps.
+    ledger of batches follow, and the log of batches in ``batches`` is emptied; if the job stops among these steps,
+    readers take the days from the staged copy, and the next job that writes finishes the steps.
     """
     snapshot_overwrite(spark.createDataFrame([(dataset, content, days, files_per_day, max_id, batches)], _CHANGE).coalesce(1),
                        _change_ledger(lake))
-    finish_changes(spark, lake)
+    _finish_change(spark, lake)
 
 
 def pending_change(spark: SparkSession, lake: Lake) -> Row | None:
@@ -86,6 +87,12 @@ def pending_change(spark: SparkSession, lake: Lake) -> Row | None:
 
 
 def finish_changes(spark: SparkSession, lake: Lake) -> None:
+    """Bring the day folders up to date: finish the change that a stopped job left, apply the logged batches."""
+    _finish_change(spark, lake)
+    _apply_logged_batches(spark, lake)
+
+
+def _finish_change(spark: SparkSession, lake: Lake) -> None:
     """Carry out a committed change that a stopped job left unfinished.
 
     Every step replaces whole days or values, so repeating one does no harm.
@@ -93,7 +100,10 @@ def finish_changes(spark: SparkSession, lake: Lake) -> None:
     change = pending_change(spark, lake)
     if change is None:
         return
-    if change.days:
+    if change.dataset == _batch_log(lake):
+        rows = spark.read.schema(_LOGGED).parquet(change.content)
+        snapshot_overwrite(rows, f"{change.dataset}/first_batch={rows.agg(F.min('batch_id')).first()[0]}")
+    elif change.days:
         rows = spark.read.schema(RAW_ORDERS).parquet(change.content).where(F.col("order_date").isin(change.days))
         if change.files_per_day:
             write_few_files(rows, change.dataset, change.files_per_day)
@@ -102,20 +112,26 @@ def finish_changes(spark: SparkSession, lake: Lake) -> None:
     if change.max_id is not None:
         record_max_id(spark, lake, change.max_id)
     if change.batches:
-        applied = spark.read.schema(BATCH_LEDGER).parquet(change.batches)
-        snapshot_overwrite(committed_batches(spark, lake).unionByName(applied).distinct().coalesce(1), _batch_ledger(lake))
+        snapshot_overwrite(committed_batches(spark, lake).coalesce(1), _batch_ledger(lake))
+        # Before the change is closed, so that no batch is applied again.
+        discard(spark, change.batches)
     snapshot_overwrite(spark.createDataFrame([], _CHANGE), _change_ledger(lake))
-    for copy in filter(None, (change.days and change.content, change.batches)):
-        discard(spark, copy)
+    if change.content:
+        discard(spark, change.content)
 
 
 def _batch_ledger(lake: Lake) -> str:
     return lake.path("ledger", "batches", CURRENT)
 
 
+def _batch_log(lake: Lake) -> str:
+    return lake.path("source", "batch_log")
+
+
 def committed_batches(spark: SparkSession, lake: Lake) -> DataFrame:
-    """``batch_id, contents`` of every batch that the order store has taken."""
-    return read_dataset(spark, _batch_ledger(lake), BATCH_LEDGER)
+    """``batch_id, contents`` of every batch that the order store has taken, in its days or still in the log."""
+    applied = read_dataset(spark, _batch_ledger(lake), BATCH_LEDGER)
+    return applied.unionByName(read_dataset(spark, _batch_log(lake), BATCH_LEDGER)).distinct()
 
 
 def read_order_store(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -491,16 +507,15 @@ def _batch_contents(batches: DataFrame) -> DataFrame:
         F.concat_ws(":", F.count("*"), F.sum(row.cast("decimal(20,0)"))).alias("contents"))
 
 
-def replay_into_store(spark: SparkSession, lake: Lake, batches: DataFrame, per_commit: int = 500) -> DataFrame:
-    """Apply every batch not yet committed to the order store, in batch order.
+def log_batches(spark: SparkSession, lake: Lake, batches: DataFrame, per_commit: int = 500) -> None:
+    """Commit every batch not yet committed to the order store's log, in batch order.
 
-    ``per_commit`` batches at a time are applied and committed together with their ids, so a rerun after a
-    stop resumes with the first uncommitted batch and never applies one twice; 1 commits after every batch,
-    more save rewriting the same days. A committed batch that comes with other rows than before, such as a
-    part that arrived late, fails the job before anything is written. Invalid rows of each batch are
-    quarantined.
+    A commit writes only the rows of its ``per_commit`` batches, together with their ids, so its cost doesn't grow
+    with the stored orders. Whoever next reads or changes the order store applies the logged batches first. A rerun
+    after a stop resumes with the first uncommitted batch and never takes one twice. A committed batch that comes
+    with other rows than before, such as a part that arrived late, fails the job before anything is written.
     """
-    finish_changes(spark, lake)
+    _finish_change(spark, lake)
     done, contents = committed_batches(spark, lake), _batch_contents(batches)
     changed = contents.join(done.withColumnRenamed("contents", "_committed"), "batch_id") \
         .where(~F.col("contents").eqNullSafe(F.col("_committed"))).select("batch_id").take(5)
@@ -509,23 +524,38 @@ def replay_into_store(spark: SparkSession, lake: Lake, batches: DataFrame, per_c
     pending = sorted(r.batch_id for r in contents.join(done, "batch_id", "left_anti").select("batch_id").collect())
     for at in range(0, len(pending), per_commit):
         some = pending[at:at + per_commit]
-        _replay_and_commit(spark, lake, batches.where(F.col("batch_id").between(some[0], some[-1])
-                                                      & F.col("batch_id").isin(some)))
+        rows = batches.where(F.col("batch_id").between(some[0], some[-1]) & F.col("batch_id").isin(some))
+        copy = lake.staging("replay-batches")
+        stage(rows.join(_batch_contents(rows), "batch_id").select(*_LOGGED.fieldNames()), copy)
+        commit_change(spark, lake, _batch_log(lake), copy, [])
+
+
+def replay_into_store(spark: SparkSession, lake: Lake, batches: DataFrame, per_commit: int = 500) -> DataFrame:
+    """Apply every batch not yet committed to the order store, in batch order, and return the order table.
+
+    The batches are committed to a log, ``per_commit`` at a time (see ``log_batches``), and then applied to the
+    stored days together, so every day is rewritten once, however many commits there were. Invalid rows of each
+    batch are quarantined.
+    """
+    log_batches(spark, lake, batches, per_commit)
     return read_order_store(spark, lake).select(*ORDER_COLUMNS)
 
 
-def _replay_and_commit(spark: SparkSession, lake: Lake, batches: DataFrame) -> None:
-    partition_overwrite(with_batch_validity(batches).where(~F.col("valid")).drop("valid"),
-                        lake.quarantine("batch_rows"), "batch_id")
-    store, start_after = read_order_store(spark, lake), stored_max_id(spark, lake)
+def _apply_logged_batches(spark: SparkSession, lake: Lake) -> None:
+    batches = read_dataset(spark, _batch_log(lake), ORDER_BATCHES)
+    if not batches.take(1):
+        return
+    # A folder for each batch: there the number of files takes the time, not their size.
+    partition_overwrite(with_batch_validity(batches).where(~F.col("valid")).drop("valid"), lake.quarantine("batch_rows"),
+                        "batch_id", tasks=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    store, start_after = read_dataset(spark, lake.source_orders, RAW_ORDERS), stored_max_id(spark, lake)
     replayed = G.replay_batches(store.select(*ORDER_COLUMNS), batches, start_after).withColumn(
         "order_date", order_date("order_datetime"))
     # Only the rows that changed are looked at here, and only the days they touch are staged.
     changed = replayed.where("_changed").agg(
         F.array_union(F.collect_set("_old_day"), F.collect_set("order_date")).alias("days"), F.max("id").alias("id")).first()
     days = sorted(changed.days)
-    content, applied = lake.staging("replay-days"), lake.staging("replay-batches")
+    content = lake.staging("replay-days") if days else None
     if days:
         stage(replayed.where(F.col("order_date").isin(days)).select(*RAW_ORDERS.fieldNames()), content)
-    stage(_batch_contents(batches).coalesce(1), applied)
-    commit_change(spark, lake, lake.source_orders, content, days, max(start_after, changed.id or 0), applied)
+    commit_change(spark, lake, lake.source_orders, content, days, max(start_after, changed.id or 0), _batch_log(lake))

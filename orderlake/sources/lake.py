@@ -99,16 +99,18 @@ def snapshot_overwrite(df: DataFrame, path: str) -> None:
 
 
 def partition_overwrite(df: DataFrame, path: str, partition_col: str = "order_date",
-                        max_records_per_file: int = 5_000_000) -> None:
+                        max_records_per_file: int = 5_000_000, tasks: int | None = None) -> None:
     """Replace only the partitions present in ``df``; all others survive.
 
     Uses dynamic partition overwrite: Spark stages the new files and swaps in
     each written partition at job commit. An empty ``df`` changes nothing.
     A rebalance on the partition column lets each task write few folders,
     while adaptive execution splits an oversized day over several tasks;
-    files are further capped at ``max_records_per_file`` rows.
+    files are further capped at ``max_records_per_file`` rows. Very many small
+    partitions are better dealt over a given number of ``tasks``.
     """
-    ordered = df.hint("rebalance", partition_col).sortWithinPartitions(partition_col)
+    dealt = df.repartition(tasks, partition_col) if tasks else df.hint("rebalance", partition_col)
+    ordered = dealt.sortWithinPartitions(partition_col)
     (ordered.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)

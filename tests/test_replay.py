@@ -4,9 +4,16 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from conftest import normalize, rows_of
+from orderlake.operators import merge as G
+from orderlake.plans import jobs as J
 from orderlake.plans import workflows as W
+from orderlake.schemas import ORDER_BATCHES, ORDERS
+from orderlake.sources.lake import Lake
 from orderlake.sources.tables import SourceTables
+from test_corrections import order
 
 UPDATE = ["order_datetime", "campaign_id", "product_id", "quantity", "gross_price", "discount", "net_price"]
 COLS = ["id", "order_id", "order_datetime", "customer_id", "campaign_id", "product_id", "quantity",
@@ -70,3 +77,27 @@ def test_replay_resumes_and_is_idempotent(spark, sf_small):
     expected = sequential(orders, batches)
     assert resumed == expected
     assert again == expected
+
+
+def test_days_are_rewritten_once_for_many_commits(spark, workdir, monkeypatch):
+    """Three commits, the first time stopped while they are applied; all rows are made up for the test."""
+    stored = [order(ORDERS, id=7), order(ORDERS, id=8, order_id="ORD20240102-000001")]
+    rows = [order(ORDER_BATCHES, batch_id=1, quantity=2), order(ORDER_BATCHES, batch_id=2, quantity=3),
+            order(ORDER_BATCHES, batch_id=3, order_id="ORD20240103-000001"), order(ORDER_BATCHES, batch_id=3, order_id=None)]
+    lake, batches, applied, apply = Lake(workdir), spark.createDataFrame(rows, ORDER_BATCHES), [], G.replay_batches
+
+    def first_stops(*args):
+        applied.append(1)
+        if len(applied) == 1:
+            raise KeyboardInterrupt
+        return apply(*args)
+
+    J.load_order_store(spark.createDataFrame(stored, ORDERS), lake)
+    monkeypatch.setattr(G, "replay_batches", first_stops)
+    with pytest.raises(KeyboardInterrupt):
+        J.replay_into_store(spark, lake, batches, per_commit=1)
+    assert sorted(r.batch_id for r in J.committed_batches(spark, lake).collect()) == [1, 2, 3]
+    found = J.replay_into_store(spark, lake, batches, per_commit=1).collect()
+    assert sorted((r.id, r.quantity) for r in found) == [(7, 3), (8, 1), (9, 1)]
+    assert len(applied) == 2
+    assert [(r.batch_id, r.order_id) for r in spark.read.parquet(lake.quarantine("batch_rows")).collect()] == [(3, None)]
