@@ -262,9 +262,16 @@ def read_dimension(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
 
 # --- enrich -----------------------------------------------------------------------
 
-def _wide_from_raw(spark: SparkSession, lake: Lake, raw: DataFrame) -> DataFrame:
-    return E.enrich_orders(raw, read_dimension(spark, lake, "customer"), read_dimension(spark, lake, "campaign"),
-                           read_dimension(spark, lake, "product"))
+SMALL_CATALOGUE = 1_000_000
+
+
+def _write_wide(spark: SparkSession, lake: Lake, raw: DataFrame) -> None:
+    """Replace the days of ``raw`` in the wide table. Both ways give the same rows; a small catalogue needs
+    fewer bytes to be moved."""
+    dims = [read_dimension(spark, lake, name) for name in DIMENSION_SCHEMAS]
+    small = all(dim.count() <= SMALL_CATALOGUE for dim in dims[1:])
+    wide = E.enrich_orders_by_day(raw, *dims) if small else E.enrich_orders(raw, *dims)
+    partition_overwrite(wide, lake.wide_orders, gathered=small)
 
 
 def read_wide(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -278,8 +285,7 @@ def enrich_all(spark: SparkSession, lake: Lake) -> DataFrame:
     The old days stay readable until all new ones are written.
     """
     raw = read_raw_orders(spark, lake)
-    wide = _wide_from_raw(spark, lake, raw)
-    partition_overwrite(wide, lake.wide_orders)
+    _write_wide(spark, lake, raw)
     # Enrichment keeps every order, so only days without raw orders are left over.
     days = lambda df: df.select("order_date").distinct()
     gone = days(read_wide(spark, lake)).join(days(raw), "order_date", "left_anti").collect()
@@ -294,8 +300,7 @@ def enrich_days(spark: SparkSession, lake: Lake, start: str | dt.date, end: str
     Returns the window's rows of ``transform/order``.
     """
     s, e = parse_window(start, end)
-    wide = _wide_from_raw(spark, lake, raw_window(spark, lake, s, e))
-    partition_overwrite(wide, lake.wide_orders)
+    _write_wide(spark, lake, raw_window(spark, lake, s, e))
     return read_wide(spark, lake).where(F.col("order_date").between(F.lit(s), F.lit(e)))
 
 
@@ -310,10 +315,9 @@ def enrich_listed_days(spark: SparkSession, lake: Lake, days: list[dt.date]) ->
     if not days:
         return
     raw = read_raw_orders(spark, lake).where(F.col("order_date").isin(days))
-    wide = _wide_from_raw(spark, lake, raw)
-    copy = lake.staging("enrich-days")
-    replace_partitions(stage(wide, copy), lake.wide_orders, _WIDE_DATA, days)
-    discard(spark, copy)
+    _write_wide(spark, lake, raw)
+    present = {r.order_date for r in raw.select("order_date").distinct().collect()}
+    truncate_partitions(spark, lake.wide_orders, _WIDE_DATA, "order_date", [d for d in days if d not in present])
 
 
 # --- marts ------------------------------------------------------------------------

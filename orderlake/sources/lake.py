@@ -7,6 +7,7 @@ Layout under a lake root (any Hadoop file system URI)::
     transform/order/order_date=.../      the wide enriched table
     refine/<mart>/snapshot=current/      the four marts
     source/orders/order_date=.../        the operational order table
+    source/batch_log/first_batch=.../    committed upsert batches that the order table's days don't hold yet
     quarantine/<name>/                   rows held back, with reasons
     staging/<purpose>/                   staged copies, emptied after a commit
     ledger/<name>/                       commit records of multi-step jobs
@@ -99,7 +100,8 @@ def snapshot_overwrite(df: DataFrame, path: str) -> None:
 
 
 def partition_overwrite(df: DataFrame, path: str, partition_col: str = "order_date",
-                        max_records_per_file: int = 5_000_000, tasks: int | None = None) -> None:
+                        max_records_per_file: int = 5_000_000, tasks: int | None = None,
+                        gathered: bool = False) -> None:
     """Replace only the partitions present in ``df``; all others survive.
 
     Uses dynamic partition overwrite: Spark stages the new files and swaps in
@@ -107,9 +109,10 @@ def partition_overwrite(df: DataFrame, path: str, partition_col: str = "order_da
     A rebalance on the partition column lets each task write few folders,
     while adaptive execution splits an oversized day over several tasks;
     files are further capped at ``max_records_per_file`` rows. Very many small
-    partitions are better dealt over a given number of ``tasks``.
+    partitions are better dealt over a given number of ``tasks``; rows that are
+    ``gathered`` by partition already stay where they are.
     """
-    dealt = df.repartition(tasks, partition_col) if tasks else df.hint("rebalance", partition_col)
+    dealt = df if gathered else df.repartition(tasks, partition_col) if tasks else df.hint("rebalance", partition_col)
     ordered = dealt.sortWithinPartitions(partition_col)
     (ordered.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck_rows, rows_of
+from orderlake.operators import enrich as E
 from orderlake.operators.forecast import forecast_product_demand
 from orderlake.operators.labels import standard_labels, with_standard_labels
 from orderlake.plans import jobs as J
@@ -114,3 +115,22 @@ def test_sync_runs_only_differing_days_again(spark, workdir, monkeypatch):
 
     report = U.sync_with_source(spark, old, lake).collect()
     assert {(r.order_date.day, *tuple(r)[1:]) for r in report} == {(1, 1, 1, 1, 1), (2, 2, 1, 1, 0), (5, 1, 0, 1, 0), (6, 0, 1, 0, 1)}
+
+
+def test_orders_move_to_their_day_without_catalogue_texts(spark, workdir, monkeypatch):
+    """Repeated and unknown references included; a large catalogue goes another way to the same rows."""
+    dims = {name: rows.union(rows) for name, rows in dimensions(spark).items()}
+    raw = orders_of(spark, (1, 1, 1), (1, 1, 1), (2, 99, 2), (3, None, 5))
+    expected = rows_of(E.enrich_orders(raw, *dims.values()))
+    plan = E.enrich_orders_by_day(raw, *dims.values())._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    moved = next(i for i, line in enumerate(lines) if "RebalancePartitions" in line)
+    below = next((i for i in range(moved + 1, len(lines)) if len(lines[i]) - len(lines[i].lstrip(" :+-")) <=
+                  len(lines[moved]) - len(lines[moved].lstrip(" :+-"))), len(lines))
+    assert "country" in "".join(lines[moved:below]) and "product_name" not in "".join(lines[moved:below])
+    for limit in (J.SMALL_CATALOGUE, 0):
+        monkeypatch.setattr(J, "SMALL_CATALOGUE", limit)
+        lake = Lake(f"{workdir}/{limit}")
+        J.ingest_orders(spark, raw, lake, "2024-01-01", "2024-01-07")
+        J.ingest_dimensions(spark, dims, lake)
+        assert_same_rows(rows_of(J.enrich_all(spark, lake)), expected)
