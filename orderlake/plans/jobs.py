@@ -21,7 +21,7 @@ from orderlake.operators import merge as G
 from orderlake.operators.quality import with_batch_validity
 from orderlake.schemas import (CAMPAIGNS, CUSTOMERS, ENRICHED, MART_NAMES, MART_SERVING_TYPES, ORDER_BATCHES,
                                ORDER_COLUMNS, ORDERS, PRODUCTS, RAW_ORDERS, SERVING_DECIMAL)
-from orderlake.sources.lake import (CURRENT, Lake, discard, partition_overwrite, read_dataset, replace_partitions,
+from orderlake.sources.lake import (CURRENT, Lake, discard, lies_by, partition_overwrite, read_dataset, replace_partitions,
                                     snapshot_overwrite, stage, truncate_partitions, write_few_files)
 
 DIMENSION_SCHEMAS = {"customer": CUSTOMERS, "campaign": CAMPAIGNS, "product": PRODUCTS}
@@ -33,8 +33,8 @@ _WIDE_DATA = T.StructType([f for f in ENRICHED.fields if f.name != "order_date"]
 def load_order_store(orders: DataFrame, lake: Lake) -> None:
     """Load an order table into the lake's order store, one folder per day,
     and record its largest id."""
-    partition_overwrite(orders.select(*ORDER_COLUMNS).withColumn("order_date", order_date("order_datetime")),
-                        lake.source_orders)
+    dated = orders.select(*ORDER_COLUMNS).withColumn("order_date", order_date("order_datetime"))
+    partition_overwrite(dated, lake.source_orders, gathered=lies_by(dated), sort_by=("id",))
     spark = orders.sparkSession
     record_max_id(spark, lake, read_order_store(spark, lake).agg(F.max("id")).first()[0] or 0)
 
@@ -204,7 +204,8 @@ def ingest_orders(spark: SparkSession, orders: DataFrame, lake: Lake, start: str
 
 
 def _land(orders: DataFrame, lake: Lake, start: dt.date, end: dt.date) -> None:
-    partition_overwrite(_dated_window(orders, start, end), lake.raw_orders)
+    dated = _dated_window(orders, start, end)
+    partition_overwrite(dated, lake.raw_orders, gathered=lies_by(dated), sort_by=("id",))
 
 
 def _dated_window(orders: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -262,16 +263,28 @@ def read_dimension(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
 
 # --- enrich -----------------------------------------------------------------------
 
+# Rows of a dimension that may be sent to every task: up to some 300 MB.
 SMALL_CATALOGUE = 1_000_000
+SMALL_CUSTOMERS = 3_000_000
 
 
 def _write_wide(spark: SparkSession, lake: Lake, raw: DataFrame) -> None:
-    """Replace the days of ``raw`` in the wide table. Both ways give the same rows; a small catalogue needs
-    fewer bytes to be moved."""
+    """Replace the days of ``raw``, rows of the raw layer, in the wide table.
+
+    All ways give the same rows. Where every dimension is small, the orders stay in the tasks that read them
+    from their day. With more customers, orders move to their customer and back to their day; a small
+    catalogue's texts are then joined last, so that they needn't be moved.
+    """
     dims = [read_dimension(spark, lake, name) for name in DIMENSION_SCHEMAS]
-    small = all(dim.count() <= SMALL_CATALOGUE for dim in dims[1:])
-    wide = E.enrich_orders_by_day(raw, *dims) if small else E.enrich_orders(raw, *dims)
-    partition_overwrite(wide, lake.wide_orders, gathered=small)
+    customers, *catalogue = [dim.count() for dim in dims]
+    small = max(catalogue) <= SMALL_CATALOGUE
+    if small and customers <= SMALL_CUSTOMERS:
+        wide = E.enrich_orders(raw, *map(F.broadcast, dims))
+    elif small:
+        wide = E.enrich_orders_by_day(raw, *dims).sortWithinPartitions("order_date", "order_id")
+    else:
+        wide = E.enrich_orders(raw, *dims)
+    partition_overwrite(wide, lake.wide_orders, gathered=small, sort_by=("order_id",))
 
 
 def read_wide(spark: SparkSession, lake: Lake) -> DataFrame:

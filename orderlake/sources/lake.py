@@ -99,9 +99,14 @@ def snapshot_overwrite(df: DataFrame, path: str) -> None:
         df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.mode("overwrite").parquet(path)
 
 
+# Days that a task may write at once without sorting its rows by day first.
+OPEN_FILES = 16
+ROWS_PER_FILE = 100_000
+
+
 def partition_overwrite(df: DataFrame, path: str, partition_col: str = "order_date",
                         max_records_per_file: int = 5_000_000, tasks: int | None = None,
-                        gathered: bool = False) -> None:
+                        gathered: bool = False, sort_by: tuple[str, ...] = ()) -> None:
     """Replace only the partitions present in ``df``; all others survive.
 
     Uses dynamic partition overwrite: Spark stages the new files and swaps in
@@ -110,15 +115,44 @@ def partition_overwrite(df: DataFrame, path: str, partition_col: str = "order_da
     while adaptive execution splits an oversized day over several tasks;
     files are further capped at ``max_records_per_file`` rows. Very many small
     partitions are better dealt over a given number of ``tasks``; rows that are
-    ``gathered`` by partition already stay where they are.
+    ``gathered`` by partition already (see ``lies_by``) stay where they are, in
+    their order. Other rows are sorted by ``sort_by`` within their partition:
+    neighbours that are alike take less room.
+    """
+    if not gathered:
+        dealt = df.repartition(tasks, partition_col) if tasks else df.hint("rebalance", partition_col)
+        df = dealt.sortWithinPartitions(partition_col, *sort_by)
+    conf, writers = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(writers)
+    conf.set(writers, OPEN_FILES if gathered else 0)
+    try:
+        (df.write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .option("maxRecordsPerFile", max_records_per_file)
+         .option("compression", "zstd")
+         .partitionBy(partition_col)
+         .parquet(path))
+    finally:
+        conf.set(writers, before)
+
+
+def _pieces(df: DataFrame, partition_col: str) -> list:
+    """``(partition, rows, tasks)``: how many tasks hold rows of each partition."""
+    held = df.groupBy(partition_col, F.spark_partition_id().alias("_task")).agg(F.count(F.lit(1)).alias("rows"))
+    return held.groupBy(partition_col).agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("tasks")).collect()
+
+
+def _few(pieces: list) -> bool:
+    return sum(p.tasks for p in pieces) <= max(2 * len(pieces), sum(p.rows for p in pieces) // ROWS_PER_FILE)
+
+
+def lies_by(df: DataFrame, partition_col: str = "order_date") -> bool:
+    """Whether the tasks that read ``df`` can write its partitions into few files without moving a row.
+
+    True of what was stored by partition, or in time order. It reads the partition column, so it is meant for
+    stored rows, not for the outcome of a long computation.
     """
-    dealt = df if gathered else df.repartition(tasks, partition_col) if tasks else df.hint("rebalance", partition_col)
-    ordered = dealt.sortWithinPartitions(partition_col)
-    (ordered.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", max_records_per_file)
-     .partitionBy(partition_col)
-     .parquet(path))
+    return _few(_pieces(df, partition_col))
 
 
 def write_few_files(df: DataFrame, path: str, files: dict, partition_col: str = "order_date") -> None:
@@ -146,16 +180,15 @@ def truncate_partitions(spark: SparkSession, path: str, data_schema: T.StructTyp
 def replace_partitions(df: DataFrame, path: str, data_schema: T.StructType, values: list,
                        partition_col: str = "order_date") -> None:
     """Make the listed partitions hold exactly the rows of ``df``; those without rows are emptied."""
-    partition_overwrite(df, path, partition_col)
-    if not values:
-        return
-    present = {r[0] for r in df.select(partition_col).distinct().collect()}
+    pieces = _pieces(df, partition_col)
+    partition_overwrite(df, path, partition_col, gathered=_few(pieces), sort_by=("id",))
+    present = {p[0] for p in pieces}
     truncate_partitions(df.sparkSession, path, data_schema, partition_col, [v for v in values if v not in present])
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return it read back, cutting its lineage."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
