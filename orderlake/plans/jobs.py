@@ -358,21 +358,19 @@ def customer_mart_with_exact_average(spark: SparkSession, lake: Lake) -> DataFra
 def build_marts(spark: SparkSession, lake: Lake) -> DataFrame:
     """Recompute the four marts over all of ``transform/order`` and replace them.
 
-    The wide table is read twice: for the customer mart, and for the totals
-    that the other three share. Returns ``mart, rows, total_net_revenue`` read
-    back from the written files.
+    Each mart reads its columns of the wide table and adds them up before
+    anything is moved. Returns ``mart, rows, total_net_revenue`` read back from
+    the written files.
     """
     wide = read_wide(spark, lake)
-    totals = M.sales_totals(wide).persist()
     marts = {
-        "sales_by_product": M.sales_by_product_of(totals),
-        "sales_by_campaign": M.sales_by_campaign_of(totals),
+        "sales_by_product": M.sales_by_product_of(wide),
+        "sales_by_campaign": M.sales_by_campaign_of(wide),
         "customer_purchase_behavior": M.customer_purchase_behavior_of(wide),
-        "daily_sales_summary": M.daily_sales_summary_of(totals),
+        "daily_sales_summary": M.daily_sales_summary_of(wide),
     }
     for name, df in marts.items():
         snapshot_overwrite(_stored_mart(name, df), lake.mart(name))
-    totals.unpersist()
     return mart_report(spark, lake)
 
 

@@ -35,6 +35,22 @@ def test_enrichment_leaves_orders_with_their_day(spark, workdir, monkeypatch, cu
     assert ("RebalancePartitions" in written[0]) == (customers == 0)
 
 
+def test_each_mart_adds_up_its_own_columns(spark, workdir, monkeypatch):
+    lake, _ = loaded_lake(spark, workdir)
+    J.enrich_all(spark, lake)
+    plans = {}
+
+    def write(df, path):
+        plans[path] = df._jdf.queryExecution().optimizedPlan().toString()
+        L.snapshot_overwrite(df, path)
+
+    monkeypatch.setattr(J, "snapshot_overwrite", write)
+    J.build_marts(spark, lake)
+    for mart in ("daily_sales_summary", "sales_by_campaign"):
+        keys = [line for line in plans[lake.mart(mart)].splitlines() if "Aggregate" in line]
+        assert keys and not any("product_name" in line for line in keys)
+
+
 def test_rows_scattered_over_tasks_are_gathered_first(spark, workdir):
     by_day = spark.range(0, 4000, 1, 8).withColumn("order_date", F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") / 100).cast("int")))
     scattered = by_day.withColumn("order_date", F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 40).cast("int")))
