@@ -58,23 +58,29 @@ def enriched_projection(joined: DataFrame) -> DataFrame:
     return joined.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in ENRICHED_COLUMNS])
 
 
-def _narrowed(orders: DataFrame) -> DataFrame:
+def narrowed(orders: DataFrame) -> DataFrame:
+    """The order columns that the wide table is made of."""
     return orders.select("order_id", "order_datetime", "quantity", "gross_price", "discount",
                          "net_price", "customer_id", "campaign_id", "product_id")
 
 
-def enrich_orders_by_day(orders: DataFrame, customers: DataFrame, campaigns: DataFrame,
-                         products: DataFrame) -> DataFrame:
-    """The wide order table with each day's rows together in few tasks, ready to be written by day.
+def described_by_day(orders: DataFrame, campaigns: DataFrame, products: DataFrame) -> DataFrame:
+    """The wide order table of orders that have their customer's attributes, with each day's rows together in few
+    tasks, ready to be written by day.
 
     The rows move to their day before they get the texts of the catalogue, which make up most of a wide row.
     Campaigns and products are sent to every task, so they must be small enough for that.
     """
-    named = join_customers(_narrowed(orders), customers).withColumn("order_date", order_date("order_datetime"))
-    gathered = named.hint("rebalance", "order_date")
+    gathered = orders.withColumn("order_date", order_date("order_datetime")).hint("rebalance", "order_date")
     return enriched_projection(join_products(join_campaigns(gathered, F.broadcast(campaigns)), F.broadcast(products)))
 
 
+def enrich_orders_by_day(orders: DataFrame, customers: DataFrame, campaigns: DataFrame,
+                         products: DataFrame) -> DataFrame:
+    """The wide order table, gathered by day as in ``described_by_day``."""
+    return described_by_day(join_customers(narrowed(orders), customers), campaigns, products)
+
+
 def enrich_orders(orders: DataFrame, customers: DataFrame, campaigns: DataFrame,
                   products: DataFrame) -> DataFrame:
     """The wide enriched order table.
@@ -83,5 +89,5 @@ def enrich_orders(orders: DataFrame, customers: DataFrame, campaigns: DataFrame,
     joined first; the customer join, whose dimension grows with the business,
     comes last.
     """
-    joined = join_products(join_campaigns(_narrowed(orders), campaigns), products)
+    joined = join_products(join_campaigns(narrowed(orders), campaigns), products)
     return enriched_projection(join_customers(joined, customers))

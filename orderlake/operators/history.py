@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import order_date
-from orderlake.operators.enrich import CUSTOMER_ATTRIBUTES, enriched_projection, join_campaigns, join_products
+from orderlake.operators.enrich import (CUSTOMER_ATTRIBUTES, described_by_day, enriched_projection, join_campaigns,
+                                        join_products, narrowed)
 
 
 def neighbour(rows: DataFrame, key: str, part: str, order: str, value: str, out: str, later: bool = False) -> DataFrame:
@@ -78,7 +79,12 @@ def join_customers_at_order_time(orders: DataFrame, versions: DataFrame) -> Data
 
 
 def enrich_orders_at_order_time(orders: DataFrame, versions: DataFrame, campaigns: DataFrame,
-                                products: DataFrame) -> DataFrame:
-    """The wide order table with customer attributes of the time of each order. A later version restates nothing."""
-    joined = join_products(join_campaigns(orders, campaigns), products)
-    return enriched_projection(join_customers_at_order_time(joined, versions))
+                                products: DataFrame, by_day: bool = False) -> DataFrame:
+    """The wide order table with customer attributes of the time of each order. A later version restates nothing.
+
+    ``by_day`` gathers each day's rows before they get the texts of a small catalogue (see ``described_by_day``).
+    """
+    named = join_customers_at_order_time(narrowed(orders), versions)
+    if by_day:
+        return described_by_day(named, campaigns, products)
+    return enriched_projection(join_products(join_campaigns(named, campaigns), products))

@@ -14,6 +14,7 @@ from orderlake.operators.compare import restated_revenue
 from orderlake.operators.enrich import enrich_orders
 from orderlake.operators.forecast import forecast_product_demand as forecast
 from orderlake.operators.merge import replay_batches
+from orderlake.plans.jobs import SMALL_CATALOGUE
 from orderlake.schemas import ENRICHED
 from orderlake.session import new_work_dir
 from orderlake.sources.generate import generate_orders as generate
@@ -187,7 +188,11 @@ def enrich_orders_at_order_time(spark: SparkSession, source_dir: str) -> DataFra
     """The wide table with customer attributes as of each order, written by day and read back."""
     s = SourceTables(spark, source_dir)
     lake = Lake(new_work_dir(spark, "enrich-at-order-time"))
-    partition_overwrite(H.enrich_orders_at_order_time(s.orders, s.customer_versions, s.campaigns, s.products), lake.wide_orders)
+    small = all(dim.count() <= SMALL_CATALOGUE for dim in (s.campaigns, s.products))
+    wide = H.enrich_orders_at_order_time(s.orders, s.customer_versions, s.campaigns, s.products, by_day=small)
+    if small:
+        wide = wide.sortWithinPartitions("order_date", "order_id")
+    partition_overwrite(wide, lake.wide_orders, gathered=small, sort_by=("order_id",))
     return read_dataset(spark, lake.wide_orders, ENRICHED)
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, rows_of
 from orderlake.operators import enrich as E
+from orderlake.operators.history import enrich_orders_at_order_time
 from orderlake.plans import jobs as J
+from orderlake.schemas import CUSTOMER_VERSIONS
 from orderlake.sources import lake as L
 from test_upkeep import dimensions, orders_of
 
@@ -60,3 +62,13 @@ def test_rows_scattered_over_tasks_are_gathered_first(spark, workdir):
         stored = spark.read.parquet(f"{workdir}/{i}").select("id", "order_date", "_metadata.file_path")
         assert stored.select("file_path").distinct().count() == 40
         assert sorted(r.id for r in stored.collect()) == list(range(4000))
+
+
+def test_attributes_of_order_time_are_joined_before_catalogue_texts(spark):
+    dims = dimensions(spark)
+    versions = spark.createDataFrame([], CUSTOMER_VERSIONS)
+    raw = orders_of(spark, (1, 1, 1), (2, None, 2))
+    one, other = (enrich_orders_at_order_time(raw, versions, dims["campaign"], dims["product"], by_day=d) for d in (True, False))
+    assert_same_rows(rows_of(one), rows_of(other))
+    moved = one._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")
+    assert len(moved) == 2 and "product_name" in moved[0]
