@@ -104,13 +104,13 @@ def products_bought_together(orders: DataFrame, most: int = 10) -> DataFrame:
     """
     day = order_date("order_datetime").alias("day")
     baskets = orders.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()) \
-        .groupBy("customer_id", day).agg(F.collect_set("product_id").alias("basket"))
+        .groupBy("customer_id", day).agg(F.sort_array(F.collect_set("product_id")).alias("basket"))
     holding = baskets.select(F.explode("basket").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
     parts = F.sequence(F.lit(0), F.floor((F.size("basket") - 1) / PRODUCTS_AT_ONCE).cast("int"))
     pairs = baskets.where(F.size("basket") > 1).withColumn("part", F.explode(parts)) \
         .repartition("customer_id", "day", "part") \
-        .select("basket", F.explode(F.slice("basket", F.col("part") * PRODUCTS_AT_ONCE + 1, PRODUCTS_AT_ONCE)).alias("product_id")) \
-        .select("product_id", F.explode(F.filter("basket", lambda x: x > F.col("product_id"))).alias("other_product_id")) \
+        .select("basket", "part", F.posexplode(F.slice("basket", F.col("part") * PRODUCTS_AT_ONCE + 1, PRODUCTS_AT_ONCE)).alias("at", "product_id")) \
+        .select("product_id", F.explode(F.slice("basket", F.col("part") * PRODUCTS_AT_ONCE + F.col("at") + 2, F.size("basket"))).alias("other_product_id")) \
         .groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("shared_baskets"))
     one, other = F.col("product_id"), F.col("other_product_id")
     both_ways = F.inline(F.array(F.struct(one, other), F.struct(other.alias("product_id"), one.alias("other_product_id"))))

@@ -8,6 +8,7 @@ import decimal
 import pytest
 
 from conftest import assert_same_rows, duck_rows, rows_of
+from orderlake.operators.analysis import products_bought_together
 from orderlake.plans import analysis as A
 
 CASES = [
@@ -42,3 +43,13 @@ def test_cube_counts_customers_without_a_row_for_each_subset(spark):
     found = {(r.grouped_by, r.order_month, r.country): (r.total_orders, r.customers) for r in cube.collect()}
     assert found["", None, None] == (6, 2) and found["order_month", "2024-01", None] == (3, 2)
     assert found["country", None, "X"] == (4, 2) and found["country", None, None] == (2, 0)
+
+
+def test_large_basket_pairs_every_product_once(spark):
+    """Made-up baskets that are paired in several pieces, without comparing each product with all others."""
+    rows = [(basket, product) for basket, size in ((1, 70), (2, 33), (3, 1)) for product in range(size)]
+    orders = spark.createDataFrame([(c, p, dt.datetime(2024, 1, 1)) for c, p in rows * 2], "customer_id long, product_id long, order_datetime timestamp_ntz")
+    found = products_bought_together(orders, most=100)
+    assert "lambda" not in found._jdf.queryExecution().optimizedPlan().toString()
+    shared = {(r.product_id, r.other_product_id): r.shared_baskets for r in found.collect()}
+    assert shared == {(a, b): 1 + (a < 33 and b < 33) for a in range(70) for b in range(70) if a != b}
