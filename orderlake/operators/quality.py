@@ -93,10 +93,18 @@ def with_order_reasons(orders: DataFrame, dims: dict[str, DataFrame]) -> DataFra
             .drop(*[f"_missing_{name}" for _, name in FOREIGN_KEYS]))
 
 
-def dedupe_rows(df: DataFrame) -> DataFrame:
-    """Each distinct row once. Copies collapse in the map-side partial
-    aggregation, so a row delivered many times costs no shuffle volume."""
-    return df.dropDuplicates()
+# Rows that a task compares with each other; it holds the distinct ones in memory.
+ROWS_COMPARED = 250_000
+
+
+def dedupe_rows(df: DataFrame, rows_per_task: int = ROWS_COMPARED) -> DataFrame:
+    """Each distinct row once.
+
+    Rows are dealt over as many tasks as their number asks for, and only then compared, so a task's memory doesn't
+    grow with the table. Copies of a row meet in one task, which holds one of them. The rows are counted first, so
+    this is meant for stored rows, not for the outcome of a long computation.
+    """
+    return df.repartition(df.count() // rows_per_task + 1, *df.columns).dropDuplicates()
 
 
 def price_mismatches(orders: DataFrame, products: DataFrame, campaigns: DataFrame) -> DataFrame:
