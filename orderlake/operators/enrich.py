@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import order_date, order_time
-from orderlake.operators.joins import left_join_dimension
+from orderlake.operators.joins import left_join_dimension, left_join_large_dimension
 from orderlake.schemas import ENRICHED_COLUMNS
 
 CUSTOMER_ATTRIBUTES = ["country", "age", "job"]
@@ -77,8 +77,10 @@ def described_by_day(orders: DataFrame, campaigns: DataFrame, products: DataFram
 
 def enrich_orders_by_day(orders: DataFrame, customers: DataFrame, campaigns: DataFrame,
                          products: DataFrame) -> DataFrame:
-    """The wide order table, gathered by day as in ``described_by_day``."""
-    return described_by_day(join_customers(narrowed(orders), customers), campaigns, products)
+    """The wide order table of stored orders, gathered by day as in ``described_by_day``."""
+    described = left_join_large_dimension(
+        narrowed(orders), lookup_projection(customers, "customer_id", CUSTOMER_ATTRIBUTES), "customer_id")
+    return described_by_day(described, campaigns, products)
 
 
 def enrich_orders(orders: DataFrame, customers: DataFrame, campaigns: DataFrame,

@@ -25,6 +25,19 @@ def left_join_dimension(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     return fact.join(dim, key, "left").select(*columns)
 
 
+def left_join_large_dimension(fact: DataFrame, dim: DataFrame, key: str, share: float = 0.01) -> DataFrame:
+    """``left_join_dimension`` for a dimension that can't be sent to every task.
+
+    Fact rows move to the task that holds their key. Those of a key that makes up more than ``share`` of all rows,
+    and those without a key, would be too many for one task: they stay where they are, and the few dimension rows
+    that they need are sent to them. ``fact`` is read twice to find these keys, so it should be stored.
+    """
+    frequent = [k for k in fact.freqItems([key], share).first()[0] if k is not None]
+    stays = F.col(key).isNull() | F.col(key).isin(frequent)
+    near = left_join_dimension(fact.where(stays), F.broadcast(dim.where(F.col(key).isin(frequent))), key)
+    return near.unionByName(left_join_dimension(fact.where(~stays), dim, key))
+
+
 def repeated_key_weights(dim: DataFrame, key: str, weight: str) -> DataFrame:
     """``(key, weight)`` for dimension keys that occur more than once.
 

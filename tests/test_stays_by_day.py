@@ -72,3 +72,21 @@ def test_attributes_of_order_time_are_joined_before_catalogue_texts(spark):
     assert_same_rows(rows_of(one), rows_of(other))
     moved = one._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")
     assert len(moved) == 2 and "product_name" in moved[0]
+
+
+def test_orders_of_a_frequent_customer_are_not_joined_in_one_task(spark, monkeypatch):
+    old = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(E, "described_by_day", lambda orders, *catalogue: orders)
+    try:
+        # Half the orders are those of customer 1, a quarter have none, and customer 1 was delivered twice.
+        raw = orders_of(spark, *[(i, (1, None, 1, i)[i % 4], 1) for i in range(800)]).repartition(8)
+        dims = dimensions(spark)
+        customers = dims["customer"].union(dims["customer"].where("id = 1"))
+        joined = E.enrich_orders_by_day(raw, customers, dims["campaign"], dims["product"])
+        assert_same_rows(rows_of(joined), rows_of(E.join_customers(E.narrowed(raw), customers)))
+        assert max(r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()) < 300
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
