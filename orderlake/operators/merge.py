stream_upsert_batches: read the stored orders once to apply batches

Symptom: Applying logged batches to the order store read and shuffled every stored order twice, once for the orders that the batches name and once for all others, even when the batches cover a few days.
Evidence: The event log shows two scans of the store, each with a full shuffle by order key, one before the replay and one after it. On 0.4 million orders the query read 4,467,074 rows and shuffled 78 MB.
Fix: One pass over the days of the batch windows splits the orders into those that are named and the rest. Only the named ones are replayed, and the outcome takes their place in the staged days. Orders outside every window aren't read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3001 -> 2344 s, shuffle 10.32 -> 8.70 GB, spill 0.00 -> 0.00 GB, read 9.18 -> 5.25 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 389 -> 239 MB; at 6 GB of input CPU 13223 -> 9696 s, shuffle 62.07 -> 52.49 GB, spill 0.00 -> 0.00 GB, read 152.94 -> 31.62 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 840 -> 873 MB; with hot keys, at 1 GB of input CPU 2523 -> 2639 s, shuffle 10.21 -> 8.60 GB, spill 0.00 -> 0.00 GB, read 9.08 -> 5.18 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 389 -> 239 MB.

@@ -157,7 +157,7 @@ def _apply_change(rows: Column, change: Column) -> Column:
     return F.when(F.exists(rows, inside), F.transform(rows, updated)).otherwise(F.concat(rows, F.array(new)))
 
 
-def replay_batches(orders: DataFrame, batches: DataFrame, start_after: int | None = None) -> DataFrame:
+def replay_batches(orders: DataFrame, batches: DataFrame, start_after: int | None = None, all_named: bool = False) -> DataFrame:
     """The order table after applying every batch in ``batches`` one after
     another, in increasing ``batch_id``, exactly as sequential upserts would.
 
@@ -165,7 +165,8 @@ def replay_batches(orders: DataFrame, batches: DataFrame, start_after: int | Non
     other rows pass through. Identical stored copies are collapsed to one row
     and a count before the replay and expanded afterwards, so many copies of
     one order do not make a hot group. Inserted rows then get ids: the
-    stored maximum, plus their position by batch, time and key.
+    stored maximum, plus their position by batch, time and key. Where ``all_named``
+    says that ``orders`` holds no other rows, they aren't looked for.
 
     Returns the order columns plus ``_changed`` and ``_old_day`` (the stored
     day of a replayed row; NULL for inserted rows).
@@ -173,9 +174,12 @@ def replay_batches(orders: DataFrame, batches: DataFrame, start_after: int | Non
     if start_after is None:
         start_after = orders.agg(F.max("id")).first()[0] or 0
     valid = with_batch_validity(batches).where("valid").drop("valid")
-    keys_b = valid.select("order_id").distinct()
-    touched = orders.join(keys_b, "order_id", "left_semi")
-    untouched = orders.join(keys_b, "order_id", "left_anti")
+    if all_named:
+        touched, untouched = orders, orders.where(F.lit(False))
+    else:
+        keys_b = valid.select("order_id").distinct()
+        touched = orders.join(keys_b, "order_id", "left_semi")
+        untouched = orders.join(keys_b, "order_id", "left_anti")
 
     none = F.lit(None)
     stored = touched.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")).groupBy("order_id").agg(

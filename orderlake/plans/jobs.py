@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,7 +105,8 @@ def _finish_change(spark: SparkSession, lake: Lake) -> None:
         rows = spark.read.schema(_LOGGED).parquet(change.content)
         snapshot_overwrite(rows, f"{change.dataset}/first_batch={rows.agg(F.min('batch_id')).first()[0]}")
     elif change.days:
-        rows = spark.read.schema(RAW_ORDERS).parquet(change.content).where(F.col("order_date").isin(change.days))
+        rows = spark.read.schema(RAW_ORDERS).parquet(change.content).select(*RAW_ORDERS.fieldNames()) \
+            .where(F.col("order_date").isin(change.days))
         if change.files_per_day:
             write_few_files(rows, change.dataset, change.files_per_day)
         else:
@@ -556,7 +558,24 @@ def replay_into_store(spark: SparkSession, lake: Lake, batches: DataFrame, per_c
     return read_order_store(spark, lake).select(*ORDER_COLUMNS)
 
 
+def _in_batch_windows(batches: DataFrame) -> Column:
+    """Whether ``order_date`` lies in the window of any batch row. Windows that overlap or follow each other are merged."""
+    windows = batches.where("window_start <= window_end").select("window_start", "window_end").distinct().collect()
+    spans: list[tuple[dt.date, dt.date]] = []
+    for start, end in sorted(windows):
+        if spans and (start - spans[-1][1]).days <= 1:
+            spans[-1] = (spans[-1][0], max(end, spans[-1][1]))
+        else:
+            spans.append((start, end))
+    return reduce(Column.__or__, [F.col("order_date").between(*span) for span in spans], F.lit(False))
+
+
 def _apply_logged_batches(spark: SparkSession, lake: Lake) -> None:
+    """Apply the logged batches to the stored days, reading the days of their windows once.
+
+    That pass stages the days' orders in two parts. Only the part whose keys the batches name is replayed, and the
+    outcome takes its place. Orders outside every window can't be changed by a batch and aren't read.
+    """
     batches = read_dataset(spark, _batch_log(lake), ORDER_BATCHES)
     if not batches.take(1):
         return
@@ -564,13 +583,17 @@ def _apply_logged_batches(spark: SparkSession, lake: Lake) -> None:
     partition_overwrite(with_batch_validity(batches).where(~F.col("valid")).drop("valid"), lake.quarantine("batch_rows"),
                         "batch_id", tasks=int(spark.conf.get("spark.sql.shuffle.partitions")))
     store, start_after = read_dataset(spark, lake.source_orders, RAW_ORDERS), stored_max_id(spark, lake)
-    replayed = G.replay_batches(store.select(*ORDER_COLUMNS), batches, start_after).withColumn(
+    keys = with_batch_validity(batches).where("valid").select("order_id", F.lit(True).alias("_named")).distinct()
+    split = store.where(_in_batch_windows(batches)).join(keys, "order_id", "left").select(
+        *RAW_ORDERS.fieldNames(), F.coalesce("_named", F.lit(False)).alias("named"))
+    content = lake.staging("replay-days")
+    named = f"{content}/named=true"
+    # A stopped job may have left rows there, and a part that gets no rows isn't replaced.
+    discard(spark, content)
+    partition_overwrite(split, content, "named", gathered=True)
+    replayed = G.replay_batches(read_dataset(spark, named, ORDERS), batches, start_after, True).withColumn(
         "order_date", order_date("order_datetime"))
-    # Only the rows that changed are looked at here, and only the days they touch are staged.
     changed = replayed.where("_changed").agg(
         F.array_union(F.collect_set("_old_day"), F.collect_set("order_date")).alias("days"), F.max("id").alias("id")).first()
-    days = sorted(changed.days)
-    content = lake.staging("replay-days") if days else None
-    if days:
-        stage(replayed.where(F.col("order_date").isin(days)).select(*RAW_ORDERS.fieldNames()), content)
-    commit_change(spark, lake, lake.source_orders, content, days, max(start_after, changed.id or 0), _batch_log(lake))
+    snapshot_overwrite(replayed.select(*RAW_ORDERS.fieldNames()), named)
+    commit_change(spark, lake, lake.source_orders, content, sorted(changed.days), max(start_after, changed.id or 0), _batch_log(lake))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -101,3 +102,34 @@ def test_days_are_rewritten_once_for_many_commits(spark, workdir, monkeypatch):
     assert sorted((r.id, r.quantity) for r in found) == [(7, 3), (8, 1), (9, 1)]
     assert len(applied) == 2
     assert [(r.batch_id, r.order_id) for r in spark.read.parquet(lake.quarantine("batch_rows")).collect()] == [(3, None)]
+
+
+def test_only_orders_that_batches_name_are_replayed(spark, workdir, monkeypatch):
+    """Copies, missing keys, rows that no batch may change, and a second delivery; all rows are made up for the test."""
+    at = lambda day: dt.datetime(2024, 1, day, 9)
+    window = dict(window_start=dt.date(2024, 1, 1), window_end=dt.date(2024, 1, 3))
+    stored = [order(ORDERS, id=1)] * 2 + [
+        order(ORDERS, id=2, order_id=None), order(ORDERS, id=3, order_id="unnamed"), order(ORDERS, id=4, order_datetime=at(20)),
+        order(ORDERS, id=5, order_id="only invalid"), order(ORDERS, id=6, order_id="next", order_datetime=at(5))]
+    deliveries = [[order(ORDER_BATCHES, quantity=2, order_datetime=at(2), campaign_id=7, **window), order(ORDER_BATCHES, order_id=None, **window),
+                   order(ORDER_BATCHES, order_id="new", **window), *[order(ORDER_BATCHES, order_id="only invalid", **window)] * 2],
+                  [order(ORDER_BATCHES, batch_id=2, order_id="next", order_datetime=at(6), window_start=dt.date(2024, 1, 5),
+                         window_end=dt.date(2024, 1, 6))]]
+    lake, given, apply = Lake(workdir), [], G.replay_batches
+
+    def seen(orders, *args):
+        given.append(sorted(r.id for r in orders.collect()))
+        return apply(orders, *args)
+
+    J.load_order_store(spark.createDataFrame(stored, ORDERS), lake)
+    monkeypatch.setattr(G, "replay_batches", seen)
+    for delivery in deliveries:
+        found = J.replay_into_store(spark, lake, spark.createDataFrame(delivery, ORDER_BATCHES))
+    assert rows_of(found) == sequential([dict(zip(ORDERS.names, r)) for r in stored],
+                                        [dict(zip(ORDER_BATCHES.names, r)) for d in deliveries for r in d])
+    assert given == [[1, 1], [6]]
+
+
+def test_batches_fill_an_empty_store(spark, workdir):
+    batch = spark.createDataFrame([order(ORDER_BATCHES)], ORDER_BATCHES)
+    assert [(r.id, r.quantity) for r in J.replay_into_store(spark, Lake(workdir), batch).collect()] == [(1, 1)]
