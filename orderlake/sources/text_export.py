import_order_export: split and check each exported record once

Symptom: Every record of a text export was split, typed and checked twice, once to quarantine those that don't fit and once to load the others.
Evidence: The event log shows two full scans of the text with the same checks; they take most of the CPU time. On 0.4 million orders the import took 1,703 CPU seconds per GB of input.
Fix: Imported.stored() checks the export in one pass and keeps the outcome as Parquet, with the records that fit apart from the others. Loading and quarantining each read only their own part.
Effect: at 1 GB of input CPU 2382 -> 1038 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.32 -> 5.32 GB, longest task 48 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 14225 -> 5541 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 51.37 -> 32.63 GB, longest task 47 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2478 -> 1056 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 5.27 GB, longest task 50 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.sources.lake import partition_overwrite, read_dataset
+
 NULL = "\\N"
 ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r"}
 # Types whose text needs no escapes.
@@ -64,10 +66,31 @@ def _faults(field: Column, value: Column, kind: T.DataType) -> dict[str, Column]
 
 @dataclass(frozen=True)
 class Imported:
-    """Records that fit the table, typed, and the others as they came, with ``reasons`` such as ``net_price: malformed``."""
+    """Every record once: whether it ``fits`` the table, its typed ``row``, the ``record`` as it came, and the ``reasons``
+    why it doesn't fit, such as ``net_price: malformed``."""
+
+    checked: DataFrame
+
+    @property
+    def loaded(self) -> DataFrame:
+        return self.checked.where("fits").select("row.*")
+
+    @property
+    def quarantined(self) -> DataFrame:
+        return self.checked.where("NOT fits").select("record", "reasons")
+
+    def stored(self, path: str) -> Imported:
+        """Check the export in one pass and keep the outcome in the new folder ``path``.
 
-    loaded: DataFrame
-    quarantined: DataFrame
+        Records that fit lie apart from the others there, so using both parts neither splits nor checks a record again.
+        """
+        kept = self.checked.select("fits", F.when(F.col("fits"), F.col("row")).alias("row"),
+                                   *[F.when(~F.col("fits"), F.col(c)).alias(c) for c in ("record", "reasons")])
+        spark = kept.sparkSession
+        if read_dataset(spark, path, kept.select("fits").schema).inputFiles():
+            raise ValueError(f"{path} holds files already")
+        partition_overwrite(kept, path, "fits", gathered=True)
+        return Imported(spark.read.schema(kept.schema).parquet(path))
 
 
 def read_text_export(spark: SparkSession, path: str, schema: T.StructType) -> Imported:
@@ -91,5 +114,5 @@ def read_text_export(spark: SparkSession, path: str, schema: T.StructType) -> Im
                 reason = reason.when(found, F.lit(f"{c.name}: {name}"))
             reasons.append(reason)
     wrong_size = F.when(F.size("fields") != len(schema), F.array(F.lit("number of fields")))
-    return Imported(typed.where(fits).select("row.*"),
-                    typed.where(~fits).select("record", F.coalesce(wrong_size, F.array_compact(F.array(*reasons))).alias("reasons")))
+    return Imported(typed.select(fits.alias("fits"), "row", "record",
+                                 F.coalesce(wrong_size, F.array_compact(F.array(*reasons))).alias("reasons")))

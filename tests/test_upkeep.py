@@ -140,6 +140,23 @@ def test_text_export_splits_a_record_once_and_reads_compiled(spark, workdir):
     assert plan.count("split(") == 1 and "lambda" not in plan
 
 
+def test_stored_import_is_not_parsed_again(spark, workdir):
+    """Repeated, empty and missing texts, and a record that doesn't fit; all rows are made up for the test."""
+    rows = [order(ORDERS, id=i, order_id=t, quantity=None) for i, t in enumerate([None, "", "\\N", "a\tb\n"])] * 2
+    write_text_export(spark.createDataFrame(rows, ORDERS), f"{workdir}/in")
+    whole = read_text_export(spark, f"{workdir}/in", ORDERS).stored(f"{workdir}/whole")
+    assert Counter(map(tuple, whole.loaded.collect())) == Counter(rows) and whole.quarantined.count() == 0
+    spark.createDataFrame([("7\tORD",), ("",)], "value string").write.mode("append").text(f"{workdir}/in")
+    found = read_text_export(spark, f"{workdir}/in", ORDERS)
+    stored = found.stored(f"{workdir}/mixed")
+    for part in ("loaded", "quarantined"):
+        assert Counter(map(str, getattr(stored, part).collect())) == Counter(map(str, getattr(found, part).collect()))
+        assert "split(" not in getattr(stored, part)._jdf.queryExecution().optimizedPlan().toString()
+    assert stored.quarantined.count() == 2 and stored.loaded.schema == found.loaded.schema
+    with pytest.raises(ValueError, match="already"):
+        found.stored(f"{workdir}/mixed")
+
+
 def test_history_with_many_versions_of_one_customer(spark):
     r = random.Random(2)
     start = dt.datetime(2024, 1, 1)
