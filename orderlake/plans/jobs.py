@@ -22,6 +22,7 @@ from orderlake.operators import merge as G
 from orderlake.operators.quality import with_batch_validity
 from orderlake.schemas import (CAMPAIGNS, CUSTOMERS, ENRICHED, MART_NAMES, MART_SERVING_TYPES, ORDER_BATCHES,
                                ORDER_COLUMNS, ORDERS, PRODUCTS, RAW_ORDERS, SERVING_DECIMAL)
+from orderlake.session import checkpoint_root
 from orderlake.sources.lake import (CURRENT, Lake, discard, lies_by, partition_overwrite, read_dataset, replace_partitions,
                                     snapshot_overwrite, stage, truncate_partitions, write_few_files)
 
@@ -528,23 +529,30 @@ def log_batches(spark: SparkSession, lake: Lake, batches: DataFrame, per_commit:
     """Commit every batch not yet committed to the order store's log, in batch order.
 
     A commit writes only the rows of its ``per_commit`` batches, together with their ids, so its cost doesn't grow
-    with the stored orders. Whoever next reads or changes the order store applies the logged batches first. A rerun
+    with the stored orders. The batches are read twice, however many commits they take. Whoever next reads or changes the order store applies the logged batches first. A rerun
     after a stop resumes with the first uncommitted batch and never takes one twice. A committed batch that comes
     with other rows than before, such as a part that arrived late, fails the job before anything is written.
     """
     _finish_change(spark, lake)
-    done, contents = committed_batches(spark, lake), _batch_contents(batches)
+    # Digests are needed below to compare, to list and to log the batches: a checkpoint works them out once.
+    checkpoint_root(spark)
+    done, contents = committed_batches(spark, lake), _batch_contents(batches).checkpoint()
     changed = contents.join(done.withColumnRenamed("contents", "_committed"), "batch_id") \
         .where(~F.col("contents").eqNullSafe(F.col("_committed"))).select("batch_id").take(5)
     if changed:
         raise ValueError(f"batches {sorted(r.batch_id for r in changed)} were committed with other rows")
-    pending = sorted(r.batch_id for r in contents.join(done, "batch_id", "left_anti").select("batch_id").collect())
-    for at in range(0, len(pending), per_commit):
-        some = pending[at:at + per_commit]
-        rows = batches.where(F.col("batch_id").between(some[0], some[-1]) & F.col("batch_id").isin(some))
-        copy = lake.staging("replay-batches")
-        stage(rows.join(_batch_contents(rows), "batch_id").select(*_LOGGED.fieldNames()), copy)
-        commit_change(spark, lake, _batch_log(lake), copy, [])
+    pending = contents.join(done, "batch_id", "left_anti")
+    commits = sorted(r.batch_id for r in pending.select("batch_id").collect())[::per_commit]
+    if not commits:
+        return
+    # One pass stages all commits, each in a folder named after its first batch.
+    first = F.array_max(F.filter(F.lit(commits), lambda at: at <= F.col("batch_id"))).alias("first_batch")
+    copy = lake.staging("replay-batches")
+    discard(spark, copy)
+    partition_overwrite(batches.join(pending.select("*", first), "batch_id").select(*_LOGGED.fieldNames(), "first_batch"),
+                        copy, "first_batch", gathered=True)
+    for at in commits:
+        commit_change(spark, lake, _batch_log(lake), f"{copy}/first_batch={at}", [])
 
 
 def replay_into_store(spark: SparkSession, lake: Lake, batches: DataFrame, per_commit: int = 500) -> DataFrame:

@@ -133,3 +133,17 @@ def test_only_orders_that_batches_name_are_replayed(spark, workdir, monkeypatch)
 def test_batches_fill_an_empty_store(spark, workdir):
     batch = spark.createDataFrame([order(ORDER_BATCHES)], ORDER_BATCHES)
     assert [(r.id, r.quantity) for r in J.replay_into_store(spark, Lake(workdir), batch).collect()] == [(1, 1)]
+
+
+def test_batches_are_digested_once_for_many_commits(spark, workdir, monkeypatch):
+    """The second run adds a batch below a committed one; all rows are made up for the test."""
+    lake, digested, digest = Lake(workdir), [], J._batch_contents
+    batches = spark.createDataFrame([order(ORDER_BATCHES, batch_id=b, order_id=k) for b in (3, 5, 8, 9) for k in (None, "a", "a")],
+                                    ORDER_BATCHES)
+    monkeypatch.setattr(J, "_batch_contents", lambda df: digested.append(1) or digest(df))
+    J.log_batches(spark, lake, batches.where("batch_id IN (5, 8, 9)"), per_commit=2)
+    J.log_batches(spark, lake, batches, per_commit=2)
+    assert len(digested) == 2
+    assert rows_of(J.committed_batches(spark, lake)) == rows_of(digest(batches))
+    logged = spark.read.schema(ORDER_BATCHES).parquet(lake.path("source", "batch_log")).select(*ORDER_BATCHES.names)
+    assert rows_of(logged) == rows_of(batches)
